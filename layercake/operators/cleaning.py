@@ -39,15 +39,30 @@ def land_bronze(raw: DataFrame, text_columns: Iterable[str] = TEXT_COLUMNS) -> D
     )
 
 
+def fence(df: DataFrame, column: str) -> DataFrame:
+    """Pass ``column`` through a one-row-per-row generator so later filters stay above it.
+
+    Catalyst pushes a filter such as ``email IS NOT NULL`` down through projections by
+    inlining the expression that computed the column, and a filter gets no common
+    subexpression elimination; for the nested e-mail steps that means dozens of
+    copies of the normalisation per row. A filter on a generator's output cannot move
+    below the generator, so the steps run once, in their projection.
+    """
+    return df.select(
+        *[F.explode(F.array(F.col(c))).alias(c) if c == column else F.col(c) for c in df.columns]
+    )
+
+
 def with_clean_email(df: DataFrame, column: str = "email") -> DataFrame:
     """Run the four e-mail steps as successive projections of one column.
 
     Separate projections keep one copy of each step in the plan; nesting them in one
     expression would repeat the normalisation in every branch of the later steps.
+    The result is fenced (see :func:`fence`) so filters on it are not pushed back in.
     """
     for step in text.EMAIL_STEPS:
         df = df.withColumn(column, step(F.col(column)))
-    return df
+    return fence(df, column)
 
 
 # Column -> rule applied by clean_columns.

@@ -221,3 +221,17 @@ __all__ = [
     "silver_to_gold",
     "full_refresh",
 ]
+
+
+_S = None  # reference SQL for the layer queries is defined below, after the imports it needs
+
+
+def _layer_sql():
+    from layercake.plans import sqltext as S
+
+    raw_to_bronze_sql = f"WITH {S.BRONZE_CTE} SELECT * FROM bronze"
+    bronze_to_silver_sql = f"WITH {S.SILVER_CTES} SELECT * FROM silver"
+    return raw_to_bronze_sql, bronze_to_silver_sql
+
+
+RAW_TO_BRONZE_SQL, BRONZE_TO_SILVER_SQL = _layer_sql()

@@ -30,6 +30,7 @@ from layercake.operators.cleaning import (
 from layercake.operators.dedup import merge_duplicates
 from layercake.operators.ordering import SIGNUP_ORDER, with_position
 from layercake.operators.report import gold_report
+from layercake.plans import sqltext as S
 from layercake.sources.storage import data_key, workspace, write_table
 from layercake.sources.tables import LINE_COLUMNS, read_raw_users
 
@@ -223,15 +224,140 @@ __all__ = [
 ]
 
 
-_S = None  # reference SQL for the layer queries is defined below, after the imports it needs
+# ---------------------------------------------------------------- quarantine
 
 
-def _layer_sql():
-    from layercake.plans import sqltext as S
+def row_fates(cleaned: DataFrame, merged: DataFrame) -> DataFrame:
+    """(row_id, email, reason) for every cleaned row: kept or why it was set aside.
+
+    The merged table holds each e-mail's earliest row_id, so rows meet it on row_id,
+    which is unique, rather than on e-mail, which may be very hot.
+    """
+    first = merged.select(
+        F.col("row_id").alias("_first_id"),
+        (F.col("name").isNotNull() & F.col("date_of_birth").isNotNull()).alias("_complete"),
+    )
+    joined = cleaned.select("row_id", "email").join(first, F.col("row_id") == F.col("_first_id"), "left")
+    reason = (
+        F.when(F.col("email").isNull(), F.lit("invalid_email"))
+        .when(F.col("_first_id").isNull(), F.lit("merged"))
+        .when(~F.col("_complete"), F.lit("incomplete"))
+        .otherwise(F.lit("kept"))
+    )
+    return joined.select("row_id", "email", reason.alias("reason"))
+
+
+def quarantine_job(bronze: DataFrame, path: str) -> DataFrame:
+    """Write every bronze row that does not become a silver row, with the reason."""
+    cleaned = clean_columns(bronze)
+    fates = row_fates(cleaned, merge_duplicates(cleaned))
+    return write_table(fates.where(F.col("reason") != F.lit("kept")), path)
+
+
+def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows set aside by silver (invalid e-mail, merged, incomplete), written."""
+    return quarantine_job(bronze_table(spark, data_dir), _paths(spark, data_dir).quarantine)
+
+
+def rejection_reasons_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows per fate in silver: kept, invalid_email, merged or incomplete."""
+    cleaned = clean_columns(bronze_table(spark, data_dir))
+    fates = row_fates(cleaned, merge_duplicates(cleaned))
+    return fates.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def gold_sql(status: str = "subscription_status", silver_ctes: str = S.SILVER_CTES) -> str:
+    """Gold counted from silver, with ``status`` as the expression matched."""
+    banded = f"banded AS (SELECT *, {S.band_index('age')} AS band_index FROM silver)"
+    return (
+        f"WITH {silver_ctes}, {banded}, {S.BANDS_CTE}, c AS (SELECT band_index, "
+        f"count(*) FILTER (WHERE {status} = 'active') AS active, "
+        f"count(*) FILTER (WHERE {status} = 'inactive') AS inactive FROM banded WHERE band_index IS NOT NULL "
+        "GROUP BY band_index) SELECT b.age_group, CAST(coalesce(c.active, 0) AS BIGINT) AS active, "
+        "CAST(coalesce(c.inactive, 0) AS BIGINT) AS inactive, "
+        "CAST(coalesce(c.active, 0) + coalesce(c.inactive, 0) AS BIGINT) AS total "
+        "FROM bands b LEFT JOIN c USING (band_index) ORDER BY b.band_index"
+    )
+
+
+RAW_TO_BRONZE_SQL = f"WITH {S.BRONZE_CTE} SELECT * FROM bronze"
+BRONZE_TO_SILVER_SQL = f"WITH {S.SILVER_CTES} SELECT * FROM silver"
+SILVER_TO_GOLD_SQL = gold_sql()
+FULL_REFRESH_SQL = SILVER_TO_GOLD_SQL
+_FATES = (
+    f"WITH {S.CLEANED_CTES}, {S.MERGED_CTE}, fates AS (SELECT c.row_id, c.email, CASE WHEN c.email IS NULL "
+    "THEN 'invalid_email' WHEN m.row_id IS NULL THEN 'merged' WHEN m.name IS NULL OR m.date_of_birth IS NULL "
+    "THEN 'incomplete' ELSE 'kept' END AS reason FROM cleaned c LEFT JOIN merged m ON c.row_id = m.row_id) "
+)
+QUARANTINE_ROWS_SQL = _FATES + "SELECT row_id, email, reason FROM fates WHERE reason <> 'kept'"
+REJECTION_REASONS_SUMMARY_SQL = _FATES + "SELECT reason, count(*) AS rows FROM fates GROUP BY reason"
 
-    raw_to_bronze_sql = f"WITH {S.BRONZE_CTE} SELECT * FROM bronze"
-    bronze_to_silver_sql = f"WITH {S.SILVER_CTES} SELECT * FROM silver"
-    return raw_to_bronze_sql, bronze_to_silver_sql
 
+# ---------------------------------------------------------------- CSV exports
 
-RAW_TO_BRONZE_SQL, BRONZE_TO_SILVER_SQL = _layer_sql()
+
+def gold_csv_job(gold: DataFrame, path: str) -> DataFrame:
+    """Write the gold report as one CSV file (11 rows) and return its lines."""
+    from layercake.sources.csv import csv_lines, write_lines
+
+    order = F.array_position(F.array(*[F.lit(x) for x in BAND_LABELS]), F.col("age_group")).cast("long")
+    lines = csv_lines(gold, GOLD_COLUMNS, order)
+    write_lines(lines, path, single_file=True)
+    return lines
+
+
+def silver_csv_job(silver: DataFrame, path: str) -> DataFrame:
+    """Write positioned silver as CSV text in position order and return its lines."""
+    from layercake.sources.csv import csv_lines, write_lines
+
+    columns = ("name", "email", "date_of_birth", "signup_date", "subscription_status", "age")
+    lines = csv_lines(silver, columns, F.col("position"))
+    write_lines(lines, path)
+    return lines
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold (as of 2025-04-10) written as a CSV file; returns (line_no, line)."""
+    gold = gold_report(silver_table(spark, data_dir))
+    return gold_csv_job(gold, _paths(spark, data_dir).root + "/gold_csv")
+
+
+def silver_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver written as CSV in position order; returns (line_no, line)."""
+    silver = bronze_to_silver(spark, data_dir)
+    return silver_csv_job(silver, _paths(spark, data_dir).root + "/silver_csv")
+
+
+def _csv_field_sql(x: str) -> str:
+    pat = "[,\"\\r\\n]|^[" + S.WHITESPACE_CLASS + "]|[" + S.WHITESPACE_CLASS + "]$"
+    return (
+        f"coalesce(CASE WHEN regexp_matches({x}, {S.q(pat)}) THEN '\"' || replace({x}, '\"', '\"\"') || '\"' "
+        f"ELSE {x} END, '')"
+    )
+
+
+CSV_SINK_SQL = (
+    "WITH g AS (" + gold_sql() + ") SELECT 1 AS line_no, 'age_group,active,inactive,total' AS line UNION ALL "
+    "SELECT CAST(list_position(" + S.BAND_LABELS_SQL + ", age_group) + 1 AS BIGINT), "
+    "age_group || ',' || active || ',' || inactive || ',' || total FROM g"
+)
+SILVER_CSV_EXPORT_SQL = (
+    f"WITH {S.SILVER_CTES} SELECT CAST(1 AS BIGINT) AS line_no, "
+    "'name,email,date_of_birth,signup_date,subscription_status,age' AS line UNION ALL "
+    "SELECT position + 1, "
+    + " || ',' || ".join(
+        _csv_field_sql(c)
+        for c in (
+            "name",
+            "email",
+            "strftime(date_of_birth, '%Y-%m-%d %H:%M:%S')",
+            "strftime(signup_date, '%Y-%m-%d %H:%M:%S')",
+            "subscription_status",
+            "CAST(age AS VARCHAR)",
+        )
+    )
+    + " FROM silver"
+)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from layercake.functions import dates, text
 from layercake.operators import report as R
 from layercake.plans import sqltext as S
-from layercake.plans.layers import silver_table
+from layercake.plans.layers import gold_sql, silver_table
 
 
 def band_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,19 +105,7 @@ _S = S.SILVER_CTES
 _BANDED = f"{_S}, banded AS (SELECT *, {S.band('age')} AS age_group, {S.band_index('age')} AS band_index FROM silver)"
 
 
-def _gold_sql(status: str) -> str:
-    return (
-        f"WITH {_BANDED}, {S.BANDS_CTE}, c AS (SELECT band_index, "
-        f"count(*) FILTER (WHERE {status} = 'active') AS active, "
-        f"count(*) FILTER (WHERE {status} = 'inactive') AS inactive FROM banded WHERE band_index IS NOT NULL GROUP BY band_index) "
-        "SELECT b.age_group, CAST(coalesce(c.active, 0) AS BIGINT) AS active, CAST(coalesce(c.inactive, 0) AS BIGINT) AS inactive, "
-        "CAST(coalesce(c.active, 0) + coalesce(c.inactive, 0) AS BIGINT) AS total FROM bands b LEFT JOIN c USING (band_index) "
-        "ORDER BY b.band_index"
-    )
-
-
-SILVER_TO_GOLD_SQL = _gold_sql("subscription_status")
-GOLD_NORMALIZED_STATUS_SQL = _gold_sql(S.norm("subscription_status"))
+GOLD_NORMALIZED_STATUS_SQL = gold_sql(S.norm("subscription_status"))
 BAND_STATUS_COUNTS_SQL = (
     f"WITH {_BANDED}, {S.BANDS_CTE}, st AS (SELECT DISTINCT subscription_status FROM silver WHERE subscription_status IS NOT NULL), "
     "c AS (SELECT age_group, subscription_status, count(*) AS users FROM banded WHERE age_group IS NOT NULL "
@@ -137,9 +125,9 @@ ENSURE_COLUMNS_SQL = (
     "SELECT b.age_group, CAST(coalesce(c.active, 0) AS BIGINT) AS active, CAST(0 AS BIGINT) AS inactive "
     "FROM bands b LEFT JOIN c USING (band_index)"
 )
-ROW_TOTAL_SQL = SILVER_TO_GOLD_SQL
+ROW_TOTAL_SQL = gold_sql()
 GOLD_BAND_SHARES_SQL = (
-    f"WITH g AS ({SILVER_TO_GOLD_SQL}) SELECT age_group, total, "
+    f"WITH g AS ({gold_sql()}) SELECT age_group, total, "
     "CASE WHEN sum(total) OVER () > 0 THEN CAST(total AS DOUBLE) / sum(total) OVER () END AS share, "
     "CASE WHEN total > 0 THEN CAST(active AS DOUBLE) / total END AS active_share FROM g"
 )

@@ -16,6 +16,8 @@ def q(s: str) -> str:
 
 
 WS = q(WHITESPACE)
+# The same characters as a regular-expression class body, for RE2 patterns.
+WHITESPACE_CLASS = "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE)
 TOKENS = ", ".join(q(t) for t in NULL_TOKENS)
 TEXT = ("name", "email", "date_of_birth", "signup_date", "subscription_status")
 

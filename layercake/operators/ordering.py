@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from layercake.sources.storage import checkpoint
 
-SIGNUP_ORDER = (F.asc_nulls_last("signup_date"), F.asc("row_id"))
+
+
+def signup_order() -> tuple[Column, Column]:
+    """Sign-up date ascending with missing dates last, ties by arrival id."""
+    return (F.asc_nulls_last("signup_date"), F.asc("row_id"))
 
 
 def with_position(df: DataFrame, order: tuple[Column, ...] | list[Column], name: str = "position") -> DataFrame:
@@ -37,4 +41,4 @@ def with_position(df: DataFrame, order: tuple[Column, ...] | list[Column], name:
 
 def sort_by_signup(df: DataFrame) -> DataFrame:
     """Rows by sign-up date, earliest first, missing dates last, ties by row_id."""
-    return with_position(df, SIGNUP_ORDER)
+    return with_position(df, signup_order())

@@ -28,7 +28,7 @@ from layercake.operators.cleaning import (
     with_age,
 )
 from layercake.operators.dedup import merge_duplicates
-from layercake.operators.ordering import SIGNUP_ORDER, with_position
+from layercake.operators.ordering import signup_order, with_position
 from layercake.operators.report import gold_report
 from layercake.plans import sqltext as S
 from layercake.sources.storage import data_key, workspace, write_table
@@ -109,7 +109,7 @@ def silver_of(bronze: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def positioned_silver(silver: DataFrame) -> DataFrame:
     """Silver ordered by sign-up date (nulls last, ties by row_id) with ``position``."""
-    return with_position(silver, SIGNUP_ORDER)
+    return with_position(silver, signup_order())
 
 
 # ---------------------------------------------------------------- jobs with storage

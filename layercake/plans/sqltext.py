@@ -119,8 +119,8 @@ def date_form(x: str) -> str:
     return "(CASE " + " ".join(out) + " ELSE 'unparsed' END)"
 
 
-def age(x: str, as_of: str = "2025-04-10") -> str:
-    a = f"DATE '{as_of}'"
+def age(x: str, as_of: str = "2025-04-10", as_of_sql: str | None = None) -> str:
+    a = as_of_sql or f"DATE '{as_of}'"
     b = f"CAST({x} AS DATE)"
     return (
         f"CAST(year({a}) - year({b}) - CASE WHEN month({a}) * 100 + day({a}) < month({b}) * 100 + day({b}) "

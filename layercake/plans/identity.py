@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.operators.components import connected_components
+from layercake.plans import sqltext as S
 from layercake.plans.columns import cleaned_table
 
 
@@ -26,3 +27,67 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = identity_key_columns(cleaned_table(spark, data_dir))
     comps = connected_components(keyed, ["email", "person"])
     return comps.select("row_id", F.col("component").alias("cluster_id"), F.col("component_rows").alias("cluster_rows"))
+
+
+def similar_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver users sharing a non-empty name and a birth date with another e-mail.
+
+    One row per such user with the group's smallest e-mail and size, rather than every
+    pair: a group of k users is k rows, not k(k-1)/2.
+    """
+    from layercake.operators.skew import join_per_key
+    from layercake.plans.layers import silver_table
+
+    s = silver_table(spark, data_dir).where(F.col("name") != F.lit(""))
+    s = s.withColumn("person", F.struct("name", "date_of_birth"))
+    groups = s.groupBy("person").agg(F.min("email").alias("first_email"), F.count(F.lit(1)).alias("group_size"))
+    groups = groups.where(F.col("group_size") >= 2)
+    out = join_per_key(s, groups, "person", "group_size", how="inner")
+    return out.select("email", "name", "date_of_birth", "first_email", "group_size")
+
+
+NAME_TOKEN_SPLIT = r"[\s\-'.]+"
+CLOSE_DAYS = 3
+
+
+def _phonetic_name(name: F.Column) -> F.Column:
+    """Order-free phonetic key: the sorted Soundex codes of the name's words."""
+    words = F.filter(F.split(name, NAME_TOKEN_SPLIT), lambda w: w != F.lit(""))
+    return F.concat_ws(" ", F.array_sort(F.transform(words, lambda w: F.soundex(w))))
+
+
+def fuzzy_duplicate_people(spark: SparkSession, data_dir: str, close_days: int = CLOSE_DAYS) -> DataFrame:
+    """Groups of silver users with different e-mails, alike names and close birth dates.
+
+    Names are alike when their words have the same Soundex codes in any order; birth
+    dates are close when they fall in the same ``close_days``-day window of either of
+    two windowings offset by half a window. Users are grouped transitively (connected
+    components of those links, never a list of pairs). One row per user in a group of
+    two or more: its group id (smallest row_id), group size, name and birth date.
+    """
+    from layercake.plans.layers import silver_table
+
+    s = silver_table(spark, data_dir).where(F.col("name") != F.lit(""))
+    phon = _phonetic_name(F.col("name"))
+    day = F.datediff(F.to_date("date_of_birth"), F.lit("1900-01-01"))
+    width = 2 * close_days
+    keyed = s.select(
+        "row_id",
+        "email",
+        "name",
+        "date_of_birth",
+        F.struct(phon.alias("p"), F.floor(day / width).alias("w")).alias("near_a"),
+        F.struct(phon.alias("p"), F.floor((day + close_days) / width).alias("w")).alias("near_b"),
+    )
+    comps = connected_components(keyed, ["near_a", "near_b"])
+    out = comps.where(F.col("component_rows") >= 2).join(keyed.select("row_id", "email", "name", "date_of_birth"), "row_id")
+    return out.select(
+        "email", "name", "date_of_birth", F.col("component").alias("group_id"), F.col("component_rows").alias("group_size")
+    )
+
+
+SIMILAR_USER_GROUPS_SQL = (
+        f"WITH {S.SILVER_CTES}, g AS (SELECT *, min(email) OVER (PARTITION BY name, date_of_birth) AS first_email, "
+        "count(*) OVER (PARTITION BY name, date_of_birth) AS group_size FROM silver WHERE name <> '') "
+        "SELECT email, name, date_of_birth, first_email, group_size FROM g WHERE group_size >= 2"
+)

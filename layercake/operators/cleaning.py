@@ -26,17 +26,17 @@ def require_columns(df: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -
         raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
 
 
-def land_bronze(raw: DataFrame, text_columns: Iterable[str] = TEXT_COLUMNS) -> DataFrame:
+def land_bronze(raw: DataFrame, text_columns: Iterable[str] = TEXT_COLUMNS, dedupe: bool = True) -> DataFrame:
     """Bronze: one row per arrival id, missing-value tokens turned into null.
 
     Replayed copies repeat the whole row, arrival id included, so keeping one row per
     ``row_id`` drops them while the lines of a re-sent file (new ids) stay. Nothing is
-    trimmed, re-cased or parsed.
+    trimmed, re-cased or parsed. ``dedupe=False`` skips the shuffle on ``row_id`` for
+    consumers that exact copies cannot change, such as the per-e-mail merge.
     """
     present = [c for c in text_columns if c in raw.columns]
-    return raw.dropDuplicates(["row_id"]).withColumns(
-        {c: text.null_tokens_to_null(F.col(c)) for c in present}
-    )
+    rows = raw.dropDuplicates(["row_id"]) if dedupe else raw
+    return rows.withColumns({c: text.null_tokens_to_null(F.col(c)) for c in present})
 
 
 def fence(df: DataFrame, column: str) -> DataFrame:

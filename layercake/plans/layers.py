@@ -32,7 +32,7 @@ from layercake.operators.ordering import signup_order, with_position
 from layercake.operators.report import gold_report
 from layercake.plans import sqltext as S
 from layercake.sources.storage import data_key, workspace, write_table
-from layercake.sources.tables import LINE_COLUMNS, read_raw_users
+from layercake.sources.tables import LINE_COLUMNS, read_raw_users, spread
 
 SILVER_COLUMNS = (
     "position",
@@ -175,8 +175,15 @@ def bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_table(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Silver of a data folder without position, computed in the plan (not written)."""
-    return silver_of(bronze_table(spark, data_dir), as_of)
+    """Silver of a data folder without position, computed in the plan (not written).
+
+    Replayed copies are not removed first: the merge keeps, per column, the value of
+    the smallest row_id, which exact copies of a row cannot change, so silver is the
+    same and one full shuffle of the raw lines is saved.
+    """
+    raw = read_raw_users(spark, data_dir)
+    require_columns(raw, ("row_id", *REQUIRED_COLUMNS))
+    return silver_of(land_bronze(spread(raw), dedupe=False), as_of)
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +193,7 @@ def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver (as of 2025-04-10) from the folder's bronze and return it."""
-    silver = bronze_to_silver_job(bronze_table(spark, data_dir), _paths(spark, data_dir).silver)
+    silver = write_table(positioned_silver(silver_table(spark, data_dir)), _paths(spark, data_dir).silver)
     return silver.select(*SILVER_COLUMNS)
 
 

@@ -53,6 +53,19 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """Hash-partition a scan over all cores when it has fewer splits than cores.
+
+    CPU-heavy cleaning runs in the scan's tasks; a small file with a few row groups
+    would otherwise use only a few cores. Large inputs, with more splits than cores,
+    are left as they are, so no shuffle is added where it is not needed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_raw_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed registration lines, replayed copies included."""
     return _read(spark, data_dir, "raw_users", RAW_USERS_SCHEMA)

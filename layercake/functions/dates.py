@@ -54,9 +54,10 @@ _RX_SLASH_XYZ = rf"^{_D}{{1,2}}/{_D}{{1,2}}/{_D}{{4}}$"
 _RX_COMPACT = rf"^{_D}{{8}}$"
 _RX_MONTH_NAME = rf"^({'|'.join(MONTHS)}) {_D}{{1,2}}, {_D}{{4}}$"
 
-# Band edges and labels of the age report. Ranges are left-closed, [lo, hi), and the
-# labels are kept as the original report printed them, so age 10 is in '11-20' and
-# age 100 in '101+'. Ages below 0 or from 110 up have no band.
+# Band edges and labels of the age report. Ranges are left-closed, [lo, hi), while the
+# labels read one higher after the first band, so age 10 is in '11-20' and age 100 in
+# '101+'; the labels are part of the published report and are kept as they are. Ages
+# below 0 or from 110 up have no band.
 BAND_WIDTH = 10
 BAND_LABELS = (
     "0-10",
@@ -163,7 +164,7 @@ def date_form(c: Column) -> Column:
 
 
 def as_of_date(as_of: str | dt.date | Column | None) -> Column:
-    """The reference day of an age calculation as a DATE column (today when None)."""
+    """The day an age is computed for, as a DATE column (today when None)."""
     if as_of is None:
         return F.current_date()
     if isinstance(as_of, Column):

@@ -195,7 +195,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, day=LAST_DAY, as_of="2025-
     return silver_upsert_job(read_raw_users(spark, data_dir), day, root, as_of).select(*SILVER_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, brute force per day)
+# ---------------------------------------------------------------- DuckDB SQL (DuckDB, brute force per day)
 
 _DAYS = (
     "days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2025-01-01', DATE '2025-04-09', INTERVAL 1 DAY) t(d))"

@@ -273,7 +273,7 @@ def rejection_reasons_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fates.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB cross-check SQL
 
 
 def gold_sql(status: str = "subscription_status", silver_ctes: str = S.SILVER_CTES) -> str:

@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the cleaning rules independently of Spark.
 
-Queries keep reference SQL beside their code, built from these fragments, so that
+Queries keep DuckDB SQL beside their code, built from these fragments, so that
 tests can run the same question through DuckDB over the same Parquet tables and
 compare. The fragments restate the rules; they share no code with the Spark side.
 """

@@ -32,11 +32,12 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
     )
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
+def _write_batch(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("batch_id",)) -> None:
+    """Write one micro-batch's rows, replacing only the partitions this batch produces."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partition_by)
         .parquet(path)
     )
 
@@ -78,7 +79,9 @@ class IngestSink:
             rows = rows.join(earlier, "row_id", "left_anti")
         fresh = rows.withColumn("batch_id", F.lit(batch_id)).cache()
         try:
-            _write_batch(fresh, self.bronze)
+            # Partitioned by landing day first, so a later batch's replay check reads only
+            # the folders of its own landing days.
+            _write_batch(fresh, self.bronze, ("landing_day", "batch_id"))
             _write_batch(self._hour_deltas(fresh), self.hours)
             _write_batch(self._signup_day_deltas(fresh), self.signup_days)
         finally:

@@ -98,7 +98,7 @@ def test_gold_with_only_active_users_and_unbanded_ages(spark):
 
 
 def test_layer_jobs_through_files(spark, scratch_dir):
-    # The original five-row example, with the status column under its report name.
+    # Five made-up registrations: one invalid e-mail with no birth date, one empty name.
     rows = [
         (1, "John Doe", "john.doe@example.com", "1990-01-01", "2023-01-15", "active"),
         (2, "Jane Smith", "jane.smith@example.com", "1985-05-15", "2023-02-20", "inactive"),

@@ -1,4 +1,4 @@
-"""Queries over the given tables agree with reference SQL, brute force or error bounds."""
+"""Queries over the given tables agree with DuckDB SQL, brute force or error bounds."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ from layercake.plans import (
 FOLDERS = ("sf0.001", "odd")
 TABLES = ("raw_users", "landing_files", "task_runs")
 
-# (query function, reference SQL) pairs; names follow the functions.
+# (query function, DuckDB SQL) pairs; names follow the functions.
 WITH_SQL = [
     (columns.name_normalize, columns.NAME_NORMALIZE_SQL),
     (columns.email_clean, columns.EMAIL_CLEAN_SQL),
@@ -105,7 +105,7 @@ def _duck(folder: str):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("fn,sql", WITH_SQL, ids=[f.__name__ for f, _ in WITH_SQL])
-def test_matches_reference_sql(spark, data_root, folder, fn, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, fn, sql):
     path = os.path.join(data_root, folder)
     got = fn(spark, path).toPandas()
     want = _duck(path).sql(sql).df()

@@ -13,6 +13,7 @@ def _apply(spark, fn, values):
     return [r.o for r in df.select("i", fn(F.col("v")).alias("o")).orderBy("i").collect()]
 
 
+# Made-up names and addresses for the test, with the kinds of damage found at intake.
 NAMES = [
     ("  Ana LIMA ", "ana lima"),
     ("Ana   Lima", "ana   lima"),

@@ -49,7 +49,7 @@ def connected_components(
                 .groupBy(k)
                 .agg(F.min("label").alias("_min"), F.count(F.lit(1)).alias("_n"))
             )
-            nxt = join_per_key(nxt, per_value, k, "_n")
+            nxt = join_per_key(nxt, per_value, k, "_n", salt_by=["_combo"])
             nxt = nxt.withColumn("label", F.least("label", F.coalesce("_min", "label"))).drop("_min", "_n")
         nxt = checkpoint(nxt)
         settled = nxt.where(F.col("label") != F.col("_old")).limit(1).count() == 0
@@ -60,7 +60,7 @@ def connected_components(
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
     sizes = combos.groupBy("label").agg(F.sum("_rows").cast("long").alias("component_rows"))
-    labelled = join_per_key(linked, combos.select("_combo", "label", "_rows"), "_combo", "_rows")
-    out = join_per_key(labelled, sizes, "label", "component_rows")
+    labelled = join_per_key(linked, combos.select("_combo", "label", "_rows"), "_combo", "_rows", salt_by=[id_col])
+    out = join_per_key(labelled, sizes, "label", "component_rows", salt_by=[id_col])
     out = out.select(id_col, F.col("label").alias("component"), "component_rows")
     return out.unionByName(alone)

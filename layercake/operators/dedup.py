@@ -75,18 +75,23 @@ def duplicate_keys(cleaned: DataFrame, key: str = KEY) -> DataFrame:
     return key_counts(cleaned, key).where(F.col("rows") >= 2)
 
 
+# Stands for the null key where nulls form a group of their own; a NUL character can
+# never appear in a validated address.
+NULL_GROUP = "\u0000"
+
+
 def duplicate_rows(cleaned: DataFrame, key: str = KEY, **skew) -> DataFrame:
     """Every row whose key group has two or more rows, with the group's size.
 
-    All null keys form one group of their own; its size is a single global count,
-    so those rows need no join.
+    All null keys form one group of their own. It is keyed by a sentinel, so one
+    aggregation counts every group and the hot-key join treats a large null group
+    like any other hot key.
     """
-    counts = key_counts(cleaned, key, "group_rows")
-    keyed = join_per_key(cleaned.where(F.col(key).isNotNull()), counts, key, "group_rows", how="inner", **skew)
-    nulls = cleaned.where(F.col(key).isNull())
-    null_rows = nulls.select(F.count(F.lit(1))).scalar()
-    nulls = nulls.withColumn("group_rows", null_rows)
-    return keyed.unionByName(nulls).where(F.col("group_rows") >= 2)
+    grouped = cleaned.withColumn("_group", F.coalesce(F.col(key), F.lit(NULL_GROUP)))
+    counts = grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("group_rows"))
+    salt = ["row_id"] if "row_id" in cleaned.columns else None
+    joined = join_per_key(grouped, counts, "_group", "group_rows", how="inner", salt_by=salt, **skew)
+    return joined.where(F.col("group_rows") >= 2).drop("_group")
 
 
 def rows_for_key(cleaned: DataFrame, value: str | None, key: str = KEY) -> DataFrame:

@@ -26,13 +26,16 @@ def join_per_key(
     max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_task: int = ROWS_PER_TASK,
     how: str = "left",
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Join ``per_key`` (one row per non-null key, with its row count) onto ``rows``.
 
     A key is hot when it holds at least 1/max_hot_keys of all counted rows and more
     than ``rows_per_task`` rows; it is then split into ceil(count / rows_per_task)
     salted parts. The result has the columns of ``rows`` followed by those of
-    ``per_key`` other than ``key``.
+    ``per_key`` other than ``key``. ``salt_by`` names the columns whose hash spreads
+    a hot key's rows (default: all columns of ``rows``); a row id is cheapest, and
+    hashing only it keeps unused columns from being computed.
     """
     total = per_key.select(F.sum(count_col)).scalar()
     salts = F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int")
@@ -40,7 +43,7 @@ def join_per_key(
     # At most max_hot_keys rows can pass is_hot, so this side is safe to broadcast.
     hot = per_key.where(is_hot).select(F.col(key).alias("_hot_key"), salts.alias("_salts"))
 
-    salt_on = F.xxhash64(*[F.col(c) for c in rows.columns])
+    salt_on = F.xxhash64(*[F.col(c) for c in (salt_by or rows.columns)])
     tagged = rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
     spread = F.coalesce(F.col("_salts"), F.when(F.col(key).isNull(), F.lit(64)))
     tagged = tagged.withColumn(

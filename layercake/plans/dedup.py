@@ -16,7 +16,7 @@ VALUES = ("name", "date_of_birth", "signup_date", "subscription_status")
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned row whose e-mail group (nulls forming one group) has 2+ rows."""
-    return D.duplicate_rows(cleaned_table(spark, data_dir)).select("row_id", "email", "group_rows")
+    return D.duplicate_rows(cleaned_table(spark, data_dir).select("row_id", "email")).select("row_id", "email", "group_rows")
 
 
 def rows_for_key(spark: SparkSession, data_dir: str, key: str | None = DEFAULT_LOOKUP_KEY) -> DataFrame:

@@ -42,7 +42,7 @@ def similar_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     s = s.withColumn("person", F.struct("name", "date_of_birth"))
     groups = s.groupBy("person").agg(F.min("email").alias("first_email"), F.count(F.lit(1)).alias("group_size"))
     groups = groups.where(F.col("group_size") >= 2)
-    out = join_per_key(s, groups, "person", "group_size", how="inner")
+    out = join_per_key(s, groups, "person", "group_size", how="inner", salt_by=["email"])
     return out.select("email", "name", "date_of_birth", "first_email", "group_size")
 
 

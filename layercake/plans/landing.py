@@ -47,7 +47,7 @@ def with_resent_flag(files: DataFrame) -> DataFrame:
     first = keyed.groupBy("_copy_of").agg(
         F.min(F.struct("landed_at", "file_id")).alias("_first"), F.count(F.lit(1)).alias("_copies")
     )
-    joined = join_per_key(keyed, first, "_copy_of", "_copies")
+    joined = join_per_key(keyed, first, "_copy_of", "_copies", salt_by=["file_id"])
     resent = F.struct("landed_at", "file_id") != F.col("_first")
     return joined.withColumn("resent", resent).drop("_copy_of", "_first", "_copies")
 

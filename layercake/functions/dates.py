@@ -92,33 +92,43 @@ def _ts(y: Column, m: Column, d: Column, hh=None, mi=None, ss=None) -> Column:
     )
 
 
+def _field(s: Column, sep: str, i: int) -> Column:
+    """Field ``i`` of a value split on a one-character separator (-1 for the last)."""
+    if i == 0:
+        return F.substring_index(s, sep, 1)
+    if i == -1:
+        return F.substring_index(s, sep, -1)
+    return F.substring_index(F.substring_index(s, sep, i + 1), sep, -1)
+
+
 def _candidates(s: Column) -> list[tuple[str, Column, Column]]:
-    """(form name, match condition, parsed timestamp) for each accepted layout."""
-    dash = F.split(s, "-")
-    dash_time = F.split(s, "[-T :]")
-    slash = F.split(s, "/")
+    """(form name, match condition, parsed timestamp) for each accepted layout.
+
+    ``s`` is the stripped value. Fields of the common layouts are cut with
+    substring_index, which needs no regular expression; the regular expression only
+    decides the layout.
+    """
+    dash = lambda i: _field(s, "-", i)
+    slash = lambda i: _field(s, "/", i)
+    date_time = F.split(s, "[-T :]")
     words = F.split(s, ",? ")
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), words[0])
     return [
-        (FORM_ISO, s.rlike(_RX_ISO), _ts(dash[0], dash[1], dash[2])),
+        (FORM_ISO, s.rlike(_RX_ISO), _ts(dash(0), dash(1), dash(-1))),
         (
             FORM_ISO_SPACE_TIME,
             s.rlike(_RX_ISO_SPACE),
-            _ts(dash_time[0], dash_time[1], dash_time[2], dash_time[3], dash_time[4], dash_time[5]),
+            _ts(date_time[0], date_time[1], date_time[2], date_time[3], date_time[4], date_time[5]),
         ),
         (
             FORM_ISO_T_TIME,
             s.rlike(_RX_ISO_T),
-            _ts(dash_time[0], dash_time[1], dash_time[2], dash_time[3], dash_time[4], dash_time[5]),
-        ),
-        (FORM_SLASH_YMD, s.rlike(_RX_SLASH_YMD), _ts(slash[0], slash[1], slash[2])),
-        (FORM_MDY, s.rlike(_RX_SLASH_XYZ), _ts(slash[2], slash[0], slash[1])),
-        (FORM_DMY, s.rlike(_RX_SLASH_XYZ), _ts(slash[2], slash[1], slash[0])),
-        (
-            FORM_COMPACT,
-            s.rlike(_RX_COMPACT),
-            _ts(F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2)),
+            _ts(date_time[0], date_time[1], date_time[2], date_time[3], date_time[4], date_time[5]),
         ),
+        (FORM_SLASH_YMD, s.rlike(_RX_SLASH_YMD), _ts(slash(0), slash(1), slash(-1))),
+        (FORM_MDY, s.rlike(_RX_SLASH_XYZ), _ts(slash(-1), slash(0), slash(1))),
+        (FORM_DMY, s.rlike(_RX_SLASH_XYZ), _ts(slash(-1), slash(1), slash(0))),
+        (FORM_COMPACT, s.rlike(_RX_COMPACT), _ts(F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))),
         (FORM_MONTH_NAME, s.rlike(_RX_MONTH_NAME), _ts(words[2], month_no.cast("string"), words[1])),
     ]
 
@@ -128,13 +138,8 @@ def _in_range(ts: Column) -> Column:
     return (d >= F.lit(EARLIEST_DATE)) & (d <= F.lit(LATEST_DATE))
 
 
-def date_coerce(c: Column) -> Column:
-    """Parse a text date in any accepted layout to TIMESTAMP_NTZ; otherwise null.
-
-    Outer white space is ignored. A time of day is kept, else midnight. Impossible
-    dates, two-digit years, words and dates outside 1677-09-22 .. 2262-04-11 give null.
-    """
-    s = strip_ws(c)
+def parse_stripped(s: Column) -> Column:
+    """The timestamp of a stripped value, before the range check."""
     cands = _candidates(s)
     parsed = None
     for name, cond, ts in cands:
@@ -144,18 +149,29 @@ def date_coerce(c: Column) -> Column:
             dmy = next(t for n, _, t in cands if n == FORM_DMY)
             ts = F.coalesce(ts, dmy)
         parsed = F.when(cond, ts) if parsed is None else parsed.when(cond, ts)
-    return F.when(_in_range(parsed), parsed)
+    return parsed
 
 
-def date_form(c: Column) -> Column:
-    """Name of the layout under which date_coerce parses a value.
+def in_range(ts: Column) -> Column:
+    """A parsed timestamp, or null outside the nanosecond range."""
+    return F.when(_in_range(ts), ts)
 
-    'null' for a null value, 'unparsed' when date_coerce gives null.
+
+def date_coerce(c: Column) -> Column:
+    """Parse a text date in any accepted layout to TIMESTAMP_NTZ; otherwise null.
+
+    Outer white space is ignored. A time of day is kept, else midnight. Impossible
+    dates, two-digit years, words and dates outside 1677-09-22 .. 2262-04-11 give null.
+    As one expression it repeats the stripping in every branch; on a table,
+    :func:`layercake.operators.cleaning.with_parsed_dates` computes each step once.
     """
-    s = strip_ws(c)
-    cands = _candidates(s)
-    out = F.when(c.isNull(), F.lit("null")).when(date_coerce(c).isNull(), F.lit(UNPARSED))
-    for name, cond, ts in cands:
+    return in_range(parse_stripped(strip_ws(c)))
+
+
+def form_of(original: Column, s: Column, parsed: Column) -> Column:
+    """Layout name of a value, from its stripped text and date_coerce result."""
+    out = F.when(original.isNull(), F.lit("null")).when(parsed.isNull(), F.lit(UNPARSED))
+    for name, cond, ts in _candidates(s):
         if name == FORM_MDY:
             out = out.when(cond & ts.isNotNull(), F.lit(name))
         else:
@@ -163,6 +179,14 @@ def date_form(c: Column) -> Column:
     return out.otherwise(F.lit(UNPARSED))
 
 
+def date_form(c: Column) -> Column:
+    """Name of the layout under which date_coerce parses a value.
+
+    'null' for a null value, 'unparsed' when date_coerce gives null.
+    """
+    return form_of(c, strip_ws(c), date_coerce(c))
+
+
 def as_of_date(as_of: str | dt.date | Column | None) -> Column:
     """The day an age is computed for, as a DATE column (today when None)."""
     if as_of is None:

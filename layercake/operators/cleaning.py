@@ -68,23 +68,49 @@ def with_clean_email(df: DataFrame, column: str = "email") -> DataFrame:
 # Column -> rule applied by clean_columns.
 DEFAULT_RULES: Mapping[str, Callable[[Column], Column]] = {
     "name": text.name_normalize,
-    "date_of_birth": dates.date_coerce,
-    "signup_date": dates.date_coerce,
 }
+DATE_COLUMNS = ("date_of_birth", "signup_date")
+
+
+def with_parsed_dates(df: DataFrame, columns: Iterable[str] = DATE_COLUMNS, form_suffix: str | None = None) -> DataFrame:
+    """Parse text date columns in place (see dates.date_coerce), one step per projection.
+
+    The stripped value and the parsed timestamp each get a projection, so each is
+    computed once per row instead of once per branch of the layout choice.
+    With ``form_suffix``, a column ``<name><suffix>`` also names each value's layout.
+    """
+    cols = [c for c in columns if c in df.columns]
+    if not cols:
+        return df
+    df = df.withColumns({f"_s_{c}": text.strip_ws(F.col(c)) for c in cols})
+    df = df.withColumns({f"_p_{c}": dates.parse_stripped(F.col(f"_s_{c}")) for c in cols})
+    df = df.withColumns({f"_p_{c}": dates.in_range(F.col(f"_p_{c}")) for c in cols})
+    if form_suffix is not None:
+        df = df.withColumns(
+            {
+                f"{c}{form_suffix}": dates.form_of(F.col(c), F.col(f"_s_{c}"), F.col(f"_p_{c}"))
+                for c in cols
+            }
+        )
+    df = df.withColumns({c: F.col(f"_p_{c}") for c in cols})
+    return df.drop(*[f"_{k}_{c}" for c in cols for k in "sp"])
 
 
 def clean_columns(
     bronze: DataFrame,
     rules: Mapping[str, Callable[[Column], Column]] = DEFAULT_RULES,
     email_column: str | None = "email",
+    date_columns: Iterable[str] = DATE_COLUMNS,
 ) -> DataFrame:
     """Apply each column's rule in one pass; other columns are left untouched.
 
-    No row is added, merged or dropped.
+    E-mails go through the four e-mail steps, dates are parsed, and every other
+    column named in ``rules`` gets its rule. No row is added, merged or dropped.
     """
     df = bronze
     if email_column and email_column in df.columns:
         df = with_clean_email(df, email_column)
+    df = with_parsed_dates(df, date_columns)
     return df.withColumns({c: rule(F.col(c)) for c, rule in rules.items() if c in df.columns})
 
 

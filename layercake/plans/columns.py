@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.functions import dates, text
-from layercake.operators.cleaning import clean_columns, drop_incomplete as drop_incomplete_rows
+from layercake.operators.cleaning import clean_columns, with_parsed_dates
+from layercake.operators.cleaning import drop_incomplete as drop_incomplete_rows
 from layercake.plans import sqltext as S
 from layercake.plans.layers import bronze_table
 
@@ -63,12 +64,8 @@ def email_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = bronze_table(spark, data_dir)
-    return b.select(
-        "row_id",
-        dates.date_coerce(F.col("date_of_birth")).alias("date_of_birth"),
-        dates.date_coerce(F.col("signup_date")).alias("signup_date"),
-    )
+    b = bronze_table(spark, data_dir).select("row_id", "date_of_birth", "signup_date")
+    return with_parsed_dates(b)
 
 
 def age_years(spark: SparkSession, data_dir: str, as_of: str = dates.DEFAULT_AS_OF) -> DataFrame:

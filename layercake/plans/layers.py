@@ -317,12 +317,12 @@ def gold_csv_job(gold: DataFrame, path: str) -> DataFrame:
 
 
 def silver_csv_job(silver: DataFrame, path: str) -> DataFrame:
-    """Write positioned silver as CSV text in position order and return its lines."""
+    """Write positioned silver (as positioned_silver returns it) as CSV text in order."""
     from layercake.sources.csv import csv_lines, write_lines
 
     columns = ("name", "email", "date_of_birth", "signup_date", "subscription_status", "age")
     lines = csv_lines(silver, columns, F.col("position"))
-    write_lines(lines, path)
+    write_lines(lines, path, presorted=True)
     return lines
 
 
@@ -333,8 +333,12 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver written as CSV in position order; returns (line_no, line)."""
-    silver = bronze_to_silver(spark, data_dir)
+    """Silver (as of 2025-04-10) written as CSV in position order; returns (line_no, line).
+
+    The positioned rows are already materialised by the position step, so they are
+    exported directly instead of being written as a Parquet table first.
+    """
+    silver = positioned_silver(silver_table(spark, data_dir))
     return silver_csv_job(silver, _paths(spark, data_dir).root + "/silver_csv")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.functions import dates, text
+from layercake.operators.cleaning import fence, with_parsed_dates
 from layercake.operators.ordering import with_position
 from layercake.plans import sqltext as S
 from layercake.plans.layers import bronze_table
@@ -100,10 +101,10 @@ def null_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (date column, layout name), with 'unparsed' and 'null'."""
-    b = bronze_table(spark, data_dir)
+    b = with_parsed_dates(bronze_table(spark, data_dir).select("date_of_birth", "signup_date"), form_suffix="_form")
     pairs = F.array(
-        F.struct(F.lit("date_of_birth").alias("column_name"), dates.date_form(F.col("date_of_birth")).alias("form")),
-        F.struct(F.lit("signup_date").alias("column_name"), dates.date_form(F.col("signup_date")).alias("form")),
+        F.struct(F.lit("date_of_birth").alias("column_name"), F.col("date_of_birth_form").alias("form")),
+        F.struct(F.lit("signup_date").alias("column_name"), F.col("signup_date_form").alias("form")),
     )
     return b.select(F.inline(pairs)).groupBy("column_name", "form").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -148,9 +149,8 @@ def signup_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    b = bronze_table(spark, data_dir)
-    signup = dates.date_coerce(F.col("signup_date"))
-    lag = F.datediff(F.to_date("landed_at"), F.to_date(signup)).cast("int")
+    b = with_parsed_dates(bronze_table(spark, data_dir).select("landed_at", "signup_date"), ["signup_date"])
+    lag = F.datediff(F.to_date("landed_at"), F.to_date("signup_date")).cast("int")
     counts = b.select(lag.alias("lag_days")).where(F.col("lag_days").isNotNull()).groupBy("lag_days").agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -161,10 +161,8 @@ def signup_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows whose parsed sign-up moment lies after their file landed."""
-    b = bronze_table(spark, data_dir).withColumn("signup_date", dates.date_coerce(F.col("signup_date")))
-    from layercake.operators.cleaning import fence
-
-    b = fence(b, "signup_date")
+    b = bronze_table(spark, data_dir).select("row_id", "file_id", "landed_at", "signup_date")
+    b = fence(with_parsed_dates(b, ["signup_date"]), "signup_date")
     out = b.where(F.col("signup_date") > F.col("landed_at"))
     return out.select(
         "row_id",

@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 from layercake.functions.text import WHITESPACE, null_tokens_to_null
 from layercake.operators.cleaning import MissingColumnsError
 
-_WS_CLASS = "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE)
-_NEEDS_QUOTES = f'[,"\\r\\n]|^[{_WS_CLASS}]|[{_WS_CLASS}]$'
+_SPECIAL = '[,"\\r\\n]'
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -34,7 +33,8 @@ def csv_field(c: Column, dtype: T.DataType | None = None) -> Column:
     else:
         s = c.cast("string")
     quoted = F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(s.rlike(_NEEDS_QUOTES), quoted).otherwise(s), F.lit(""))
+    needs_quotes = s.rlike(_SPECIAL) | (F.btrim(s, F.lit(WHITESPACE)) != s)
+    return F.coalesce(F.when(needs_quotes, quoted).otherwise(s), F.lit(""))
 
 
 def csv_line(df: DataFrame, columns: Iterable[str]) -> Column:
@@ -47,7 +47,8 @@ def csv_lines(df: DataFrame, columns: Iterable[str], order: Column | None = None
     """(line_no, line): the header as line 1, then one line per row in ``order``.
 
     ``order`` must be a unique, increasing BIGINT numbering rows from 1, such as a
-    position column; line_no is order + 1.
+    position column; line_no is order + 1. The header is the first partition and the
+    rows keep their partitions, so rows already ordered by partition stay in order.
     """
     columns = list(columns)
     spark = df.sparkSession
@@ -56,14 +57,18 @@ def csv_lines(df: DataFrame, columns: Iterable[str], order: Column | None = None
     return header.unionByName(body)
 
 
-def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
+def write_lines(lines: DataFrame, path: str, single_file: bool = False, presorted: bool = False) -> None:
     """Write (line_no, line) as text files in line order, replacing earlier output.
 
     Rows are range-partitioned by line number, so part files hold consecutive lines
-    and sort by name in line order. ``single_file`` is for small outputs only.
+    and sort by name in line order. ``presorted`` says the partitions already hold
+    consecutive lines in order (as csv_lines over a positioned table does), which
+    saves that shuffle. ``single_file`` is for small outputs only.
     """
     if single_file:
         ordered = lines.coalesce(1).sortWithinPartitions("line_no")
+    elif presorted:
+        ordered = lines
     else:
         ordered = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
     ordered.select("line").write.mode("overwrite").option("lineSep", "\n").text(path)

@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.functions import dates, text
-from layercake.operators.cleaning import land_bronze
+from layercake.functions import text
+from layercake.operators.cleaning import land_bronze, with_parsed_dates
 from layercake.sources.tables import RAW_USERS_SCHEMA
 
 LATE_AFTER_DAYS = 7
@@ -96,9 +96,10 @@ class IngestSink:
 
     @staticmethod
     def _signup_day_deltas(fresh: DataFrame) -> DataFrame:
-        day = F.to_date(dates.date_coerce(F.col("signup_date")))
+        parsed = with_parsed_dates(fresh.select("landed_at", "signup_date", "batch_id"), ["signup_date"])
+        day = F.to_date("signup_date")
         late = F.datediff(F.to_date("landed_at"), day) > LATE_AFTER_DAYS
-        d = fresh.select(day.alias("signup_day"), late.alias("late"), "batch_id").where(F.col("signup_day").isNotNull())
+        d = parsed.select(day.alias("signup_day"), late.alias("late"), "batch_id").where(F.col("signup_day").isNotNull())
         return d.groupBy("signup_day", "batch_id").agg(
             F.count(F.when(~F.col("late"), F.lit(1))).alias("on_time"), F.count(F.when(F.col("late"), F.lit(1))).alias("late")
         )

@@ -33,7 +33,8 @@ def connected_components(
     any_key = F.lit(False)
     for k in keys:
         any_key = any_key | F.col(k).isNotNull()
-    base = rows.select(id_col, *keys)
+    # The keyed rows feed both the graph and the final labelling; materialise them once.
+    base = checkpoint(rows.select(id_col, *keys))
     linked = base.where(any_key).withColumn("_combo", F.struct(*[F.col(k) for k in keys]))
     alone = base.where(~any_key).select(
         id_col, F.col(id_col).alias("component"), F.lit(1).cast("long").alias("component_rows")
@@ -42,15 +43,18 @@ def connected_components(
     combos = linked.groupBy("_combo").agg(F.min(id_col).alias("label"), F.count(F.lit(1)).alias("_rows"))
     combos = checkpoint(combos.select("_combo", *[F.col(f"_combo.{k}").alias(k) for k in keys], "label", "_rows"))
     for _ in range(max_rounds):
+        # Every key's smallest label is taken from the same checkpointed labels, so the
+        # round's joins are never recomputed to feed the next key's aggregation.
         nxt = combos.withColumn("_old", F.col("label"))
-        for k in keys:
+        for i, k in enumerate(keys):
             per_value = (
-                nxt.where(F.col(k).isNotNull())
+                combos.where(F.col(k).isNotNull())
                 .groupBy(k)
-                .agg(F.min("label").alias("_min"), F.count(F.lit(1)).alias("_n"))
+                .agg(F.min("label").alias(f"_min{i}"), F.count(F.lit(1)).alias(f"_n{i}"))
             )
-            nxt = join_per_key(nxt, per_value, k, "_n", salt_by=["_combo"])
-            nxt = nxt.withColumn("label", F.least("label", F.coalesce("_min", "label"))).drop("_min", "_n")
+            nxt = join_per_key(nxt, per_value, k, f"_n{i}", salt_by=["_combo"]).drop(f"_n{i}")
+        mins = [F.coalesce(F.col(f"_min{i}"), F.col("label")) for i in range(len(keys))]
+        nxt = nxt.withColumn("label", F.least(F.col("label"), *mins)).drop(*[f"_min{i}" for i in range(len(keys))])
         nxt = checkpoint(nxt)
         settled = nxt.where(F.col("label") != F.col("_old")).limit(1).count() == 0
         combos = nxt.drop("_old")

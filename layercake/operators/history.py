@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layercake.functions.dates import BAND_LABELS, BAND_WIDTH, age_band, age_band_index, age_years
+from layercake.functions.dates import BAND_LABELS, BAND_WIDTH, age_band_index, age_years
 from layercake.operators.dedup import LINE_COLUMNS, VALUE_COLUMNS
 
 KEY = "email"
@@ -160,5 +160,3 @@ def gold_history(
     )
     return out.withColumn("total", (F.col("active") + F.col("inactive")).cast("long"))
 
-
-__all__ = ["daily_states", "silver_versions", "gold_history", "age_band"]

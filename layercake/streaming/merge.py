@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.functions.dates import BAND_LABELS, age_band_index, age_years
+from layercake.functions.dates import age_band_index, age_years
 from layercake.operators.cleaning import clean_columns, land_bronze
 from layercake.operators.dedup import LINE_COLUMNS, VALUE_COLUMNS
 from layercake.operators.ordering import signup_order, with_position
@@ -152,5 +152,3 @@ def silver_of_stream(spark: SparkSession, sink: MergeSink) -> DataFrame:
     rec = rec.withColumn("age", age_years(F.col("date_of_birth"), sink.as_of))
     return with_position(rec, signup_order()).select(*SILVER_COLUMNS)
 
-
-__all__ = ["BAND_LABELS", "merge_state", "run_merge", "silver_of_stream", "gold_from_deltas", "current_records"]

@@ -4,6 +4,11 @@ Features are age, e-mail domain and sign-up month (missing allowed). The domain
 and month are indexed and one-hot encoded, age is bucketed by decade so the model
 can learn a non-linear age effect, and a logistic regression is fitted with Spark
 ML on the training rows. Rows whose row_id is a multiple of five are held out.
+
+Indexing collects the distinct values of a feature to the driver, so the domain
+keeps its own value only among the most frequent domains of the training rows (a
+list of at most ``TOP_DOMAINS``, from a frequent-items sketch); every other domain
+shares the value 'other'.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from layercake.functions import text
 from layercake.plans.layers import silver_table
 
 FEATURES = ("age_bucket", "domain", "signup_month")
+TOP_DOMAINS = 1000
 
 
 def model_frame(silver: DataFrame) -> DataFrame:
@@ -35,6 +41,9 @@ def model_frame(silver: DataFrame) -> DataFrame:
 def inactive_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on 4/5 of silver, report held-out accuracy against the majority baseline."""
     frame = model_frame(silver_table(spark, data_dir))
+    sketch = frame.where(~F.col("held_out")).agg(F.expr(f"approx_top_k(domain, {TOP_DOMAINS})").alias("top"))
+    frequent = [r.item for r in sketch.select(F.explode("top").alias("t")).select("t.item").collect()]  # <= TOP_DOMAINS
+    frame = frame.withColumn("domain", F.when(F.col("domain").isin(frequent), F.col("domain")).otherwise(F.lit("other")))
     train = frame.where(~F.col("held_out"))
     test = frame.where(F.col("held_out"))
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in FEATURES]

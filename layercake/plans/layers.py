@@ -33,7 +33,7 @@ from layercake.operators.report import gold_report
 from layercake.plans import sqltext as S
 from layercake.sources.csv import csv_lines, write_lines
 from layercake.sources.storage import data_key, workspace, write_table
-from layercake.sources.tables import LINE_COLUMNS, read_raw_users, spread
+from layercake.sources.tables import read_raw_users, spread
 
 SILVER_COLUMNS = (
     "position",
@@ -210,27 +210,6 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh_job(read_raw_users(spark, data_dir), paths).select(*GOLD_COLUMNS)
 
 
-__all__ = [
-    "LINE_COLUMNS",
-    "LayerPaths",
-    "StageFailed",
-    "STAGES",
-    "bronze_of",
-    "silver_of",
-    "positioned_silver",
-    "raw_to_bronze_job",
-    "bronze_to_silver_job",
-    "silver_to_gold_job",
-    "full_refresh_job",
-    "landed_through",
-    "bronze_table",
-    "silver_table",
-    "raw_to_bronze",
-    "bronze_to_silver",
-    "silver_to_gold",
-    "full_refresh",
-]
-
 
 # ---------------------------------------------------------------- quarantine
 

@@ -67,6 +67,36 @@ WITH_SQL = [
     (history.silver_upsert, history.SILVER_UPSERT_SQL),
     (history.daily_refresh, history.DAILY_REFRESH_SQL),
     (identity.similar_user_groups, identity.SIMILAR_USER_GROUPS_SQL),
+    (columns.email_normalize, columns.EMAIL_NORMALIZE_SQL),
+    (columns.email_repair_at, columns.EMAIL_REPAIR_AT_SQL),
+    (columns.email_repair_suffix, columns.EMAIL_REPAIR_SUFFIX_SQL),
+    (columns.email_validate, columns.EMAIL_VALIDATE_SQL),
+    (columns.age_years, columns.AGE_YEARS_SQL),
+    (columns.clean_columns_report, columns.CLEAN_COLUMNS_SQL),
+    (dedup.rows_for_key, dedup.ROWS_FOR_KEY_SQL),
+    (dedup.duplicate_keys, dedup.DUPLICATE_KEYS_SQL),
+    (dedup.cross_file_duplicates, dedup.CROSS_FILE_DUPLICATES_SQL),
+    (dedup.duplicate_group_histogram, dedup.DUPLICATE_GROUP_HISTOGRAM_SQL),
+    (layers.full_refresh, layers.FULL_REFRESH_SQL),
+    (layers.rejection_reasons_summary, layers.REJECTION_REASONS_SUMMARY_SQL),
+    (reports.status_pivot, reports.STATUS_PIVOT_SQL),
+    (reports.ensure_columns, reports.ENSURE_COLUMNS_SQL),
+    (reports.row_total, reports.ROW_TOTAL_SQL),
+    (reports.gold_band_shares, reports.GOLD_BAND_SHARES_SQL),
+    (reports.age_band_by_signup_year, reports.AGE_BAND_BY_SIGNUP_YEAR_SQL),
+    (reports.signup_month_status_counts, reports.SIGNUP_MONTH_STATUS_COUNTS_SQL),
+    (reports.email_domain_counts, reports.EMAIL_DOMAIN_COUNTS_SQL),
+    (reports.age_anomalies, reports.AGE_ANOMALIES_SQL),
+    (reports.signup_before_birth, reports.SIGNUP_BEFORE_BIRTH_SQL),
+    (profiling.column_profile, profiling.COLUMN_PROFILE_SQL),
+    (profiling.duplicate_count, profiling.DUPLICATE_COUNT_SQL),
+    (profiling.status_value_audit, profiling.STATUS_VALUE_AUDIT_SQL),
+    (profiling.signup_lag_distribution, profiling.SIGNUP_LAG_DISTRIBUTION_SQL),
+    (profiling.future_signups, profiling.FUTURE_SIGNUPS_SQL),
+    (landing.resent_files, landing.RESENT_FILES_SQL),
+    (landing.replayed_rows, landing.REPLAYED_ROWS_SQL),
+    (landing.header_variants, landing.HEADER_VARIANTS_SQL),
+    (history.silver_change_log, history.SILVER_CHANGE_LOG_SQL),
 ]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from layercake.operators.cleaning import clean_columns
 from layercake.operators.report import gold_report
 from layercake.plans import layers
 from layercake.streaming import ingest, merge
@@ -49,3 +50,33 @@ def test_restart_gives_the_batch_result(spark, scratch_dir):
 
     hours = {r.landing_hour: r.lines for r in ingest.landing_hour_counts(spark, sink).collect()}
     assert hours == {D(2025, 1, 1, 9): 3, D(2025, 1, 2, 9): 1, D(2025, 1, 2, 10): 1}
+
+
+def test_batch_replayed_after_a_crash_is_not_doubled(spark, scratch_dir, monkeypatch):
+    landing = f"{scratch_dir}/landing"
+    raw_rows(spark, FIRST).coalesce(1).write.mode("append").parquet(landing)
+    raw_rows(spark, SECOND).coalesce(1).write.mode("append").parquet(landing)
+    real = ingest.IngestSink._signup_day_deltas
+    calls = {"n": 0}
+
+    def crash_on_second_batch(fresh):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("driver stopped")  # bronze of this batch is already written
+        return real(fresh)
+
+    monkeypatch.setattr(ingest.IngestSink, "_signup_day_deltas", staticmethod(crash_on_second_batch))
+    try:
+        ingest.run_ingest(spark, landing, f"{scratch_dir}/ingest")
+    except Exception:
+        pass
+    monkeypatch.setattr(ingest.IngestSink, "_signup_day_deltas", staticmethod(real))
+    sink = ingest.run_ingest(spark, landing, f"{scratch_dir}/ingest")
+
+    raw = raw_rows(spark, FIRST + SECOND)
+    want = sorted(map(tuple, layers.bronze_of(raw).collect()))
+    got = ingest.bronze_of_stream(spark, sink).select(*layers.bronze_of(raw).columns).collect()
+    assert sorted(map(tuple, got)) == want
+    days = {r.signup_day: (r.on_time, r.late) for r in ingest.signup_day_counts(spark, sink).collect()}
+    dated = clean_columns(layers.bronze_of(raw)).where("signup_date IS NOT NULL").count()
+    assert sum(a + b for a, b in days.values()) == dated == 3  # rows 3 and 5 have no sign-up date

@@ -187,6 +187,15 @@ def date_form(c: Column) -> Column:
     return form_of(c, strip_ws(c), date_coerce(c))
 
 
+def ntz(moment: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal: wall-clock time, independent of any time zone setting.
+
+    ``F.lit(datetime)`` would make a session-time-zone TIMESTAMP from the Python
+    process's zone; comparing that with TIMESTAMP_NTZ columns could shift day limits.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_of_date(as_of: str | dt.date | Column | None) -> Column:
     """The day an age is computed for, as a DATE column (today when None)."""
     if as_of is None:

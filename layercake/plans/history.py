@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.functions.dates import age_years
+from layercake.functions.dates import age_years, ntz
 from layercake.operators.cleaning import clean_columns, require_columns
 from layercake.operators.dedup import LINE_COLUMNS, VALUE_COLUMNS
 from layercake.operators.history import daily_states, gold_history, silver_versions
@@ -181,9 +181,9 @@ def silver_upsert_job(raw: DataFrame, day, root: str, as_of) -> DataFrame:
     try:
         prev = spark.read.parquet(prev_path)
     except Exception:
-        earlier = raw.where(F.col("landed_at") < F.lit(start))
+        earlier = raw.where(F.col("landed_at") < ntz(start))
         prev = write_table(merge_state_of(clean_columns(bronze_of(earlier))), prev_path)
-    todays = landed_through(raw, day).where(F.col("landed_at") >= F.lit(start))
+    todays = landed_through(raw, day).where(F.col("landed_at") >= ntz(start))
     state = write_table(merge_states(prev, merge_state_of(clean_columns(bronze_of(todays)))), f"{root}/state/day={day.isoformat()}")
     silver = with_position(silver_from_state(state, as_of), signup_order())
     return write_table(silver.select(*SILVER_COLUMNS), f"{root}/silver/day={day.isoformat()}")

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.functions.dates import BAND_LABELS, DEFAULT_AS_OF
+from layercake.functions.dates import BAND_LABELS, DEFAULT_AS_OF, ntz
 from layercake.operators.cleaning import (
     REQUIRED_COLUMNS,
     clean_columns,
@@ -160,7 +160,7 @@ def full_refresh_job(raw: DataFrame, paths: LayerPaths, as_of=DEFAULT_AS_OF) ->
 def landed_through(raw: DataFrame, day: dt.date) -> DataFrame:
     """Raw lines that landed before the start of the day after ``day``."""
     end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    return raw.where(F.col("landed_at") < F.lit(end))
+    return raw.where(F.col("landed_at") < ntz(end))
 
 
 # ---------------------------------------------------------------- query functions

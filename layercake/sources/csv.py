@@ -26,7 +26,11 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def csv_field(c: Column, dtype: T.DataType | None = None) -> Column:
     """One CSV field: text of the value, quoted only when needed; null is empty."""
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        # A cast keeps the wall-clock text; date_format would pass through the session
+        # time zone and move times inside a daylight-saving gap.
+        s = c.cast("string")
+    elif isinstance(dtype, T.TimestampType):
         s = F.date_format(c, TIMESTAMP_FORMAT)
     elif dtype is None or isinstance(dtype, T.StringType):
         s = c
@@ -61,7 +65,9 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False, presorte
     """Write (line_no, line) as text files in line order, replacing earlier output.
 
     Rows are range-partitioned by line number, so part files hold consecutive lines
-    and sort by name in line order. ``presorted`` says the partitions already hold
+    and sort by name in line order: concatenated by name they are one CSV document
+    with one header. (A CSV reader that takes each file's first line as its header,
+    such as Spark's, needs ``single_file`` or one header per file.) ``presorted`` says the partitions already hold
     consecutive lines in order (as csv_lines over a positioned table does), which
     saves that shuffle. ``single_file`` is for small outputs only.
     """

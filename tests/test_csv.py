@@ -26,7 +26,7 @@ def test_round_trip(spark, scratch_dir):
     assert got_lines[1] == "row_id,a,b"
     assert got_lines[3] == '2,"a,b","say ""hi"""'
     assert got_lines[6] == "5,,"
-    write_lines(lines, scratch_dir)
+    write_lines(lines, scratch_dir, single_file=True)
     back = read_csv(spark, scratch_dir, required=["a", "b"])
     got = {int(r.row_id): (r.a, r.b) for r in back.collect()}
     want = {i: (None if a in ("", "NA") else a, None if b in (None, "") else b) for i, a, b in ODD}
@@ -35,7 +35,7 @@ def test_round_trip(spark, scratch_dir):
 
 def test_missing_column_fails(spark, scratch_dir):
     df = spark.createDataFrame([(1, "x")], "row_id BIGINT, a STRING")
-    write_lines(csv_lines(df, ["row_id", "a"], F.col("row_id")), scratch_dir)
+    write_lines(csv_lines(df, ["row_id", "a"], F.col("row_id")), scratch_dir, single_file=True)
     try:
         read_csv(spark, scratch_dir, required=["a", "email"])
     except MissingColumnsError as e:

@@ -64,3 +64,17 @@ def test_connected_components_match_union_find(spark):
     comp = {i: find(i) for i in range(400)}
     size = collections.Counter(comp.values())
     assert got == {i: (c, size[c]) for i, c in comp.items()}
+
+
+def test_hot_key_rows_are_spread_over_tasks(spark):
+    # 2,000 made-up rows share one key; with at most 100 rows per task they need 20 salts.
+    rows = spark.createDataFrame([(i, "hot" if i < 2000 else f"k{i}") for i in range(2100)], "id BIGINT, k STRING")
+    per_key = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    joined = join_per_key(rows, per_key, "k", "n", rows_per_task=100, max_hot_keys=10, salt_by=["id"])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        per_task = joined.where("k = 'hot'").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in per_task) == 2000
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 2000

@@ -42,6 +42,8 @@ def connected_components(
 
     combos = linked.groupBy("_combo").agg(F.min(id_col).alias("label"), F.count(F.lit(1)).alias("_rows"))
     combos = checkpoint(combos.select("_combo", *[F.col(f"_combo.{k}").alias(k) for k in keys], "label", "_rows"))
+    # Combinations per key value never change between rounds, nor does their total.
+    keyed_combos = [combos.where(F.col(k).isNotNull()).count() for k in keys]
     for _ in range(max_rounds):
         # Every key's smallest label is taken from the same checkpointed labels, so the
         # round's joins are never recomputed to feed the next key's aggregation.
@@ -52,7 +54,7 @@ def connected_components(
                 .groupBy(k)
                 .agg(F.min("label").alias(f"_min{i}"), F.count(F.lit(1)).alias(f"_n{i}"))
             )
-            nxt = join_per_key(nxt, per_value, k, f"_n{i}", salt_by=["_combo"]).drop(f"_n{i}")
+            nxt = join_per_key(nxt, per_value, k, f"_n{i}", salt_by=["_combo"], total=keyed_combos[i]).drop(f"_n{i}")
         mins = [F.coalesce(F.col(f"_min{i}"), F.col("label")) for i in range(len(keys))]
         nxt = nxt.withColumn("label", F.least(F.col("label"), *mins)).drop(*[f"_min{i}" for i in range(len(keys))])
         nxt = checkpoint(nxt)

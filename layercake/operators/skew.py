@@ -27,6 +27,7 @@ def join_per_key(
     rows_per_task: int = ROWS_PER_TASK,
     how: str = "left",
     salt_by: list[str] | None = None,
+    total: int | None = None,
 ) -> DataFrame:
     """Join ``per_key`` (one row per non-null key, with its row count) onto ``rows``.
 
@@ -35,9 +36,13 @@ def join_per_key(
     salted parts. The result has the columns of ``rows`` followed by those of
     ``per_key`` other than ``key``. ``salt_by`` names the columns whose hash spreads
     a hot key's rows (default: all columns of ``rows``); a row id is cheapest, and
-    hashing only it keeps unused columns from being computed.
+    hashing only it keeps unused columns from being computed. ``total``, the sum of
+    ``count_col``, can be passed when the caller already knows it.
     """
-    total = per_key.select(F.sum(count_col)).scalar()
+    if total is None:
+        total = per_key.select(F.sum(count_col)).scalar()
+    else:
+        total = F.lit(total)
     salts = F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int")
     is_hot = (F.col(count_col) * F.lit(max_hot_keys) >= total) & (F.col(count_col) > rows_per_task)
     # At most max_hot_keys rows can pass is_hot, so this side is safe to broadcast.

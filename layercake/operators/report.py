@@ -110,7 +110,7 @@ def discover_statuses(silver: DataFrame, limit: int = MAX_STATUS_COLUMNS) -> lis
 
 
 def gold_all_statuses(silver: DataFrame, limit: int = MAX_STATUS_COLUMNS) -> DataFrame:
-    """Gold with one count column per status value seen, as the report first shipped.
+    """The wide form of gold: one count column per status value seen in silver.
 
     Columns: age_group, active, inactive, every other status value (binary order, names
     exactly as stored, so 'Active' and ' active' get their own columns), then total =

@@ -7,6 +7,7 @@ operators.history), not from one silver rebuild per day.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,10 +150,43 @@ def merge_state_of(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("email").isNotNull()).groupBy("email").agg(first, *vals)
 
 
+STATE_COLUMNS = ("_first", *[f"_{c}" for c in VALUE_COLUMNS])
+STATE_BUCKETS = 64
+
+
 def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two merge states; the earliest row wins per column, so it is idempotent."""
-    both = old.unionByName(new)
-    return both.groupBy("email").agg(F.min("_first").alias("_first"), *[F.min(f"_{c}").alias(f"_{c}") for c in VALUE_COLUMNS])
+    """Combine two merge states; the earliest row wins per column, so it is idempotent.
+
+    A full outer join on e-mail: when ``old`` is a table bucketed by e-mail and ``new``
+    is partitioned the same way, the old state is joined where it lies, unshuffled.
+    """
+    o = old.select("email", *[F.col(c).alias(f"o{c}") for c in STATE_COLUMNS])
+    n = new.select("email", *[F.col(c).alias(f"n{c}") for c in STATE_COLUMNS])
+    joined = o.join(n, "email", "full_outer")
+    return joined.select("email", *[F.least(F.col(f"o{c}"), F.col(f"n{c}")).alias(c) for c in STATE_COLUMNS])
+
+
+def _state_table(path: str) -> str:
+    return "layercake_state_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+
+
+def write_state(state: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Write a merge state as a table bucketed by e-mail at ``path`` and return it."""
+    name = _state_table(path)
+    state.write.mode("overwrite").bucketBy(buckets, "email").option("path", path).saveAsTable(name)
+    return state.sparkSession.table(name)
+
+
+def read_state(spark: SparkSession, path: str, buckets: int) -> DataFrame:
+    """The bucketed merge state at ``path``, registered in this session if needed."""
+    name = _state_table(path)
+    if not spark.catalog.tableExists(name):
+        fields = spark.read.parquet(path).schema.fields
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        spark.sql(
+            f"CREATE TABLE {name} ({cols}) USING parquet CLUSTERED BY (email) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+    return spark.table(name)
 
 
 def silver_from_state(state: DataFrame, as_of) -> DataFrame:
@@ -165,13 +199,15 @@ def silver_from_state(state: DataFrame, as_of) -> DataFrame:
     return rec.withColumn("age", age_years(F.col("date_of_birth"), as_of))
 
 
-def silver_upsert_job(raw: DataFrame, day, root: str, as_of) -> DataFrame:
+def silver_upsert_job(raw: DataFrame, day, root: str, as_of, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Merge one landing day into the merge state kept from earlier days; write silver.
 
     The state (every e-mail seen, complete or not, with each value's row_id) lives in
-    ``root/state/day=<D>``; it is built from all earlier rows when the previous day's
-    state is missing. Applying the same day again merges the same rows into the same
-    state and so changes nothing.
+    ``root/state/day=<D>`` as a table bucketed by e-mail, so each day only the day's
+    rows (one per e-mail after pre-aggregation) are shuffled to meet it. It is built
+    from all earlier rows when the previous day's state is missing. Applying the same
+    day again merges the same rows into the same state and so changes nothing. Keep
+    ``buckets`` fixed for the life of a state.
     """
     spark = raw.sparkSession
     day = _day(day)
@@ -179,12 +215,13 @@ def silver_upsert_job(raw: DataFrame, day, root: str, as_of) -> DataFrame:
     prev_path = f"{root}/state/day={(day - dt.timedelta(days=1)).isoformat()}"
     start = dt.datetime.combine(day, dt.time())
     try:
-        prev = spark.read.parquet(prev_path)
+        prev = read_state(spark, prev_path, buckets)
     except Exception:
         earlier = raw.where(F.col("landed_at") < ntz(start))
-        prev = write_table(merge_state_of(clean_columns(bronze_of(earlier))), prev_path)
+        prev = write_state(merge_state_of(clean_columns(bronze_of(earlier))), prev_path, buckets)
     todays = landed_through(raw, day).where(F.col("landed_at") >= ntz(start))
-    state = write_table(merge_states(prev, merge_state_of(clean_columns(bronze_of(todays)))), f"{root}/state/day={day.isoformat()}")
+    fresh = merge_state_of(clean_columns(bronze_of(todays))).repartition(buckets, "email")
+    state = write_state(merge_states(prev, fresh), f"{root}/state/day={day.isoformat()}", buckets)
     silver = with_position(silver_from_state(state, as_of), signup_order())
     return write_table(silver.select(*SILVER_COLUMNS), f"{root}/silver/day={day.isoformat()}")
 

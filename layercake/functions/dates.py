@@ -108,8 +108,13 @@ def _candidates(s: Column) -> list[tuple[str, Column, Column]]:
     substring_index, which needs no regular expression; the regular expression only
     decides the layout.
     """
-    dash = lambda i: _field(s, "-", i)
-    slash = lambda i: _field(s, "/", i)
+
+    def dash(i: int) -> Column:
+        return _field(s, "-", i)
+
+    def slash(i: int) -> Column:
+        return _field(s, "/", i)
+
     date_time = F.split(s, "[-T :]")
     words = F.split(s, ",? ")
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), words[0])

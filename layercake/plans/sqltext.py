@@ -58,9 +58,16 @@ def _mk(y: str, m: str, d: str, hh: str = "0", mi: str = "0", ss: str = "0") ->
 def _date_arms(x: str) -> list[tuple[str, str, str]]:
     s = strip(x)
     months = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']"
-    sp = lambda sep, i: f"split_part({s}, {q(sep)}, {i})"
-    dt = lambda i: f"string_split_regex({s}, '[-T :]')[{i}]"
-    words = lambda i: f"string_split_regex({s}, ',? ')[{i}]"
+
+    def sp(sep: str, i: int) -> str:
+        return f"split_part({s}, {q(sep)}, {i})"
+
+    def dt(i: int) -> str:
+        return f"string_split_regex({s}, '[-T :]')[{i}]"
+
+    def words(i: int) -> str:
+        return f"string_split_regex({s}, ',? ')[{i}]"
+
     return [
         ("yyyy-M-d", f"regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')", _mk(sp("-", 1), sp("-", 2), sp("-", 3))),
         (

@@ -52,7 +52,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"layercake {args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"layercake {args.command}")
+        .config("spark.ui.enabled", "false")  # batch jobs: no web server
+        .getOrCreate()
+    )
     if args.command == "full-refresh":
         gold = layers.full_refresh_job(read_raw_users(spark, args.data), layers.LayerPaths(args.out), args.as_of)
         gold.show(truncate=False)

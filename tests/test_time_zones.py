@@ -23,7 +23,7 @@ def new_york(spark):
 
 
 def test_time_in_a_daylight_saving_gap_is_written_as_typed(new_york):
-    # 02:30 on 2025-03-09 does not exist in New York; the value has no zone, so it stays.
+    # A made-up registration. 02:30 on 2025-03-09 does not exist in New York; the value has no zone, so it stays.
     rows = [(1, "Ann", "ann@x.org", "1990-01-01", "2025-03-09 02:30:00", "active", D(2025, 3, 9, 23))]
     silver = layers.positioned_silver(layers.silver_of(layers.bronze_of(raw_rows(new_york, rows)), "2025-04-10"))
     lines = {r.line_no: r.line for r in csv_lines(silver, ["email", "signup_date"], F.col("position")).collect()}
@@ -31,6 +31,7 @@ def test_time_in_a_daylight_saving_gap_is_written_as_typed(new_york):
 
 
 def test_day_limits_follow_the_wall_clock(new_york):
+    # Made-up registrations landing one second apart across midnight.
     rows = [
         (1, "Ann", "ann@x.org", "1990-01-01", None, "active", D(2025, 1, 1, 23, 59, 59)),
         (2, "Bo", "bo@x.org", "1990-01-01", None, "active", D(2025, 1, 2, 0, 0, 0)),

@@ -2,10 +2,10 @@
 
 Two sets whose Jaccard similarity reaches a threshold t differ in few elements: at most
 k = (1 - t) / (1 + t) * (size + size). PartEnum turns that into shared signatures. The
-shingle domain is split by a hash into groups of three parts. With more than k / 2
-groups, some group holds at most one difference, so two of its three parts are equal in
-both sets. Every set therefore emits, for every group, one signature for each pair of
-parts, and two similar sets share at least one of them. Sets meet only within a band of
+shingle domain is split by a hash into groups of two or three parts. With more than k / 2
+groups, some group holds at most one difference, so all of its parts but one are equal in
+both sets. Every set therefore emits, for every group, one signature for each subset that
+leaves one part out, and two similar sets share at least one of them. Sets meet only within a band of
 sizes, because similar sets have similar sizes and the number of groups follows the size.
 
 Sharing a signature makes a candidate. Candidates are compared in two rounds, so that a
@@ -23,6 +23,7 @@ graph, so exact copies cost one row each.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -38,6 +39,8 @@ from layercake.sources.storage import checkpoint, fresh_folder, write_table
 #: Sizes of one band differ by this factor at most.
 BAND_RATIO = 1.6
 SKETCH_BITS = 512
+#: From this size on, parts of sets are long enough to be signatures one by one.
+LONG_SET = 600
 #: A table of (id, node) rows up to this long is sent to every task (16 MB); a longer one is shuffled.
 BROADCAST_ROWS = 1_000_000
 #: Sets of one signature are compared in blocks of this many, which different tasks can take.
@@ -59,43 +62,51 @@ def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
     return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
-def group_count(band: int, threshold: float) -> tuple[int, int]:
-    """(groups, how many of them may hold an empty pair of parts) for the sets of a band."""
-    largest = math.floor(BAND_RATIO ** (band + 1))
-    k = math.floor((1 - threshold) / (1 + threshold) * 2 * largest + 1e-9)
-    spare = k // 24
-    return k // 2 + 1 + spare, spare
+def most_differences(size: float, other: float, threshold: float) -> int:
+    """In how many elements two similar sets of these sizes can differ."""
+    return math.floor((1 - threshold) / (1 + threshold) * (size + other) + 1e-9)
 
 
 def signatures(shingles: np.ndarray, threshold: float) -> np.ndarray:
     """The signatures of one set of distinct 64-bit shingle hashes.
 
-    A pair of empty parts is no signature: everything would share it. A set with too many
-    of those for the guarantee to hold splits the domain again by another hash, until a
-    split is good. A partner passes through the same splits, so the two still meet.
+    A band's sets share one split of the domain, but a smaller set can differ from a similar one in
+    fewer elements, so it needs only the first groups. Long sets are told apart by single parts of
+    groups of two, which makes fewer signatures.
+
+    An empty subset is no signature: everything would share it. A set with too many of those for the
+    guarantee to hold splits the domain again by another hash, until a split is good. A partner
+    passes through the same splits, so the two still meet. Sets so small that only equal ones are
+    similar have no signatures.
     """
     n = len(shingles)
-    if not n:
-        return shingles
+    if not n or not most_differences(n, n / threshold, threshold):
+        return np.zeros(0, np.uint64)
     bands = {math.floor(math.log(size) / math.log(BAND_RATIO) + 1e-9) for size in (n, n / threshold)}
     found = []
     for band in bands:
-        groups, spare = group_count(band, threshold)
+        largest = math.floor(BAND_RATIO ** (band + 1))
+        parts = 3 if largest < LONG_SET else 2
+        most = most_differences(largest, largest, threshold)
+        spare = most // 24
+        groups = most // 2 + 1 + spare
+        used = min(groups, most_differences(n, min(n / threshold, largest), threshold) // 2 + 1 + spare)
         attempt, bad = 0, groups
         while bad > spare and attempt < 64:
             attempt += 1
             key = np.uint64((band * 64 + attempt) * _SEED & _MASK)
             mixed = np.sort(mix(shingles ^ key))
             # The part follows the hash's order, so the parts of a sorted set are its slices.
-            part = ((mixed >> np.uint64(32)) * np.uint64(3 * groups) >> np.uint64(32)).astype(np.int64)
+            part = ((mixed >> np.uint64(32)) * np.uint64(parts * groups) >> np.uint64(32)).astype(np.int64)
             first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            sums = np.zeros(3 * groups, np.uint64)
+            sums = np.zeros(parts * groups, np.uint64)
             sums[part[first]] = np.add.reduceat(mixed, first)
-            a, b, c = sums.reshape(groups, 3).T
-            pairs = np.stack([a + mix(b), b + mix(c), c + mix(a)])
-            empty = (pairs == 0) | np.stack([a + b == 0, b + c == 0, c + a == 0])
-            which = np.arange(3 * groups, dtype=np.uint64).reshape(3, groups) + key
-            found.append(mix(mix(which) ^ pairs)[~empty])
+            own = sums.reshape(groups, parts)[:used].T
+            # All parts of a group but one.
+            subsets = own if parts == 2 else np.stack([own[0] + mix(own[1]), own[1] + mix(own[2]), own[2] + mix(own[0])])
+            empty = subsets == 0
+            which = np.arange(parts * used, dtype=np.uint64).reshape(used, parts).T + key
+            found.append(mix(mix(which) ^ subsets)[~empty])
             bad = int(empty.any(axis=0).sum())
     return np.concatenate(found)
 
@@ -177,6 +188,21 @@ def _close(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
     return np.maximum(differ, abs(size_a[:, None] - size_b[None, :])) <= (1 - threshold) / (1 + threshold) * total + 1e-9
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each key as one table, from rows sorted by it; a group may reach over several batches."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held is not None else table
+        group = table.column(key).to_numpy()
+        starts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist()]
+        for start, end in itertools.pairwise(starts):
+            yield table.slice(start, end - start)
+        held = table.slice(starts[-1])
+    if held is not None and len(held):
+        yield held
+
+
 def _cross_links(rows: DataFrame, threshold: float) -> DataFrame:
     """Possible links between different components among sets of one signature.
 
@@ -185,26 +211,29 @@ def _cross_links(rows: DataFrame, threshold: float) -> DataFrame:
     """
     blocks = F.ceil(F.col("n_sets") / BLOCK_SETS).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = rows.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.withColumn("_i", F.least("_own", "_other")).withColumn("_j", F.greatest("_own", "_other"))
+    dealt = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.withColumn("group", F.xxhash64("sig", F.least("own", "other"), F.greatest("own", "other")))
+    dealt = dealt.select("group", "node", "label", "n_shingles", "sketch").repartition("group").sortWithinPartitions("group")
 
-    def search(key, group):
-        sketch = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(group), -1)
-        node, label, size, own = (group[c].to_numpy() for c in ("node", "label", "n_shingles", "_own"))
+    def links(group: pa.Table) -> np.ndarray:
+        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(group), -1)
+        node, label, size = (group.column(c).to_numpy() for c in ("node", "label", "n_shingles"))
         found = []
         for start in range(0, len(group), 512):
-            rows = slice(start, start + 512)
-            near = _close(sketch[rows], sketch, size[rows], size, threshold)
-            near &= (label[rows, None] != label[None, :]) & (node[rows, None] < node[None, :])
-            if key[1] != key[2]:
-                near &= own[rows, None] != own[None, :]
+            part = slice(start, start + 512)
+            near = _close(sketch[part], sketch, size[part], size, threshold)
+            near &= (label[part, None] != label[None, :]) & (node[part, None] < node[None, :])
             i, j = np.nonzero(near)
-            found.append(np.stack([node[rows][i], node[j]], axis=1))
-        import pandas as pd
+            found.append(np.stack([node[part][i], node[j]], axis=1))
+        return np.concatenate(found)
 
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _whole_groups(batches, "group"):
+            pairs = links(group)
+            if len(pairs):
+                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return dealt.groupBy("sig", "_i", "_j").applyInPandas(search, "a long, b long").distinct()
+    return dealt.mapInArrow(search, "a long, b long").distinct()
 
 
 def similar_documents(
@@ -234,8 +263,12 @@ def similar_documents(
 
     label = F.coalesce("label", "node").alias("label")
     labelled = meets.join(labels, "node", "left").select("sig", "node", label)
-    open_ = labelled.groupBy("sig").agg(F.min("label").alias("_x"), F.max("label").alias("_y"), F.count(F.lit(1)).alias("n_sets"))
-    rows = labelled.join(open_.where("_x != _y").select("sig", "n_sets"), "sig").join(facts, "node")
+    open_ = labelled.groupBy("sig").agg(
+        F.min("label").alias("_x"), F.max("label").alias("_y"), F.count(F.lit(1)).alias("n_sets"), F.bit_xor("node").alias("_u"), F.bit_xor(F.xxhash64("node")).alias("_v")
+    )
+    # Of two sets the first round has compared the only pair; signatures with the same sets are searched once.
+    open_ = open_.where("_x != _y and n_sets > 2").groupBy("n_sets", "_u", "_v").agg(F.min("sig").alias("sig"))
+    rows = labelled.join(open_.select("sig", "n_sets"), "sig").join(facts, "node")
     further = _linked(_cross_links(rows, threshold), docs, members, shingle_words, percent)
     labels = component_labels(links.unionByName(further))
 

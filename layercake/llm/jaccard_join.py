@@ -111,10 +111,10 @@ def signatures(shingles: np.ndarray, threshold: float) -> np.ndarray:
     return np.concatenate(found)
 
 
-def parity_sketch(shingles: np.ndarray) -> bytes:
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     """Bit i tells whether an odd number of elements falls into bucket i."""
     counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[object, np.ndarray]]:
@@ -145,13 +145,22 @@ def _chunks(rows: Iterator[tuple], schema: pa.Schema, weight: int, most: int = 4
 def _described(docs: DataFrame, length: int, threshold: float) -> DataFrame:
     """(doc_id, n_shingles, node, sketch, signatures) of every document."""
     id_type = pa.int64()
-    schema = pa.schema([("doc_id", id_type), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.binary()), ("signatures", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", id_type), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.list_(pa.int64())), ("signatures", pa.list_(pa.int64()))])
 
     def describe(batches):
-        rows = ((doc, len(s), _node(s), parity_sketch(s), signatures(s, threshold).view(np.int64)) for doc, s in _sets(batches, length))
-        yield from _chunks(rows, schema, 4, 500_000)
+        seen = set()
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, sketch binary, signatures array<long>")
+        def row(doc, shingles):
+            node = _node(shingles)
+            # Of the exact copies that a task meets, one is enough to meet other sets.
+            new = node not in seen
+            seen.add(node)
+            own = signatures(shingles, threshold) if new else shingles[:0]
+            return doc, len(shingles), node, parity_sketch(shingles), own.view(np.int64)
+
+        yield from _chunks((row(*x) for x in _sets(batches, length)), schema, 4, 500_000)
+
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, sketch array<long>, signatures array<long>")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, length: int) -> DataFrame:
@@ -188,6 +197,15 @@ def _close(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
     return np.maximum(differ, abs(size_a[:, None] - size_b[None, :])) <= (1 - threshold) / (1 + threshold) * total + 1e-9
 
 
+def _possible(pairs: DataFrame, facts: DataFrame, threshold: float) -> DataFrame:
+    """Those (a, b) that the sizes and sketches of both sets leave possible."""
+    for side in "ab":
+        pairs = pairs.join(facts.select(F.col("node").alias(side), F.col("n_shingles").alias(f"_n{side}"), F.col("sketch").alias(f"_s{side}")), side)
+    differ = F.aggregate(F.zip_with("_sa", "_sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    most = (1 - threshold) / (1 + threshold) * (F.col("_na") + F.col("_nb")) + 1e-9
+    return pairs.where((F.abs(F.col("_na") - F.col("_nb")) <= most) & (differ <= most)).select("a", "b")
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The rows of each key as one table, from rows sorted by it; a group may reach over several batches."""
     held = None
@@ -216,7 +234,7 @@ def _cross_links(rows: DataFrame, threshold: float) -> DataFrame:
     dealt = dealt.select("group", "node", "label", "n_shingles", "sketch").repartition("group").sortWithinPartitions("group")
 
     def links(group: pa.Table) -> np.ndarray:
-        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(group), -1)
+        sketch = group.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(group), -1)
         node, label, size = (group.column(c).to_numpy() for c in ("node", "label", "n_shingles"))
         found = []
         for start in range(0, len(group), 512):
@@ -253,11 +271,14 @@ def similar_documents(
     members = described.select("doc_id", "node").where("doc_id is not null and node is not null")
     every = described.where("doc_id is not null").select("node", F.explode("signatures").alias("sig"))
 
-    shared = every.groupBy("sig").agg(F.min("node").alias("lead"), F.max("node").alias("_last")).where("lead < _last")
-    meets = checkpoint(every.join(shared.drop("_last"), "sig").distinct())
-    stars = meets.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+    # Nearly all signatures occur once and go here, after a shuffle that carries nothing but them.
+    shared = every.groupBy("sig").count().where("count > 1").select("sig")
+    meets = checkpoint(every.join(shared, "sig", "left_semi").distinct())
+    leads = meets.groupBy("sig").agg(F.min("node").alias("lead"), F.max("node").alias("_last")).where("lead < _last")
+    stars = meets.join(leads, "sig").where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
 
-    facts = described.groupBy("node").agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
+    facts = checkpoint(described.where("node is not null").groupBy("node").agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")))
+    stars = _possible(stars, facts, threshold)
     links = _linked(stars, docs, members, shingle_words, percent)
     labels = component_labels(links)
 

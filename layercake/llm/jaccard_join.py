@@ -26,9 +26,11 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,6 @@ from layercake.llm.words import SPACED, hashed_words, mix, text_blocks
 from layercake.operators.graph import component_labels
 from layercake.sources.storage import checkpoint, fresh_folder, write_table
 
-#: Sizes of one band differ by this factor at most.
-BAND_RATIO = 1.6
 SKETCH_BITS = 512
 #: From this size on, parts of sets are long enough to be signatures one by one.
 LONG_SET = 600
@@ -67,6 +67,31 @@ def most_differences(size: float, other: float, threshold: float) -> int:
     return math.floor((1 - threshold) / (1 + threshold) * (size + other) + 1e-9)
 
 
+@lru_cache(maxsize=None)
+def split_of(band: int, threshold: float) -> tuple[int, int, int, int]:
+    """(largest set, groups, parts of each, groups that may have an empty subset) for a band of sizes.
+
+    There are as many spare groups as the smallest sets of the band need.
+    """
+    ratio = band_ratio(threshold)
+    largest, smallest = math.floor(ratio ** (band + 1)), ratio**band * threshold
+    parts = 3 if largest < LONG_SET else 2
+    most = most_differences(largest, largest, threshold)
+    used = most_differences(smallest, smallest / threshold, threshold) // 2 + 1
+    spare = 0
+    while True:
+        groups = most // 2 + 1 + spare
+        empty = (used + spare) * parts * math.exp(-smallest / groups * (parts - 1) / parts)
+        if empty <= max(0.1, 0.8 * spare) or spare > most:
+            return largest, groups, parts, spare
+        spare += 1
+
+
+def band_ratio(threshold: float) -> float:
+    """By how much the sizes of one band differ: wide bands for similar sets, which differ in few elements."""
+    return 1.5 if threshold >= 0.85 else 1.25
+
+
 def signatures(shingles: np.ndarray, threshold: float) -> np.ndarray:
     """The signatures of one set of distinct 64-bit shingle hashes.
 
@@ -82,19 +107,16 @@ def signatures(shingles: np.ndarray, threshold: float) -> np.ndarray:
     n = len(shingles)
     if not n or not most_differences(n, n / threshold, threshold):
         return np.zeros(0, np.uint64)
-    bands = {math.floor(math.log(size) / math.log(BAND_RATIO) + 1e-9) for size in (n, n / threshold)}
+    step = math.log(band_ratio(threshold))
+    bands = {math.floor(math.log(size) / step + 1e-9) for size in (n, n / threshold)}
     found = []
     for band in bands:
-        largest = math.floor(BAND_RATIO ** (band + 1))
-        parts = 3 if largest < LONG_SET else 2
-        most = most_differences(largest, largest, threshold)
-        spare = most // 24
-        groups = most // 2 + 1 + spare
+        largest, groups, parts, spare = split_of(band, threshold)
         used = min(groups, most_differences(n, min(n / threshold, largest), threshold) // 2 + 1 + spare)
         attempt, bad = 0, groups
-        while bad > spare and attempt < 64:
+        while bad > spare:
             attempt += 1
-            key = np.uint64((band * 64 + attempt) * _SEED & _MASK)
+            key = np.uint64((band * 65536 + attempt) * _SEED & _MASK)
             mixed = np.sort(mix(shingles ^ key))
             # The part follows the hash's order, so the parts of a sorted set are its slices.
             part = ((mixed >> np.uint64(32)) * np.uint64(parts * groups) >> np.uint64(32)).astype(np.int64)
@@ -129,55 +151,117 @@ def _node(shingles: np.ndarray) -> int | None:
     return int(mix(shingles.sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else None
 
 
-def _chunks(rows: Iterator[tuple], schema: pa.Schema, weight: int, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """Rows as record batches; ``weight`` is the field whose length bounds a batch."""
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += 20 + len(row[weight])
-        if size >= most:
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema)
-            held, size = [], 0
-    if held:
-        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema)
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema)
 
 
-def _described(docs: DataFrame, length: int, threshold: float) -> DataFrame:
-    """(doc_id, n_shingles, node, sketch, signatures) of every document."""
-    id_type = pa.int64()
-    schema = pa.schema([("doc_id", id_type), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.list_(pa.int64())), ("signatures", pa.list_(pa.int64()))])
+_DESCRIBED = pa.schema(
+    [("doc_id", pa.int64()), ("number", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("sketch", pa.list_(pa.int64())), ("slot", pa.int32()), ("signatures", pa.binary())]
+)
 
-    def describe(batches):
-        seen = set()
 
-        def row(doc, shingles):
+def _described(docs: DataFrame, length: int, threshold: float, slots: int) -> DataFrame:
+    """Two kinds of rows: the documents, and their signatures.
+
+    A document has doc_id, its row number, n_shingles, node and sketch. Signatures are dealt into slots and
+    packed, up to 65,536 documents together: 48 bits of the signature and 16 for the document, counted from
+    ``number``. Signatures that agree in 48 bits by chance only add a candidate.
+    """
+
+    def describe(batches):
+        start = number = TaskContext.get().partitionId() << 33
+        seen, held, rows, size = set(), [], [], 0
+
+        def packed():
+            every = np.concatenate(held)
+            slot = ((every >> np.uint64(40)) * np.uint64(slots) >> np.uint64(24)).astype(np.int32)
+            every = every[np.argsort(slot, kind="stable")]
+            own, first = np.unique(np.sort(slot), return_index=True)
+            parts = [x.tobytes() for x in np.split(every, first[1:])]
+            blank = [None] * len(own)
+            return pa.record_batch([pa.array(c, f.type) for c, f in zip([blank, [start] * len(own), blank, blank, blank, own, parts], _DESCRIBED, strict=True)], _DESCRIBED)
+
+        for doc, shingles in _sets(batches, length):
             node = _node(shingles)
             # Of the exact copies that a task meets, one is enough to meet other sets.
-            new = node not in seen
-            seen.add(node)
-            own = signatures(shingles, threshold) if new else shingles[:0]
-            return doc, len(shingles), node, parity_sketch(shingles), own.view(np.int64)
-
-        yield from _chunks((row(*x) for x in _sets(batches, length)), schema, 4, 500_000)
+            if node not in seen:
+                seen.add(node)
+                held.append((signatures(shingles, threshold) & np.uint64(_MASK - 65535)) | np.uint64(number - start))
+                size += len(held[-1])
+            rows.append((doc, number, len(shingles), node, parity_sketch(shingles), None, None))
+            number += 1
+            if len(rows) >= 2000:
+                yield _batch(rows, _DESCRIBED)
+                rows = []
+            if number - start == 65536 or size > 2_000_000:
+                yield packed()
+                start, held, size = number, [], 0
+        if rows:
+            yield _batch(rows, _DESCRIBED)
+        if size:
+            yield packed()
+
+    return docs.mapInArrow(describe, "doc_id long, number long, n_shingles long, node long, sketch array<long>, slot int, signatures binary")
+
+
+def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
+    """(sig, number) of the signatures that more than one document has.
+
+    A task holds each signature of its slots once, however many documents share it.
+    """
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, sketch array<long>, signatures array<long>")
+    def chunks(batches):
+        held, size = [], 0
+        for batch in batches:
+            for start, part in zip(batch.column("number").to_pylist(), batch.column("signatures").to_pylist(), strict=True):
+                every = np.frombuffer(part, np.uint64)
+                held.append((every >> np.uint64(16), (every & np.uint64(65535)).astype(np.int64) + start))
+                size += len(every)
+            if size > 1_000_000:
+                yield [np.concatenate(x) for x in zip(*held, strict=True)]
+                held, size = [], 0
+        if held:
+            yield [np.concatenate(x) for x in zip(*held, strict=True)]
+
+    def search(batches):
+        known, holder, told = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+        for sig, number in chunks(batches):
+            new, first = np.unique(sig, return_index=True)
+            new = np.setdiff1d(new, known, assume_unique=True)
+            place = np.searchsorted(known, new)
+            first = number[first[np.isin(np.unique(sig), new, assume_unique=True)]]
+            known, holder, told = np.insert(known, place, new), np.insert(holder, place, first), np.insert(told, place, False)
+            at = np.searchsorted(known, sig)
+            again = holder[at] != number
+            late = np.unique(at[again])
+            late = late[~told[late]]
+            told[late] = True
+            found = np.concatenate([sig[again], known[late]]), np.concatenate([number[again], holder[late]])
+            yield pa.record_batch([pa.array(found[0].view(np.int64)), pa.array(found[1])], ["sig", "number"])
+
+    return packed.repartition(partitions, "slot").mapInArrow(search, "sig long, number long")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, length: int) -> DataFrame:
     """(node, shingles) of the given nodes, made again from one document of each."""
     ids = checkpoint(members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     small = ids.count() <= BROADCAST_ROWS
-    schema = pa.schema([("node", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    schema = pa.schema([("node", pa.int64()), ("shingles", pa.list_(pa.int32()))])
 
     def build(batches):
-        rows = ((_node(s), s.view(np.int64)) for _, s in _sets(batches, length) if len(s))
-        yield from _chunks(rows, schema, 1, 500_000)
+        for block in text_blocks(batches):
+            rows = [(_node(x), (x >> np.uint64(32)).astype(np.uint32).view(np.int32)) for _, x in _sets([block], length) if len(x)]
+            if rows:
+                yield _batch(rows, schema)
 
-    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi").mapInArrow(build, "node long, shingles array<long>")
+    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi").mapInArrow(build, "node long, shingles array<int>")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:
-    """Those (a, b) whose sets have a Jaccard similarity of percent / 100 or more."""
+    """Those (a, b) whose sets have a Jaccard similarity of percent / 100 or more.
+
+    Half of each 64-bit hash is enough to tell the elements of two sets apart.
+    """
     pairs = checkpoint(pairs)
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = write_table(_full_sets(docs, nodes, members, length), fresh_folder(docs.sparkSession, "shingle_sets"))
@@ -259,21 +343,26 @@ def similar_documents(
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) per row of ``documents``.
 
+    ``percent`` can be 80 or more; for less similar sets the signatures would be too many.
+
     component_id is the smallest id reachable over links; two documents are linked when
     their sets of shingles have a Jaccard similarity of percent / 100 or more. Null and
     wordless texts have an empty set and are linked with nothing. Rows that repeat an id are
     documents of their own; rows with a null id are compared with none and keep a null component.
     """
+    if not 80 <= percent <= 100:
+        raise ValueError("percent must be between 80 and 100")
     threshold = percent / 100
     spark = documents.sparkSession
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    described = write_table(_described(docs, shingle_words, threshold), fresh_folder(spark, "signatures"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Four slots for each task even out what tasks get.
+    written = write_table(_described(docs, shingle_words, threshold, 4 * partitions), fresh_folder(spark, "signatures"))
+    described = written.where("slot is null").drop("slot", "signatures")
     members = described.select("doc_id", "node").where("doc_id is not null and node is not null")
-    every = described.where("doc_id is not null").select("node", F.explode("signatures").alias("sig"))
-
-    # Nearly all signatures occur once and go here, after a shuffle that carries nothing but them.
-    shared = every.groupBy("sig").count().where("count > 1").select("sig")
-    meets = checkpoint(every.join(shared, "sig", "left_semi").distinct())
+    shared = checkpoint(_shared_signatures(written.where("slot is not null").select("slot", "number", "signatures"), partitions))
+    holders = described.where("doc_id is not null").select("number", "node")
+    meets = checkpoint(shared.join(holders, "number").select("sig", "node").distinct())
     leads = meets.groupBy("sig").agg(F.min("node").alias("lead"), F.max("node").alias("_last")).where("lead < _last")
     stars = meets.join(leads, "sig").where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm.words import PLAIN, hashed_words, text_blocks
+from layercake.llm.words import PLAIN, hashed_words, map_texts, text_blocks
 
 #: Bytes of benchmark text looked up in one pass; every task holds their windows, some 20 bytes for each.
 PASS_BYTES = 2_000_000
@@ -163,7 +163,7 @@ def _searched(docs: DataFrame, windows: Windows) -> DataFrame:
             block = block.set_column(block.schema.get_field_index("matches"), "matches", pa.array(matches, pa.list_(MATCH)))
             yield block.set_column(block.schema.get_field_index("n_words"), "n_words", pa.array(np.diff(rows), pa.int64()))
 
-    return docs.mapInArrow(search, docs.schema)
+    return map_texts(docs, search, docs.schema)
 
 
 def benchmark_matches(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layercake.llm.words import mix, text_blocks, utf8
+from layercake.llm.words import map_texts, mix, text_blocks, utf8
 
 WINDOW = 7
 LEAST_BLOCK = 3
@@ -89,7 +89,7 @@ def with_fingerprints(documents: DataFrame, columns: dict[str, str]) -> DataFram
                 block = block.set_column(at, block.schema.field(at), pa.array(marks, pa.string()))
             yield block
 
-    return docs.mapInArrow(add, docs.schema)
+    return map_texts(docs, add, docs.schema)
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layercake.llm.words import SPACED, hashed_words, mix, text_blocks
+from layercake.llm.words import SPACED, hashed_words, map_texts, mix, text_blocks
 from layercake.operators.graph import component_labels
 from layercake.sources.storage import checkpoint, fresh_folder, write_table
 
@@ -201,7 +201,7 @@ def _described(docs: DataFrame, length: int, threshold: float, slots: int) -> Da
         if size:
             yield packed()
 
-    return docs.mapInArrow(describe, "doc_id long, number long, n_shingles long, node long, sketch array<long>, slot int, signatures binary")
+    return map_texts(docs, describe, "doc_id long, number long, n_shingles long, node long, sketch array<long>, slot int, signatures binary")
 
 
 def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
@@ -254,7 +254,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, length: in
             if rows:
                 yield _batch(rows, schema)
 
-    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi").mapInArrow(build, "node long, shingles array<int>")
+    return map_texts(docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi"), build, "node long, shingles array<int>")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.llm.grams import drawn, hashed_grams, letters
-from layercake.llm.words import text_blocks
+from layercake.llm.words import map_texts, text_blocks
 
 BITS = 14
 SIZES = range(1, 4)
@@ -73,7 +73,7 @@ def fit_languages(
             yield pa.record_batch([block.column("lang"), pa.array(packed, pa.binary())], ["lang", "grams"])
 
     sample = known.where(drawn(share, F.lit("language"), F.col(id_col))).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    table = sample.mapInArrow(describe, "lang string, grams binary").where("grams is not null").orderBy("lang", "grams").toPandas()
+    table = map_texts(sample, describe, "lang string, grams binary").where("grams is not null").orderBy("lang", "grams").toPandas()
     if table.empty:
         return None
     present = np.unpackbits(np.frombuffer(b"".join(table["grams"]), np.uint8).reshape(len(table), -1), axis=1).astype(np.float32)
@@ -107,7 +107,7 @@ def identify_language(documents: DataFrame, model: LanguageModel | None, *, text
             block = block.set_column(block.num_columns - 2, "lang_pred", pa.array(best, pa.string()))
             yield block.set_column(block.num_columns - 1, "score", pa.array(score))
 
-    return docs.mapInArrow(predict, docs.schema)
+    return map_texts(docs, predict, docs.schema)
 
 
 def held_out(fold: int, folds: int, id_col: str = "doc_id") -> Column:

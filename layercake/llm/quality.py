@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from layercake.llm.language_id import held_out
 from layercake.llm.toxicity import labelled_sample
-from layercake.llm.words import SPACED, hashed_words, text_blocks, utf8
+from layercake.llm.words import SPACED, hashed_words, map_texts, text_blocks, utf8
 from layercake.sources.storage import checkpoint
 
 STATISTICS = ("words", "word_length", "distinct_share", "top_share", "lines", "upper_share", "digit_share", "mark_share", "bar_share", "symbol_share", "end_share", "beyond_ascii_share")
@@ -77,7 +77,7 @@ def with_statistics(documents: DataFrame, *, text_col: str = "text") -> DataFram
             found = text_statistics(block.column(text_col))
             yield pa.record_batch([pa.array(found[c[1:]]) if c[1:] in found and c[0] == "_" else block.column(c) for c in kept], kept)
 
-    return docs.mapInArrow(describe, docs.drop(text_col).schema)
+    return map_texts(docs, describe, docs.drop(text_col).schema)
 
 
 Rule = tuple[tuple[str, str, float], ...]

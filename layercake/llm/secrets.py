@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm.words import text_blocks
+from layercake.llm.words import map_texts, text_blocks
 
 #: Kind, pattern, the group whose length counts, and its least length. In the order of the report.
 FORMATS = (
@@ -134,7 +134,7 @@ def scan_secrets(documents: DataFrame, *, text_col: str = "text", guesses: float
                 block = block.set_column(at, block.schema.field(at), pc.replace_with_mask(texts, mask, pa.array(changed.values(), texts.type)))
             yield block.set_column(block.num_columns - 1, "secrets", pa.array(found, spans))
 
-    return docs.mapInArrow(scan, docs.schema)
+    return map_texts(docs, scan, docs.schema)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from layercake.llm.grams import drawn, hashed_grams, letters
 from layercake.llm.language_id import held_out
 from layercake.llm.logistic import fit_logistic, sigmoid
-from layercake.llm.words import text_blocks
+from layercake.llm.words import map_texts, text_blocks
 
 BITS = 20
 SIZES = range(4, 7)
@@ -86,7 +86,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, label_col: str = "t
         yield pa.record_batch([pa.array([seen.tobytes()]), pa.array([n.tolist()])], ["seen", "n"])
 
     # Four tables of 4 MB reach the driver.
-    parts = sample.repartition(4, F.xxhash64("text")).mapInArrow(count, "seen binary, n array<long>").toLocalIterator()
+    parts = map_texts(sample.repartition(4, F.xxhash64("text")), count, "seen binary, n array<long>").toLocalIterator()
     seen, n = np.zeros((2, 1 << BITS)), np.zeros(2)
     for part in parts:
         seen += np.frombuffer(part["seen"], np.uint16).reshape(2, -1)
@@ -106,7 +106,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, label_col: str = "t
             x[_contained(block.column("text"), feature_of)] = 1
             yield pa.record_batch([pa.array([r.tobytes() for r in np.packbits(x, axis=1)]), block.column("label")], ["x", "label"])
 
-    table = sample.mapInArrow(describe, "x binary, label int").orderBy("label", "x").toPandas()
+    table = map_texts(sample, describe, "x binary, label int").orderBy("label", "x").toPandas()
     x = np.unpackbits(np.frombuffer(b"".join(table["x"]), np.uint8).reshape(len(table), -1), axis=1, count=len(kept))
     weights, intercept = fit_logistic(x * ratio[kept].astype(np.float32), table["label"].to_numpy(), penalty)
     # The sample has as many toxic texts as others; the documents don't.
@@ -127,7 +127,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, *, text_co
         for block in text_blocks(batches, text_col):
             yield block.set_column(block.num_columns - 1, "score", pa.array(model.scores(block.column(text_col)), pa.float64()))
 
-    return docs.mapInArrow(score, docs.schema)
+    return map_texts(docs, score, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

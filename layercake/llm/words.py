@@ -6,17 +6,22 @@ numpy costs a few nanoseconds a byte, where a regular expression per text costs
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Texts are worked on in blocks of about this many bytes, so memory does not follow the batch size.
-BLOCK_BYTES = 2_000_000
-BLOCK_ROWS = 1000
+BLOCK_BYTES = 1_000_000
+BLOCK_ROWS = 300
+#: Texts reach the tasks' Python in batches of this many bytes, unless the session says otherwise.
+BATCH_BYTES = 8_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -51,6 +56,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+def map_texts(documents: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """mapInArrow in batches of bounded bytes: ten thousand long texts would fill a task's memory."""
+    conf = documents.sparkSession.conf
+    if _BATCH_SETTING not in conf.getAll:
+        conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    return documents.mapInArrow(function, schema)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in slices of at most BLOCK_ROWS texts and about BLOCK_BYTES bytes (one text at least)."""
     for batch in batches:
@@ -94,7 +107,7 @@ def hashed_words(texts: pa.Array, is_word: np.ndarray) -> tuple[np.ndarray, np.n
         edges = np.sort(np.concatenate([edges, split, split]))
     starts, ends = edges[::2], edges[1::2]
 
-    size = max(1 << 21, 1 << len(data).bit_length())
+    size = max(1 << 20, 1 << len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(_MULTIPLIER, size)[: len(data)], out=sums[1:])
     inverse = _powers(pow(_MULTIPLIER, -1, 1 << 64), size)

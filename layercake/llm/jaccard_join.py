@@ -46,6 +46,9 @@ BROADCAST_ROWS = 1_000_000
 #: Sets of one signature are compared in blocks of this many, which different tasks can take.
 BLOCK_SETS = 4096
 
+#: So many signatures are sorted at once.
+CHUNK = 300_000
+
 _SEED = 0x632BE59BD9B4E019
 _MASK = (1 << 64) - 1
 
@@ -193,7 +196,7 @@ def _described(docs: DataFrame, length: int, threshold: float, slots: int) -> Da
             if len(rows) >= 2000:
                 yield _batch(rows, _DESCRIBED)
                 rows = []
-            if number - start == 65536 or size > 2_000_000:
+            if number - start == 65536 or size > CHUNK:
                 yield packed()
                 start, held, size = number, [], 0
         if rows:
@@ -217,7 +220,7 @@ def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
                 every = np.frombuffer(part, np.uint64)
                 held.append((every >> np.uint64(16), (every & np.uint64(65535)).astype(np.int64) + start))
                 size += len(every)
-            if size > 1_000_000:
+            if size > CHUNK:
                 yield [np.concatenate(x) for x in zip(*held, strict=True)]
                 held, size = [], 0
         if held:
@@ -321,8 +324,8 @@ def _cross_links(rows: DataFrame, threshold: float) -> DataFrame:
         sketch = group.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(group), -1)
         node, label, size = (group.column(c).to_numpy() for c in ("node", "label", "n_shingles"))
         found = []
-        for start in range(0, len(group), 512):
-            part = slice(start, start + 512)
+        for start in range(0, len(group), 128):
+            part = slice(start, start + 128)
             near = _close(sketch[part], sketch, size[part], size, threshold)
             near &= (label[part, None] != label[None, :]) & (node[part, None] < node[None, :])
             i, j = np.nonzero(near)
@@ -355,8 +358,8 @@ def similar_documents(
     threshold = percent / 100
     spark = documents.sparkSession
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Four slots for each task even out what tasks get.
+    # Tasks that hold signatures in memory get a quarter of what others do, in four slots each.
+    partitions = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     written = write_table(_described(docs, shingle_words, threshold, 4 * partitions), fresh_folder(spark, "signatures"))
     described = written.where("slot is null").drop("slot", "signatures")
     members = described.select("doc_id", "node").where("doc_id is not null and node is not null")

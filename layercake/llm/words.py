@@ -61,7 +61,13 @@ def map_texts(documents: DataFrame, function: Callable, schema: StructType | str
     conf = documents.sparkSession.conf
     if _BATCH_SETTING not in conf.getAll:
         conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    return documents.mapInArrow(function, schema)
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # Workers live on for other tasks; what this one no longer needs goes back.
+        pa.default_memory_pool().release_unused()
+
+    return documents.mapInArrow(bounded, schema)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

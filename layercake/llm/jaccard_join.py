@@ -187,7 +187,7 @@ def _described(docs: DataFrame, length: int, threshold: float, slots: int) -> Da
         for doc, shingles in _sets(batches, length):
             node = _node(shingles)
             # Of the exact copies that a task meets, one is enough to meet other sets.
-            if node not in seen:
+            if doc is not None and node not in seen:
                 seen.add(node)
                 held.append((signatures(shingles, threshold) & np.uint64(_MASK - 65535)) | np.uint64(number - start))
                 size += len(held[-1])
@@ -208,7 +208,7 @@ def _described(docs: DataFrame, length: int, threshold: float, slots: int) -> Da
 
 
 def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
-    """(sig, number) of the signatures that more than one document has.
+    """(sig, number, lead) of the signatures that more than one document has; lead is one of a signature's documents.
 
     A task holds each signature of its slots once, however many documents share it.
     """
@@ -239,10 +239,11 @@ def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
             late = np.unique(at[again])
             late = late[~told[late]]
             told[late] = True
-            found = np.concatenate([sig[again], known[late]]), np.concatenate([number[again], holder[late]])
-            yield pa.record_batch([pa.array(found[0].view(np.int64)), pa.array(found[1])], ["sig", "number"])
+            found = np.concatenate([sig[again], known[late]]).view(np.int64), np.concatenate([number[again], holder[late]]), np.concatenate([holder[at[again]], holder[late]])
+            order = np.argsort(found[1], kind="stable")
+            yield pa.record_batch([pa.array(x[order]) for x in found], ["sig", "number", "lead"])
 
-    return packed.repartition(partitions, "slot").mapInArrow(search, "sig long, number long")
+    return packed.repartition(partitions, "slot").mapInArrow(search, "sig long, number long, lead long")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, length: int) -> DataFrame:
@@ -363,19 +364,19 @@ def similar_documents(
     written = write_table(_described(docs, shingle_words, threshold, 4 * partitions), fresh_folder(spark, "signatures"))
     described = written.where("slot is null").drop("slot", "signatures")
     members = described.select("doc_id", "node").where("doc_id is not null and node is not null")
-    shared = checkpoint(_shared_signatures(written.where("slot is not null").select("slot", "number", "signatures"), partitions))
+    shared = write_table(_shared_signatures(written.where("slot is not null").select("slot", "number", "signatures"), partitions), fresh_folder(spark, "shared_signatures"))
     holders = described.where("doc_id is not null").select("number", "node")
-    meets = checkpoint(shared.join(holders, "number").select("sig", "node").distinct())
-    leads = meets.groupBy("sig").agg(F.min("node").alias("lead"), F.max("node").alias("_last")).where("lead < _last")
-    stars = meets.join(leads, "sig").where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
 
+    stars = shared.where("number != lead").select("number", "lead").distinct().join(holders, "number").withColumnRenamed("node", "b")
+    stars = stars.join(holders.select(F.col("number").alias("lead"), F.col("node").alias("a")), "lead").where("a != b").select("a", "b").distinct()
     facts = checkpoint(described.where("node is not null").groupBy("node").agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")))
     stars = _possible(stars, facts, threshold)
     links = _linked(stars, docs, members, shingle_words, percent)
     labels = component_labels(links)
 
     label = F.coalesce("label", "node").alias("label")
-    labelled = meets.join(labels, "node", "left").select("sig", "node", label)
+    named = holders.join(labels, "node", "left").select("number", "node", label)
+    labelled = write_table(shared.select("sig", "number").join(named, "number").select("sig", "node", "label").distinct(), fresh_folder(spark, "candidates"))
     open_ = labelled.groupBy("sig").agg(
         F.min("label").alias("_x"), F.max("label").alias("_y"), F.count(F.lit(1)).alias("n_sets"), F.bit_xor("node").alias("_u"), F.bit_xor(F.xxhash64("node")).alias("_v")
     )

@@ -208,9 +208,11 @@ def _described(docs: DataFrame, length: int, threshold: float, slots: int) -> Da
 
 
 def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
-    """(sig, number, lead) of the signatures that more than one document has; lead is one of a signature's documents.
+    """The signatures that more than one document has, as two kinds of rows.
 
-    A task holds each signature of its slots once, however many documents share it.
+    One row for each such document: sig, number and lead, another document of the signature. At the end,
+    one for each signature: sig, how many documents it has, and a hash of which. A task holds each signature
+    of its slots once, however many documents share it.
     """
 
     def chunks(batches):
@@ -226,24 +228,34 @@ def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
         if held:
             yield [np.concatenate(x) for x in zip(*held, strict=True)]
 
+    schema = pa.schema([(name, pa.int64()) for name in ("sig", "number", "lead", "documents", "which")])
+
+    def rows(**columns):
+        size = len(columns["sig"])
+        return pa.record_batch([pa.array(columns[f.name].view(np.int64)) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema)
+
     def search(batches):
-        known, holder, told = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+        known, which = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        holder, documents = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for sig, number in chunks(batches):
             new, first = np.unique(sig, return_index=True)
-            new = np.setdiff1d(new, known, assume_unique=True)
+            fresh = ~np.isin(new, known, assume_unique=True)
+            new, first = new[fresh], number[first[fresh]]
             place = np.searchsorted(known, new)
-            first = number[first[np.isin(np.unique(sig), new, assume_unique=True)]]
-            known, holder, told = np.insert(known, place, new), np.insert(holder, place, first), np.insert(told, place, False)
+            known, holder = np.insert(known, place, new), np.insert(holder, place, first)
+            documents, which = np.insert(documents, place, 1), np.insert(which, place, mix(first.view(np.uint64)))
             at = np.searchsorted(known, sig)
             again = holder[at] != number
-            late = np.unique(at[again])
-            late = late[~told[late]]
-            told[late] = True
-            found = np.concatenate([sig[again], known[late]]).view(np.int64), np.concatenate([number[again], holder[late]]), np.concatenate([holder[at[again]], holder[late]])
-            order = np.argsort(found[1], kind="stable")
-            yield pa.record_batch([pa.array(x[order]) for x in found], ["sig", "number", "lead"])
+            at, number = at[again], number[again]
+            late = np.unique(at)
+            late = late[documents[late] == 1]
+            np.add.at(documents, at, 1)
+            np.bitwise_xor.at(which, at, mix(number.view(np.uint64)))
+            yield rows(sig=np.concatenate([known[at], known[late]]), number=np.concatenate([number, holder[late]]), lead=np.concatenate([holder[at], holder[late]]))
+        shared = documents > 1
+        yield rows(sig=known[shared], documents=documents[shared], which=which[shared])
 
-    return packed.repartition(partitions, "slot").mapInArrow(search, "sig long, number long, lead long")
+    return packed.repartition(partitions, "slot").mapInArrow(search, "sig long, number long, lead long, documents long, which long")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, length: int) -> DataFrame:
@@ -376,12 +388,13 @@ def similar_documents(
 
     label = F.coalesce("label", "node").alias("label")
     named = holders.join(labels, "node", "left").select("number", "node", label)
-    labelled = write_table(shared.select("sig", "number").join(named, "number").select("sig", "node", "label").distinct(), fresh_folder(spark, "candidates"))
-    open_ = labelled.groupBy("sig").agg(
-        F.min("label").alias("_x"), F.max("label").alias("_y"), F.count(F.lit(1)).alias("n_sets"), F.bit_xor("node").alias("_u"), F.bit_xor(F.xxhash64("node")).alias("_v")
-    )
-    # Of two sets the first round has compared the only pair; signatures with the same sets are searched once.
-    open_ = open_.where("_x != _y and n_sets > 2").groupBy("n_sets", "_u", "_v").agg(F.min("sig").alias("sig"))
+    # Similar documents share many signatures; those with the same documents are searched once.
+    # Of two documents the first round has compared the only pair.
+    chosen = shared.where("documents > 2").groupBy("documents", "which").agg(F.min("sig").alias("sig"))
+    labelled = shared.where("number is not null").select("sig", "number").join(chosen.select("sig"), "sig", "left_semi")
+    labelled = write_table(labelled.join(named, "number").select("sig", "node", "label").distinct(), fresh_folder(spark, "candidates"))
+    open_ = labelled.groupBy("sig").agg(F.min("label").alias("_x"), F.max("label").alias("_y"), F.count(F.lit(1)).alias("n_sets"))
+    open_ = open_.where("_x != _y and n_sets > 2")
     rows = labelled.join(open_.select("sig", "n_sets"), "sig").join(facts, "node")
     further = _linked(_cross_links(rows, threshold), docs, members, shingle_words, percent)
     labels = component_labels(links.unionByName(further))

@@ -15,11 +15,11 @@ its result is written as Parquet to ``--out``.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 
 from pyspark.sql import SparkSession
 
-from layercake.functions.dates import DEFAULT_AS_OF
 from layercake.plans import history, layers
 from layercake.sources.tables import read_raw_users
 from layercake.streaming import ingest, merge
@@ -31,7 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     full = sub.add_parser("full-refresh", help="rebuild bronze, silver and gold")
     full.add_argument("--data", required=True)
     full.add_argument("--out", required=True)
-    full.add_argument("--as-of", default=DEFAULT_AS_OF)
+    full.add_argument("--as-of", default=dt.date.today().isoformat())
     daily = sub.add_parser("daily-refresh", help="the scheduled run for one landing day (resumable)")
     daily.add_argument("--data", required=True)
     daily.add_argument("--out", required=True)
@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--out", required=True)
         s.add_argument("--files-per-batch", type=int, default=1)
         if name == "merge":
-            s.add_argument("--as-of", default=DEFAULT_AS_OF)
+            s.add_argument("--as-of", default=dt.date.today().isoformat())
     rep = sub.add_parser("report", help="run a report job and write its result")
     rep.add_argument("job", help="<module>.<function> under layercake.plans")
     rep.add_argument("--data", required=True)

@@ -88,7 +88,8 @@ def _ts(y: Column, m: Column, d: Column, hh=None, mi=None, ss=None) -> Column:
         _int(d),
         zero if hh is None else _int(hh),
         zero if mi is None else _int(mi),
-        zero if ss is None else _int(ss),
+        # Second 60 would roll over into the next minute.
+        zero if ss is None else F.when(_int(ss) < 60, _int(ss)),
     )
 
 

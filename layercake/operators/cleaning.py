@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layercake.sources.errors import MissingColumnsError
 from layercake.functions import dates, text
 from layercake.sources.tables import TEXT_COLUMNS
 
@@ -15,10 +16,6 @@ REQUIRED_COLUMNS = ("name", "email", "date_of_birth", "signup_date", "subscripti
 COMPLETE_COLUMNS = ("email", "name", "date_of_birth")
 
 
-class MissingColumnsError(ValueError):
-    """A layer job's input lacks columns the job needs."""
-
-
 def require_columns(df: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -> None:
     """Fail before any work when a required column is absent (names compared exactly)."""
     missing = [c for c in required if c not in df.columns]

@@ -1,72 +1,46 @@
-"""Connected components of rows linked through shared keys, by min-label propagation.
+"""Connected components of rows linked through shared keys.
 
 Rows are linked when they share a non-null value of any key column. The graph is
-reduced to its distinct key combinations: rows with the same combination are in
-the same component, and a hot key value turns into many combinations rather than
-many rows. Each combination starts with the smallest row id among its rows; each
-round, every key value takes the smallest label among its combinations and every
-combination the smallest label of its key values. Rounds repeat until no label
-changes, each round checkpointed so the lineage stays short. Every join back onto
-a key uses the hot-key split of operators.skew.
+reduced to its distinct key combinations, each named by its smallest row id, and every
+key value links its combinations to the smallest of them. The components of those links
+are found in few rounds (see operators.graph), and rows get theirs in one join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layercake.operators.graph import component_labels
 from layercake.operators.skew import join_per_key
 from layercake.sources.storage import checkpoint
 
 
-def connected_components(
-    rows: DataFrame, keys: Sequence[str], id_col: str = "row_id", max_rounds: int = 1000
-) -> DataFrame:
+def connected_components(rows: DataFrame, keys: Sequence[str], id_col: str = "row_id") -> DataFrame:
     """(id_col, component, component_rows) per row; component is the smallest id in it.
 
-    A row whose keys are all null is a component of its own. Raises when labels have
-    not settled after ``max_rounds`` rounds rather than return a partial answer.
+    A row whose keys are all null is a component of its own.
     """
     keys = list(keys)
-    any_key = F.lit(False)
-    for k in keys:
-        any_key = any_key | F.col(k).isNotNull()
+    any_key = reduce(lambda a, b: a | b, [F.col(k).isNotNull() for k in keys])
     # The keyed rows feed both the graph and the final labelling; materialise them once.
     base = checkpoint(rows.select(id_col, *keys))
-    linked = base.where(any_key).withColumn("_combo", F.struct(*[F.col(k) for k in keys]))
-    alone = base.where(~any_key).select(
-        id_col, F.col(id_col).alias("component"), F.lit(1).cast("long").alias("component_rows")
-    )
-
-    combos = linked.groupBy("_combo").agg(F.min(id_col).alias("label"), F.count(F.lit(1)).alias("_rows"))
-    combos = checkpoint(combos.select("_combo", *[F.col(f"_combo.{k}").alias(k) for k in keys], "label", "_rows"))
-    # Combinations per key value never change between rounds, nor does their total.
-    keyed_combos = [combos.where(F.col(k).isNotNull()).count() for k in keys]
-    for _ in range(max_rounds):
-        # Every key's smallest label is taken from the same checkpointed labels, so the
-        # round's joins are never recomputed to feed the next key's aggregation.
-        nxt = combos.withColumn("_old", F.col("label"))
-        for i, k in enumerate(keys):
-            per_value = (
-                combos.where(F.col(k).isNotNull())
-                .groupBy(k)
-                .agg(F.min("label").alias(f"_min{i}"), F.count(F.lit(1)).alias(f"_n{i}"))
-            )
-            nxt = join_per_key(nxt, per_value, k, f"_n{i}", salt_by=["_combo"], total=keyed_combos[i]).drop(f"_n{i}")
-        mins = [F.coalesce(F.col(f"_min{i}"), F.col("label")) for i in range(len(keys))]
-        nxt = nxt.withColumn("label", F.least(F.col("label"), *mins)).drop(*[f"_min{i}" for i in range(len(keys))])
-        nxt = checkpoint(nxt)
-        settled = nxt.where(F.col("label") != F.col("_old")).limit(1).count() == 0
-        combos = nxt.drop("_old")
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    linked = base.where(any_key).select(id_col, F.struct(*keys).alias("_combo"))
+    alone = base.where(~any_key).select(id_col, F.col(id_col).alias("component"), F.lit(1).cast("long").alias("component_rows"))
 
-    sizes = combos.groupBy("label").agg(F.sum("_rows").cast("long").alias("component_rows"))
-    labelled = join_per_key(linked, combos.select("_combo", "label", "_rows"), "_combo", "_rows", salt_by=[id_col])
-    out = join_per_key(labelled, sizes, "label", "component_rows", salt_by=[id_col])
-    out = out.select(id_col, F.col("label").alias("component"), "component_rows")
-    return out.unionByName(alone)
+    combos = linked.groupBy("_combo").agg(F.min(id_col).alias("_from"), F.count(F.lit(1)).alias("_rows"))
+    combos = checkpoint(combos.select("_combo", *[F.col(f"_combo.{k}").alias(k) for k in keys], "_from", "_rows"))
+    links = []
+    for k in keys:
+        per_value = combos.where(F.col(k).isNotNull()).groupBy(k).agg(F.min("_from").alias("_to"), F.count(F.lit(1)).alias("_n"))
+        links.append(join_per_key(combos.select(k, "_from"), per_value, k, "_n", how="inner", salt_by=["_from"]).select("_from", "_to"))
+    labels = component_labels(reduce(DataFrame.unionByName, links), "_from", "_to")
+
+    named = combos.select("_combo", "_rows", F.col("_from").alias("node")).join(labels, "node")
+    sizes = named.groupBy("label").agg(F.sum("_rows").cast("long").alias("component_rows"), F.count(F.lit(1)).alias("_n"))
+    named = join_per_key(named, sizes, "label", "_n", salt_by=["node"]).select("_combo", "label", "component_rows", "_rows")
+    out = join_per_key(linked, named, "_combo", "_rows", salt_by=[id_col])
+    return out.select(id_col, F.col("label").alias("component"), "component_rows").unionByName(alone)

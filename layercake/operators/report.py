@@ -93,49 +93,6 @@ def row_total(report: DataFrame, parts: Iterable[str] = REPORT_STATUSES) -> Data
     return report.withColumn("total", total.cast("long"))
 
 
-MAX_STATUS_COLUMNS = 1000
-
-
-def discover_statuses(silver: DataFrame, limit: int = MAX_STATUS_COLUMNS) -> list[str]:
-    """Distinct non-null status values, in binary order, checked to be at most ``limit``.
-
-    The values become column names, so they are collected to the driver; the count is
-    checked first so an unexpected flood of values fails instead of overloading it.
-    """
-    distinct = silver.where(F.col(STATUS).isNotNull()).select(STATUS).distinct()
-    n = distinct.count()
-    if n > limit:
-        raise ValueError(f"{n} distinct status values; at most {limit} can become columns")
-    return sorted((r[0] for r in distinct.collect()), key=lambda v: v.encode("utf-8"))
-
-
-def gold_all_statuses(silver: DataFrame, limit: int = MAX_STATUS_COLUMNS) -> DataFrame:
-    """The wide form of gold: one count column per status value seen in silver.
-
-    Columns: age_group, active, inactive, every other status value (binary order, names
-    exactly as stored, so 'Active' and ' active' get their own columns), then total =
-    active + inactive. Counts are made under positional names and renamed last, since
-    names differing only in case would otherwise be ambiguous.
-    """
-    others = [s for s in discover_statuses(silver, limit) if s not in REPORT_STATUSES]
-    statuses = [*REPORT_STATUSES, *others]
-    banded = with_band(silver).where(F.col("band_index").isNotNull())
-    per_band = banded.groupBy("band_index").agg(
-        *[F.count(F.when(F.col(STATUS) == F.lit(s), F.lit(1))).alias(f"_s{i}") for i, s in enumerate(statuses)]
-    )
-    out = (
-        bands(silver.sparkSession)
-        .join(F.broadcast(per_band), "band_index", "left")
-        .orderBy("band_index")
-        .select(
-            "age_group",
-            *[F.coalesce(F.col(f"_s{i}"), F.lit(0)).cast("long").alias(f"_s{i}") for i in range(len(statuses))],
-            (F.coalesce(F.col("_s0"), F.lit(0)) + F.coalesce(F.col("_s1"), F.lit(0))).cast("long").alias("_total"),
-        )
-    )
-    return out.toDF("age_group", *statuses, "total")
-
-
 def gold_report(silver: DataFrame, statuses: Iterable[str] = REPORT_STATUSES, status_expr=None) -> DataFrame:
     """Gold: one row per band in band order with active, inactive and their total."""
     statuses = list(statuses)

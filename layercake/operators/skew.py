@@ -1,11 +1,11 @@
 """Joining per-key values back onto rows when some keys are very hot.
 
 A placeholder address can hold a large share of all rows. A plain shuffle join on
-that key would send all of them to one task. Here keys whose row count makes them
-hot are found from the per-key table itself (at most ``max_hot_keys`` of them, so the
-list is small and safe to broadcast), their rows are spread over several salted
-partitions, and the matching per-key row is replicated to each salt. Rows whose key
-is null are spread the same way; they match nothing.
+that key would send all of them to one task. Here every key with more rows than one
+task should take is split: its rows are spread over several salted partitions, and its
+per-key row is replicated to each salt. There is at most one such key for every
+``rows_per_task`` rows, so their list is a millionth of the input by default. Rows whose key is
+null match nothing and are spread over all partitions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 1000
 ROWS_PER_TASK = 1_000_000
 
 
@@ -23,34 +22,27 @@ def join_per_key(
     key: str,
     count_col: str,
     *,
-    max_hot_keys: int = MAX_HOT_KEYS,
     rows_per_task: int = ROWS_PER_TASK,
     how: str = "left",
     salt_by: list[str] | None = None,
-    total: int | None = None,
 ) -> DataFrame:
     """Join ``per_key`` (one row per non-null key, with its row count) onto ``rows``.
 
-    A key is hot when it holds at least 1/max_hot_keys of all counted rows and more
-    than ``rows_per_task`` rows; it is then split into ceil(count / rows_per_task)
+    A key with more than ``rows_per_task`` rows is split into ceil(count / rows_per_task)
     salted parts. The result has the columns of ``rows`` followed by those of
     ``per_key`` other than ``key``. ``salt_by`` names the columns whose hash spreads
     a hot key's rows (default: all columns of ``rows``); a row id is cheapest, and
-    hashing only it keeps unused columns from being computed. ``total``, the sum of
-    ``count_col``, can be passed when the caller already knows it.
+    hashing only it keeps unused columns from being computed.
     """
-    if total is None:
-        total = per_key.select(F.sum(count_col)).scalar()
-    else:
-        total = F.lit(total)
     salts = F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int")
-    is_hot = (F.col(count_col) * F.lit(max_hot_keys) >= total) & (F.col(count_col) > rows_per_task)
-    # At most max_hot_keys rows can pass is_hot, so this side is safe to broadcast.
+    is_hot = F.col(count_col) > rows_per_task
+    # At most one row for every rows_per_task rows can pass is_hot.
     hot = per_key.where(is_hot).select(F.col(key).alias("_hot_key"), salts.alias("_salts"))
+    null_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     salt_on = F.xxhash64(*[F.col(c) for c in (salt_by or rows.columns)])
-    tagged = rows.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
-    spread = F.coalesce(F.col("_salts"), F.when(F.col(key).isNull(), F.lit(64)))
+    tagged = rows.join(hot, F.col(key) == F.col("_hot_key"), "left")
+    spread = F.coalesce(F.col("_salts"), F.when(F.col(key).isNull(), F.lit(null_salts)))
     tagged = tagged.withColumn(
         "_salt", F.when(spread.isNotNull(), F.pmod(salt_on, spread).cast("int")).otherwise(F.lit(0))
     ).drop("_hot_key", "_salts")

@@ -44,7 +44,7 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_
 def approx_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter domains of cleaned bronze e-mails with estimated row counts."""
     b = bronze_table(spark, data_dir).select(text.email_domain(text.email_clean(F.col("email"))).alias("domain"))
-    sk = b.agg(
+    sk = b.where(F.col("domain").isNotNull()).agg(
         F.expr(f"approx_top_k(domain, {HH_K}, {HH_TRACKED})").alias("top"), F.count("domain").alias("n")
     )
     items = sk.select(F.explode("top").alias("t"), "n")

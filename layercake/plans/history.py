@@ -7,6 +7,7 @@ operators.history), not from one silver rebuild per day.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +59,9 @@ def daily_refresh_job(raw: DataFrame, day, root: str) -> DataFrame:
     """Rebuild bronze, silver and gold from rows landed through ``day``, as of day + 1.
 
     Outputs go to ``root/<layer>/logical_date=<day>``, each stage replacing its own
-    partition, and every stage outcome is appended to ``root/runs``. A rerun skips
-    stages the log shows finished for that day, so a run stopped in any stage resumes
-    there; since each stage overwrites its output, nothing is ever doubled.
+    partition, and every stage outcome is appended to ``root/runs``. A run stopped in any stage
+    resumes there; after a complete run the next one rebuilds all stages, so rows that landed
+    late are counted. Since each stage overwrites its output, nothing is ever doubled.
     """
     spark = raw.sparkSession
     day = _day(day)
@@ -72,7 +73,10 @@ def daily_refresh_job(raw: DataFrame, day, root: str) -> DataFrame:
     finished = set()
     if log is not None:
         rows = log.where((F.col("logical_date") == F.lit(day)) & (F.col("state") == "success")).select("task_id").collect()
-        finished = {r.task_id for r in rows}  # at most one row per stage and attempt of this day
+        times = Counter(r.task_id for r in rows)  # at most one row per stage and attempt of this day
+        # Each complete run has added one success to every stage; what goes beyond belongs to a stopped run.
+        complete = min(times[task] for task in STAGES)
+        finished = {task for task in STAGES if times[task] > complete}
 
     def record(task: str, state: str, started: dt.datetime) -> None:
         entry = spark.createDataFrame(

@@ -55,32 +55,27 @@ def _phonetic_name(name: F.Column) -> F.Column:
     return F.concat_ws(" ", F.array_sort(F.transform(words, lambda w: F.soundex(w))))
 
 
-def fuzzy_duplicate_people(spark: SparkSession, data_dir: str, close_days: int = CLOSE_DAYS) -> DataFrame:
-    """Groups of silver users with different e-mails, alike names and close birth dates.
-
-    Names are alike when their words have the same Soundex codes in any order; birth
-    dates are close when they fall in the same ``close_days``-day window of either of
-    two windowings offset by half a window. Users are grouped transitively (connected
-    components of those links, never a list of pairs). One row per user in a group of
-    two or more: its group id (smallest row_id), group size, name and birth date.
+def close_namesakes(silver: DataFrame, close_days: int = CLOSE_DAYS) -> DataFrame:
+    """Silver users with an alike name and a birth date at most ``close_days`` from another user's.
+
+    Names are alike when their words have the same Soundex codes in any order. Users are counted
+    for each name and day, every count is added to the days around it, and users look up their own
+    day: no pairs are made, and a chain of close dates doesn't tie distant ones together. One row per
+    user: e-mail, name, birth date and how many others are close.
     """
-    s = silver_table(spark, data_dir).where(F.col("name") != F.lit(""))
-    phon = _phonetic_name(F.col("name"))
     day = F.datediff(F.to_date("date_of_birth"), F.lit("1900-01-01"))
-    width = 2 * close_days
-    keyed = s.select(
-        "row_id",
-        "email",
-        "name",
-        "date_of_birth",
-        F.struct(phon.alias("p"), F.floor(day / width).alias("w")).alias("near_a"),
-        F.struct(phon.alias("p"), F.floor((day + close_days) / width).alias("w")).alias("near_b"),
-    )
-    comps = connected_components(keyed, ["near_a", "near_b"])
-    out = comps.where(F.col("component_rows") >= 2).join(keyed.select("row_id", "email", "name", "date_of_birth"), "row_id")
-    return out.select(
-        "email", "name", "date_of_birth", F.col("component").alias("group_id"), F.col("component_rows").alias("group_size")
-    )
+    users = silver.where((F.col("name") != F.lit("")) & day.isNotNull())
+    users = users.select("email", "name", "date_of_birth", F.struct(_phonetic_name(F.col("name")).alias("p"), day.alias("d")).alias("near"))
+    counts = users.groupBy("near").agg(F.count(F.lit(1)).alias("n"))
+    around = counts.select(F.col("near.p").alias("p"), F.explode(F.sequence(F.col("near.d") - close_days, F.col("near.d") + close_days)).alias("d"), "n")
+    around = around.groupBy(F.struct("p", "d").alias("near")).agg((F.sum("n") - 1).alias("close_users"))
+    known = counts.join(around, "near").where("close_users > 0")
+    return join_per_key(users, known, "near", "n", how="inner", salt_by=["email"]).select("email", "name", "date_of_birth", "close_users")
+
+
+def fuzzy_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver users who may be registered twice under different e-mails (see close_namesakes)."""
+    return close_namesakes(silver_table(spark, data_dir))
 
 
 SIMILAR_USER_GROUPS_SQL = (

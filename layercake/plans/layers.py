@@ -33,7 +33,7 @@ from layercake.operators.report import gold_report
 from layercake.plans import sqltext as S
 from layercake.sources.csv import csv_lines, write_lines
 from layercake.sources.storage import data_key, workspace, write_table
-from layercake.sources.tables import read_raw_users, spread
+from layercake.sources.tables import read_raw_users
 
 SILVER_COLUMNS = (
     "position",
@@ -184,7 +184,7 @@ def silver_table(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     """
     raw = read_raw_users(spark, data_dir)
     require_columns(raw, ("row_id", *REQUIRED_COLUMNS))
-    return silver_of(land_bronze(spread(raw), dedupe=False), as_of)
+    return silver_of(land_bronze(raw, dedupe=False), as_of)
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

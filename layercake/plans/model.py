@@ -1,29 +1,27 @@
 """A model of inactivity: predict whether a silver user is inactive.
 
-Features are age, e-mail domain and sign-up month (missing allowed). The domain
-and month are indexed and one-hot encoded, age is bucketed by decade so the model
+Features are age, e-mail domain and sign-up month (missing allowed). Age is bucketed by decade so the model
 can learn a non-linear age effect, and a logistic regression is fitted with Spark
 ML on the training rows. Rows whose row_id is a multiple of five are held out.
 
-Indexing collects the distinct values of a feature to the driver, so the domain
-keeps its own value only among the most frequent domains of the training rows (a
-list of at most ``TOP_DOMAINS``, from a frequent-items sketch); every other domain
-shares the value 'other'.
+Features are hashed, so every domain counts and no list of values is made. The feature
+rows are materialised once and all passes of the training read them.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.functions import text
 from layercake.plans.layers import silver_table
+from layercake.sources.storage import checkpoint
 
 FEATURES = ("age_bucket", "domain", "signup_month")
-TOP_DOMAINS = 1000
+HASHED_FEATURES = 1 << 16
 
 
 def model_frame(silver: DataFrame) -> DataFrame:
@@ -40,17 +38,11 @@ def model_frame(silver: DataFrame) -> DataFrame:
 
 def inactive_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on 4/5 of silver, report held-out accuracy against the majority baseline."""
-    frame = model_frame(silver_table(spark, data_dir))
-    sketch = frame.where(~F.col("held_out")).agg(F.expr(f"approx_top_k(domain, {TOP_DOMAINS})").alias("top"))
-    frequent = [r.item for r in sketch.select(F.explode("top").alias("t")).select("t.item").collect()]  # <= TOP_DOMAINS
-    frame = frame.withColumn("domain", F.when(F.col("domain").isin(frequent), F.col("domain")).otherwise(F.lit("other")))
+    frame = checkpoint(model_frame(silver_table(spark, data_dir)))
     train = frame.where(~F.col("held_out"))
     test = frame.where(F.col("held_out"))
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in FEATURES]
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in FEATURES], outputCols=[f"{c}_oh" for c in FEATURES], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in FEATURES], outputCol="features"))
-    stages.append(LogisticRegression(maxIter=50, regParam=0.001))
-    fitted = Pipeline(stages=stages).fit(train)
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    fitted = Pipeline(stages=[hasher, LogisticRegression(maxIter=50, regParam=0.001)]).fit(train)
     majority = train.agg(F.avg("label").alias("p")).select((F.col("p") >= 0.5).cast("double").alias("majority"))
     scored = fitted.transform(test)
     train_rows = train.count()

@@ -52,11 +52,6 @@ def gold_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gold_all_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold with one count column per status value seen in silver (see report.gold_all_statuses)."""
-    return R.gold_all_statuses(silver_table(spark, data_dir))
-
-
 def gold_normalized_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold with statuses trimmed and lower-cased before counting."""
     status = F.lower(text.strip_ws(F.col(R.STATUS)))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from layercake.sources.errors import MissingColumnsError
+
 TEXT_COLUMNS = ("name", "email", "date_of_birth", "signup_date", "subscription_status")
 LINE_COLUMNS = ("row_id", "file_id", "line_no", "landed_at")
 
@@ -50,20 +52,13 @@ TASK_RUNS_SCHEMA = T.StructType(
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
-    """Hash-partition a scan over all cores when it has fewer splits than cores.
-
-    CPU-heavy cleaning runs in the scan's tasks; a small file with a few row groups
-    would otherwise use only a few cores. Large inputs, with more splits than cores,
-    are left as they are, so no shuffle is added where it is not needed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    """The table with its declared types; a column that the files lack raises instead of reading as nulls."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    found = spark.read.parquet(path).columns
+    missing = [c for c in schema.names if c not in found]
+    if missing:
+        raise MissingColumnsError(f"{name} lacks columns: {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_raw_users(spark: SparkSession, data_dir: str) -> DataFrame:

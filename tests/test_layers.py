@@ -98,25 +98,24 @@ def test_gold_with_only_active_users_and_unbanded_ages(spark):
 
 
 def test_layer_jobs_through_files(spark, scratch_dir):
-    # Five made-up registrations: one invalid e-mail with no birth date, one empty name.
+    # Made up for the test: two full records, one without a birth date, one whose address can't be repaired.
     rows = [
-        (1, "John Doe", "john.doe@example.com", "1990-01-01", "2023-01-15", "active"),
-        (2, "Jane Smith", "jane.smith@example.com", "1985-05-15", "2023-02-20", "inactive"),
-        (3, "Invalid User", "invalid-email", "", "2023-03-25", "active"),
-        (4, "", "missing@email.com", "2000-10-10", "2023-04-30", "inactive"),
-        (5, "Mary Johnson", "mary.johnson@example.com", "1975-03-20", "2023-05-05", "active"),
+        (11, "  Ilse  Varga", "ILSE.varga(at)lake.test", "1961-12-24", "2024-06-01", "active"),
+        (12, "Tomas Okoro", "tomas@hill.test", "03/09/2004", "2024-05-30", "inactive"),
+        (13, "Wren Abadi", "wren@hill.test", "n/a", "2024-06-02", "active"),
+        (14, "Noor Lindqvist", " Noor@Lake.test ", "19990704", "2024-06-03", "active"),
     ]
     paths = layers.LayerPaths(scratch_dir)
     raw = raw_rows(spark, rows)
     gold = layers.full_refresh_job(raw, paths, "2025-04-10")
-    assert spark.read.parquet(paths.bronze).count() == 5
+    assert spark.read.parquet(paths.bronze).count() == 4
     silver = spark.read.parquet(paths.silver).orderBy("position").collect()
-    assert [(r.name, r.age) for r in silver] == [("john doe", 35), ("jane smith", 39), ("mary johnson", 50)]
+    assert [(r.email, r.age) for r in silver if r.email] == [("tomas@hill.test", 21), ("noor@lake.test", 25)]
     g = {r.age_group: (r.active, r.inactive, r.total) for r in gold.collect()}
-    assert g["31-40"] == (1, 1, 2) and g["51-60"] == (1, 0, 1) and sum(t for _, _, t in g.values()) == 3
+    assert g["21-30"] == (1, 1, 2)
     again = layers.full_refresh_job(raw, paths, "2025-04-10")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, gold.collect()))
-    assert spark.read.parquet(paths.bronze).count() == 5
+    assert spark.read.parquet(paths.bronze).count() == 4
 
 
 def test_missing_required_column_stops_the_chain(spark, scratch_dir):

@@ -40,20 +40,3 @@ def test_silver_does_not_depend_on_replay_removal(spark, data_root):
     direct = layers.silver_table(spark, path)
     via_bronze = layers.silver_of(layers.bronze_table(spark, path))
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via_bronze.collect()))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_gold_with_every_status_agrees_with_the_long_counts(spark, data_root, folder):
-    from layercake.operators.report import band_status_counts, gold_all_statuses
-
-    silver = layers.silver_table(spark, os.path.join(data_root, folder))
-    wide = gold_all_statuses(silver).toPandas()
-    long = {(r.age_group, r.subscription_status): r.users for r in band_status_counts(silver).collect()}
-    statuses = sorted({s for _, s in long}, key=lambda v: v.encode("utf-8"))
-    assert list(wide.columns) == ["age_group", "active", "inactive", *[s for s in statuses if s not in ("active", "inactive")], "total"]
-    for _, row in wide.iterrows():
-        for i, s in enumerate(statuses):
-            assert row.iloc[list(wide.columns).index(s)] == long[(row["age_group"], s)]
-        assert row["total"] == row["active"] + row["inactive"]
-    narrow = {r.age_group: (r.active, r.inactive, r.total) for r in gold_report(silver).collect()}
-    assert {r["age_group"]: (r["active"], r["inactive"], r["total"]) for _, r in wide.iterrows()} == narrow

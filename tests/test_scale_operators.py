@@ -28,7 +28,7 @@ def test_join_per_key_splits_hot_keys_without_changing_the_result(spark):
     keys = ["hot"] * 300 + ["a", "b", "b"] + [None] * 20
     rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id BIGINT, k STRING")
     per_key = rows.where("k IS NOT NULL").groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
-    got = sorted(tuple(r) for r in join_per_key(rows, per_key, "k", "n", rows_per_task=10, max_hot_keys=10).collect())
+    got = sorted(tuple(r) for r in join_per_key(rows, per_key, "k", "n", rows_per_task=10).collect())
     want = sorted(tuple(r) for r in rows.join(per_key, "k", "left").select("id", "k", "n", "first").collect())
     assert got == want
 
@@ -70,7 +70,7 @@ def test_hot_key_rows_are_spread_over_tasks(spark):
     # 2,000 made-up rows share one key; with at most 100 rows per task they need 20 salts.
     rows = spark.createDataFrame([(i, "hot" if i < 2000 else f"k{i}") for i in range(2100)], "id BIGINT, k STRING")
     per_key = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-    joined = join_per_key(rows, per_key, "k", "n", rows_per_task=100, max_hot_keys=10, salt_by=["id"])
+    joined = join_per_key(rows, per_key, "k", "n", rows_per_task=100, salt_by=["id"])
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         per_task = joined.where("k = 'hot'").groupBy(F.spark_partition_id().alias("p")).count().collect()

@@ -60,10 +60,9 @@ def reply_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFram
     messages_in_all = reach[0].count()
     while 2 ** (len(reach) - 1) <= messages_in_all and reach[-1].where("next is not null").limit(1).count():
         above = reach[-1].select(F.col("id").alias("next"), F.col("next").alias("_next"), F.col("score").alias("_score"), F.col("top").alias("_top"))
-        joined = reach[-1].join(above, "next", "left")
-        reach.append(
-            checkpoint(joined.select("id", F.col("_next").alias("next"), (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"), F.coalesce("_top", "top").alias("top")))
-        )
+        joined = reach[-1].where("next is not null").join(above, "next")
+        further = joined.select("id", F.col("_next").alias("next"), (F.col("score") + F.col("_score")).alias("score"), F.col("_top").alias("top"))
+        reach.append(checkpoint(reach[-1].where("next is null").unionByName(further)))
 
     answered = messages.select(F.col("parent").alias("id")).where("id is not null")
     leaves = reach[-1].where("next is null").join(answered, "id", "left_anti")
@@ -72,11 +71,9 @@ def reply_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFram
         leaves = leaves.withColumn("_rank", rank).where(F.col("_rank") <= paths_per_tree)
     paths = leaves.select(F.col("id").alias("leaf"), F.col("id").alias("node"), F.lit(0).cast("long").alias("up"))
     for level in range(len(reach) - 2, -1, -1):
-        jump = reach[level].select(F.col("id").alias("node"), F.col("next").alias("_next"))
-        here = F.struct("node", "up")
-        there = F.when(F.col("_next").isNotNull(), F.struct(F.col("_next").alias("node"), (F.col("up") + 2**level).alias("up")))
-        paths = paths.join(jump, "node", "left").select("leaf", F.explode(F.filter(F.array(here, there), lambda x: x.isNotNull())).alias("_at"))
-        paths = paths.select("leaf", "_at.node", "_at.up")
+        jump = reach[level].where("next is not null").select(F.col("id").alias("node"), "next")
+        further = paths.join(jump, "node").select("leaf", F.col("next").alias("node"), (F.col("up") + 2**level).alias("up"))
+        paths = checkpoint(paths.unionByName(further))
     return paths
 
 

@@ -208,11 +208,11 @@ def _described(docs: DataFrame, length: int, threshold: float, slots: int) -> Da
 
 
 def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
-    """The signatures that more than one document has, as two kinds of rows.
+    """What documents share signatures, as three kinds of rows.
 
-    One row for each such document: sig, number and lead, another document of the signature. At the end,
-    one for each signature: sig, how many documents it has, and a hash of which. A task holds each signature
-    of its slots once, however many documents share it.
+    number and lead: two documents that share one. sig and number: the documents of a signature that has
+    three or more. sig, documents and which: for each of these, how many it has and a hash of them. A task
+    holds each signature of its slots once, however many documents share it.
     """
 
     def chunks(batches):
@@ -231,28 +231,35 @@ def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
     schema = pa.schema([(name, pa.int64()) for name in ("sig", "number", "lead", "documents", "which")])
 
     def rows(**columns):
-        size = len(columns["sig"])
+        size = len(next(iter(columns.values())))
         return pa.record_batch([pa.array(columns[f.name].view(np.int64)) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema)
 
     def search(batches):
         known, which = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-        holder, documents = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        first, second, documents = (np.zeros(0, np.int64) for _ in range(3))
         for sig, number in chunks(batches):
-            new, first = np.unique(sig, return_index=True)
+            new, place = np.unique(sig, return_index=True)
             fresh = ~np.isin(new, known, assume_unique=True)
-            new, first = new[fresh], number[first[fresh]]
+            new, holder = new[fresh], number[place[fresh]]
             place = np.searchsorted(known, new)
-            known, holder = np.insert(known, place, new), np.insert(holder, place, first)
-            documents, which = np.insert(documents, place, 1), np.insert(which, place, mix(first.view(np.uint64)))
+            known, first, second = np.insert(known, place, new), np.insert(first, place, holder), np.insert(second, place, holder)
+            documents, which = np.insert(documents, place, 1), np.insert(which, place, mix(holder.view(np.uint64)))
             at = np.searchsorted(known, sig)
-            again = holder[at] != number
+            again = first[at] != number
             at, number = at[again], number[again]
-            late = np.unique(at)
-            late = late[documents[late] == 1]
+            pairs = np.unique(np.stack([number, first[at]], axis=1), axis=0)
+            yield rows(number=pairs[:, 0].copy(), lead=pairs[:, 1].copy())
+
+            before = documents.copy()
             np.add.at(documents, at, 1)
             np.bitwise_xor.at(which, at, mix(number.view(np.uint64)))
-            yield rows(sig=np.concatenate([known[at], known[late]]), number=np.concatenate([number, holder[late]]), lead=np.concatenate([holder[at], holder[late]]))
-        shared = documents > 1
+            second[at[before[at] == 1]] = number[before[at] == 1]
+            many = documents[at] > 2
+            # The first documents of a signature are told when its third one comes.
+            late = np.flatnonzero((documents > 2) & (before < 3))
+            later = late[before[late] == 2]
+            yield rows(sig=np.concatenate([known[at[many]], known[late], known[later]]), number=np.concatenate([number[many], first[late], second[later]]))
+        shared = documents > 2
         yield rows(sig=known[shared], documents=documents[shared], which=which[shared])
 
     return packed.repartition(partitions, "slot").mapInArrow(search, "sig long, number long, lead long, documents long, which long")
@@ -379,7 +386,7 @@ def similar_documents(
     shared = write_table(_shared_signatures(written.where("slot is not null").select("slot", "number", "signatures"), partitions), fresh_folder(spark, "shared_signatures"))
     holders = described.where("doc_id is not null").select("number", "node")
 
-    stars = shared.where("number != lead").select("number", "lead").distinct().join(holders, "number").withColumnRenamed("node", "b")
+    stars = shared.where("lead is not null").select("number", "lead").distinct().join(holders, "number").withColumnRenamed("node", "b")
     stars = stars.join(holders.select(F.col("number").alias("lead"), F.col("node").alias("a")), "lead").where("a != b").select("a", "b").distinct()
     facts = checkpoint(described.where("node is not null").groupBy("node").agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")))
     stars = _possible(stars, facts, threshold)
@@ -390,8 +397,8 @@ def similar_documents(
     named = holders.join(labels, "node", "left").select("number", "node", label)
     # Similar documents share many signatures; those with the same documents are searched once.
     # Of two documents the first round has compared the only pair.
-    chosen = shared.where("documents > 2").groupBy("documents", "which").agg(F.min("sig").alias("sig"))
-    labelled = shared.where("number is not null").select("sig", "number").join(chosen.select("sig"), "sig", "left_semi")
+    chosen = shared.where("documents is not null").groupBy("documents", "which").agg(F.min("sig").alias("sig"))
+    labelled = shared.where("sig is not null and number is not null").select("sig", "number").join(chosen.select("sig"), "sig", "left_semi")
     labelled = write_table(labelled.join(named, "number").select("sig", "node", "label").distinct(), fresh_folder(spark, "candidates"))
     open_ = labelled.groupBy("sig").agg(F.min("label").alias("_x"), F.max("label").alias("_y"), F.count(F.lit(1)).alias("n_sets"))
     open_ = open_.where("_x != _y and n_sets > 2")

@@ -1,6 +1,6 @@
 """Benchmark passages inside documents, found by binary search in suffix arrays of the documents.
 
-Documents are taken in shards of about two million bytes. Each shard's words form one
+Documents are taken in shards of about half a million bytes. Each shard's words form one
 sequence, whose suffixes are sorted by as many words as a window has. Every suffix of every
 benchmark item is then looked up by binary search, which gives all places in the shard that
 begin like it; places that follow each other join into the longest verbatim matches. A shard needs nothing from other shards, so documents are never shuffled. The benchmark is

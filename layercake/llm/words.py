@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Texts are worked on in blocks of about this many bytes, so memory does not follow the batch size.
-BLOCK_BYTES = 1_000_000
-BLOCK_ROWS = 300
+BLOCK_BYTES = 500_000
+BLOCK_ROWS = 200
 #: Texts reach the tasks' Python in batches of this many bytes, unless the session says otherwise.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MULTIPLIER = 0x9E3779B97F4A7C15

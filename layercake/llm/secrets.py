@@ -42,7 +42,7 @@ COMMON_WORDS = (
     "root", "user", "guest", "test", "changeme", "default", "example", "token", "summer", "winter",
     "spring", "autumn", "love", "hello", "football", "baseball", "princess", "sunshine", "shadow", "iloveyou",
     "null", "none", "true", "false", "your", "value", "string", "required", "hidden", "redacted",
-)
+)
 _RANK = {w: math.log10(i + 2) for i, w in enumerate(COMMON_WORDS)}
 #: Rows of keys as they lie beside each other.
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")

@@ -16,7 +16,7 @@ def test_silver_plan_is_jvm_only_with_one_email_exchange(spark, data_root):
     plan = _plan(silver)
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert plan.count("hashpartitioning(email") == 1
-    assert plan.count("hashpartitioning(row_id") == 1
+    assert "hashpartitioning(row_id" not in plan
 
 
 def test_landing_cut_is_pushed_to_the_scan(spark, data_root):

@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +75,17 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     return workspace(spark, *parts, uuid.uuid4().hex)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, *parts: str) -> Iterator[str]:
+    """A new folder for tables that only the ``with`` block reads; it goes, with what was written there, at the end."""
+    folder = fresh_folder(spark, *parts)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a table as Parquet, replacing any earlier content, and read it back."""
     w = df.write.mode("overwrite")

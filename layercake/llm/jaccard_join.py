@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from layercake.llm.words import SPACED, hashed_words, map_texts, mix, text_blocks
 from layercake.operators.graph import component_labels
-from layercake.sources.storage import checkpoint, fresh_folder, write_table
+from layercake.sources.storage import checkpoint, fresh_folder, scratch_folder, write_table
 
 SKETCH_BITS = 512
 #: From this size on, parts of sets are long enough to be signatures one by one.
@@ -287,12 +287,18 @@ def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, length: int,
     """
     pairs = checkpoint(pairs)
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = write_table(_full_sets(docs, nodes, members, length), fresh_folder(docs.sparkSession, "shingle_sets"))
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
-    shared = F.size(F.array_intersect("_a", "_b"))
-    both = pairs.join(left, "a").join(right, "b").withColumn("_shared", shared)
-    return checkpoint(both.where(100 * F.col("_shared") >= percent * (F.size("_a") + F.size("_b") - F.col("_shared"))).select("a", "b").distinct())
+    small = pairs.count() <= BROADCAST_ROWS
+    named, leads = pairs, pairs.select("a").distinct()
+    if small:
+        named, leads = F.broadcast(named), F.broadcast(leads)
+    with scratch_folder(docs.sparkSession, "shingle_sets") as folder:
+        sets = write_table(_full_sets(docs, nodes, members, length), folder)
+        # Few sets lead many pairs, so it is the others that travel, once for each pair.
+        right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b")).join(named, "b")
+        left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a")).join(leads, "a", "left_semi")
+        both = right.join(left, "a").withColumn("_shared", F.size(F.array_intersect("_a", "_b")))
+        alike = 100 * F.col("_shared") >= percent * (F.size("_a") + F.size("_b") - F.col("_shared"))
+        return checkpoint(both.where(alike).select("a", "b").distinct())
 
 
 def _close(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, threshold: float) -> np.ndarray:
@@ -380,10 +386,12 @@ def similar_documents(
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     # Tasks that hold signatures in memory get a quarter of what others do, in four slots each.
     partitions = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    written = write_table(_described(docs, shingle_words, threshold, 4 * partitions), fresh_folder(spark, "signatures"))
-    described = written.where("slot is null").drop("slot", "signatures")
+    with scratch_folder(spark, "signatures") as folder:
+        written = write_table(_described(docs, shingle_words, threshold, 4 * partitions), folder)
+        described = write_table(written.where("slot is null").drop("slot", "signatures"), fresh_folder(spark, "described"))
+        packed = written.where("slot is not null").select("slot", "number", "signatures")
+        shared = write_table(_shared_signatures(packed, partitions), fresh_folder(spark, "shared_signatures"))
     members = described.select("doc_id", "node").where("doc_id is not null and node is not null")
-    shared = write_table(_shared_signatures(written.where("slot is not null").select("slot", "number", "signatures"), partitions), fresh_folder(spark, "shared_signatures"))
     holders = described.where("doc_id is not null").select("number", "node")
 
     stars = shared.where("lead is not null").select("number", "lead").distinct().join(holders, "number").withColumnRenamed("node", "b")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +44,16 @@ def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
+    """What tasks need to score texts; the grams of a landmark travel as 2 KB of bits."""
+
     languages: list[str]
-    landmarks: np.ndarray
+    packed_landmarks: np.ndarray
     weights: np.ndarray
 
+    @cached_property
+    def landmarks(self) -> np.ndarray:
+        return np.unpackbits(self.packed_landmarks, axis=1).astype(np.float32)
+
     def scores(self, present: np.ndarray) -> np.ndarray:
         return _kernel(present, self.landmarks) @ self.weights
 
@@ -86,7 +93,7 @@ def fit_languages(
     root = vectors[:, good] / np.sqrt(values[good])
     features = _kernel(present, marks) @ root
     weights = np.linalg.solve(features.T @ features + ridge * len(table) * np.eye(features.shape[1]), features.T @ wanted)
-    return LanguageModel(languages, marks, (root @ weights).astype(np.float32))
+    return LanguageModel(languages, np.packbits(marks > 0, axis=1), (root @ weights).astype(np.float32))
 
 
 def identify_language(documents: DataFrame, model: LanguageModel | None, *, text_col: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ numpy costs a few nanoseconds a byte, where a regular expression per text costs
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -64,8 +65,11 @@ def map_texts(documents: DataFrame, function: Callable, schema: StructType | str
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        # Workers live on for other tasks; what this one no longer needs goes back.
+        # Workers live on for other tasks; what this one no longer needs goes back to the system.
         pa.default_memory_pool().release_unused()
+        release = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if release:
+            release(0)
 
     return documents.mapInArrow(bounded, schema)
 
@@ -113,7 +117,7 @@ def hashed_words(texts: pa.Array, is_word: np.ndarray) -> tuple[np.ndarray, np.n
         edges = np.sort(np.concatenate([edges, split, split]))
     starts, ends = edges[::2], edges[1::2]
 
-    size = max(1 << 20, 1 << len(data).bit_length())
+    size = max(1 << BLOCK_BYTES.bit_length(), 1 << len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _powers(_MULTIPLIER, size)[: len(data)], out=sums[1:])
     inverse = _powers(pow(_MULTIPLIER, -1, 1 << 64), size)

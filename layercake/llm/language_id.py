@@ -22,6 +22,8 @@ from layercake.llm.grams import drawn, hashed_grams, letters
 from layercake.llm.words import map_texts, text_blocks
 
 BITS = 14
+#: Likenesses are summed over so many hashed grams at a time; all as floats would take 30 MB more of each task's memory.
+SLICE = 1024
 SIZES = range(1, 4)
 UNDETERMINED = "und"
 
@@ -30,7 +32,7 @@ def gram_presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(which grams each text contains, whether it has any letter)."""
     codes, rows = letters(texts)
     row = np.repeat(np.arange(len(texts)), np.diff(rows))
-    present = np.zeros((len(texts), 1 << BITS), np.float32)
+    present = np.zeros((len(texts), 1 << BITS), np.uint8)
     for bucket in hashed_grams(codes, SIZES, BITS):
         present[row, bucket[: len(row)]] = 1
     letters_seen = np.add.reduceat((codes != 32).astype(np.int64), rows[:-1]) if len(texts) else np.zeros(0)
@@ -39,7 +41,11 @@ def gram_presence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Shared grams of each pair, divided by the geometric mean of how many each has."""
-    return (a @ b.T) / np.sqrt(np.outer(a.sum(axis=1), b.sum(axis=1)))
+    shared = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, a.shape[1], SLICE):
+        part = slice(start, start + SLICE)
+        shared += a[:, part].astype(np.float32) @ b[:, part].astype(np.float32).T
+    return shared / np.sqrt(np.outer(a.sum(axis=1), b.sum(axis=1)))
 
 
 @dataclass
@@ -52,7 +58,7 @@ class LanguageModel:
 
     @cached_property
     def landmarks(self) -> np.ndarray:
-        return np.unpackbits(self.packed_landmarks, axis=1).astype(np.float32)
+        return np.unpackbits(self.packed_landmarks, axis=1)
 
     def scores(self, present: np.ndarray) -> np.ndarray:
         return _kernel(present, self.landmarks) @ self.weights
@@ -76,14 +82,14 @@ def fit_languages(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             present, seen = gram_presence(block.column("text"))
-            packed = [x.tobytes() if ok else None for x, ok in zip(np.packbits(present > 0, axis=1), seen, strict=True)]
+            packed = [x.tobytes() if ok else None for x, ok in zip(np.packbits(present, axis=1), seen, strict=True)]
             yield pa.record_batch([block.column("lang"), pa.array(packed, pa.binary())], ["lang", "grams"])
 
     sample = known.where(drawn(share, F.lit("language"), F.col(id_col))).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     table = map_texts(sample, describe, "lang string, grams binary").where("grams is not null").orderBy("lang", "grams").toPandas()
     if table.empty:
         return None
-    present = np.unpackbits(np.frombuffer(b"".join(table["grams"]), np.uint8).reshape(len(table), -1), axis=1).astype(np.float32)
+    present = np.unpackbits(np.frombuffer(b"".join(table["grams"]), np.uint8).reshape(len(table), -1), axis=1)
     languages = sorted(set(table["lang"]))
     wanted = (table["lang"].to_numpy()[:, None] == np.array(languages, object)[None, :]).astype(np.float64)
 
@@ -93,7 +99,7 @@ def fit_languages(
     root = vectors[:, good] / np.sqrt(values[good])
     features = _kernel(present, marks) @ root
     weights = np.linalg.solve(features.T @ features + ridge * len(table) * np.eye(features.shape[1]), features.T @ wanted)
-    return LanguageModel(languages, np.packbits(marks > 0, axis=1), (root @ weights).astype(np.float32))
+    return LanguageModel(languages, np.packbits(marks, axis=1), (root @ weights).astype(np.float32))
 
 
 def identify_language(documents: DataFrame, model: LanguageModel | None, *, text_col: str = "text") -> DataFrame:

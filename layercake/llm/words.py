@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 BLOCK_BYTES = 500_000
 BLOCK_ROWS = 200
 #: Texts reach the tasks' Python in batches of this many bytes, unless the session says otherwise.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MULTIPLIER = 0x9E3779B97F4A7C15

@@ -33,7 +33,8 @@ from layercake.plans.layers import (
     raw_to_bronze_job,
     silver_to_gold_job,
 )
-from layercake.sources.storage import data_key, workspace, write_table
+from layercake.plans.operations import next_tasks
+from layercake.sources.storage import data_key, table_if_any, workspace, write_table
 from layercake.sources.tables import read_raw_users
 
 FIRST_DAY = dt.date(2025, 1, 1)
@@ -48,13 +49,6 @@ def _day(d) -> dt.date:
 # ---------------------------------------------------------------- daily refresh
 
 
-def _run_log(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def daily_refresh_job(raw: DataFrame, day, root: str) -> DataFrame:
     """Rebuild bronze, silver and gold from rows landed through ``day``, as of day + 1.
 
@@ -69,7 +63,7 @@ def daily_refresh_job(raw: DataFrame, day, root: str) -> DataFrame:
     paths = LayerPaths(root)
     part = f"logical_date={day.isoformat()}"
     out = {"raw_to_bronze": f"{paths.bronze}/{part}", "bronze_to_silver": f"{paths.silver}/{part}", "silver_to_gold": f"{paths.gold}/{part}"}
-    log = _run_log(spark, paths.runs)
+    log = table_if_any(spark, paths.runs)
     finished = set()
     if log is not None:
         rows = log.where((F.col("logical_date") == F.lit(day)) & (F.col("state") == "success")).select("task_id").collect()
@@ -103,6 +97,20 @@ def daily_refresh_job(raw: DataFrame, day, root: str) -> DataFrame:
     return spark.read.parquet(out["silver_to_gold"])
 
 
+def resume_refresh_job(raw: DataFrame, root: str) -> list[dt.date]:
+    """Finish every day under ``root`` that stopped or was left out, earliest first; returns these days.
+
+    Each starts at its first unfinished stage, between the first and the last day in the run log.
+    """
+    log = table_if_any(raw.sparkSession, LayerPaths(root).runs)
+    if log is None:
+        return []
+    days = [r.logical_date for r in next_tasks(log, attempt="started_at").select("logical_date").orderBy("logical_date").collect()]
+    for day in days:
+        daily_refresh_job(raw, day, root)
+    return days
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, day=LAST_DAY) -> DataFrame:
     """The scheduled run for one landing day (default 2025-04-09); returns its gold."""
     root = workspace(spark, data_key(data_dir), "daily")
@@ -203,29 +211,37 @@ def silver_from_state(state: DataFrame, as_of) -> DataFrame:
     return rec.withColumn("age", age_years(F.col("date_of_birth"), as_of))
 
 
+def _rows_mark(raw: DataFrame) -> str:
+    """A short name for a set of landed rows: their number and a hash of their ids."""
+    seen = raw.agg(F.count(F.lit(1)).alias("rows"), F.hex(F.bit_xor(F.xxhash64("row_id", "landed_at"))).alias("ids")).first()
+    return f"{seen.rows}-{seen.ids}"
+
+
 def silver_upsert_job(raw: DataFrame, day, root: str, as_of, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Merge one landing day into the merge state kept from earlier days; write silver.
 
     The state (every e-mail seen, complete or not, with each value's row_id) lives in
-    ``root/state/day=<D>`` as a table bucketed by e-mail, so each day only the day's
+    ``root/state/day=<D>``, in a folder named for the rows it was made of, as a table bucketed by e-mail, so each day only the day's
     rows (one per e-mail after pre-aggregation) are shuffled to meet it. It is built
-    from all earlier rows when the previous day's state is missing. Applying the same
+    from all earlier rows when there is no state of exactly these rows, as after a late arrival. Applying the same
     day again merges the same rows into the same state and so changes nothing. Keep
     ``buckets`` fixed for the life of a state.
     """
     spark = raw.sparkSession
     day = _day(day)
     require_columns(raw)
-    prev_path = f"{root}/state/day={(day - dt.timedelta(days=1)).isoformat()}"
+    before = day - dt.timedelta(days=1)
     start = dt.datetime.combine(day, dt.time())
-    try:
+    earlier = landed_through(raw, before)
+    prev_path = f"{root}/state/day={before.isoformat()}/{_rows_mark(earlier)}"
+    if table_if_any(spark, prev_path) is not None:
         prev = read_state(spark, prev_path, buckets)
-    except Exception:
-        earlier = raw.where(F.col("landed_at") < ntz(start))
+    else:
         prev = write_state(merge_state_of(clean_columns(bronze_of(earlier))), prev_path, buckets)
     todays = landed_through(raw, day).where(F.col("landed_at") >= ntz(start))
     fresh = merge_state_of(clean_columns(bronze_of(todays))).repartition(buckets, "email")
-    state = write_state(merge_states(prev, fresh), f"{root}/state/day={day.isoformat()}", buckets)
+    path = f"{root}/state/day={day.isoformat()}/{_rows_mark(landed_through(raw, day))}"
+    state = write_state(merge_states(prev, fresh), path, buckets)
     silver = with_position(silver_from_state(state, as_of), signup_order())
     return write_table(silver.select(*SILVER_COLUMNS), f"{root}/silver/day={day.isoformat()}")
 

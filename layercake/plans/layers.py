@@ -32,7 +32,7 @@ from layercake.operators.ordering import signup_order, with_position
 from layercake.operators.report import gold_report
 from layercake.plans import sqltext as S
 from layercake.sources.csv import csv_lines, write_lines
-from layercake.sources.storage import data_key, workspace, write_table
+from layercake.sources.storage import checkpoint, data_key, workspace, write_table
 from layercake.sources.tables import read_raw_users
 
 SILVER_COLUMNS = (
@@ -289,7 +289,7 @@ REJECTION_REASONS_SUMMARY_SQL = _FATES + "SELECT reason, count(*) AS rows FROM f
 def gold_csv_job(gold: DataFrame, path: str) -> DataFrame:
     """Write the gold report as one CSV file (11 rows) and return its lines."""
     order = F.array_position(F.array(*[F.lit(x) for x in BAND_LABELS]), F.col("age_group")).cast("long")
-    lines = csv_lines(gold, GOLD_COLUMNS, order)
+    lines = checkpoint(csv_lines(gold, GOLD_COLUMNS, order))  # twelve lines, counted once
     write_lines(lines, path, single_file=True)
     return lines
 

@@ -28,17 +28,16 @@ def task_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resume_plan(spark: SparkSession, data_dir: str, chain: tuple[str, ...] = STAGES) -> DataFrame:
+def next_tasks(runs: DataFrame, chain: tuple[str, ...] = STAGES, attempt: str = "try_number") -> DataFrame:
     """For each day from the first to the last logged day, the first task still to run.
 
     Days with no log rows at all restart from the first task; days where every task
-    succeeded are absent.
+    succeeded are absent. ``attempt`` orders the attempts of a task.
     """
-    runs = read_task_runs(spark, data_dir)
     per_task = runs.groupBy("logical_date", "task_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(F.col("state") == F.lit("success")).alias("done"),
-        F.max_by("state", "try_number").alias("last_state"),
+        F.max_by("state", attempt).alias("last_state"),
     )
     span = runs.agg(F.min("logical_date").alias("lo"), F.max("logical_date").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("logical_date"))
@@ -56,6 +55,11 @@ def resume_plan(spark: SparkSession, data_dir: str, chain: tuple[str, ...] = STA
     )
 
 
+def resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first task still to run of every unfinished day in the folder's task log."""
+    return next_tasks(read_task_runs(spark, data_dir))
+
+
 TASK_RUN_SUMMARY_SQL = (
     "SELECT task_id, count(*) AS attempts, count(*) FILTER (WHERE state = 'success') AS successes, "
     "count(*) FILTER (WHERE state = 'failed') AS failures, count(DISTINCT logical_date) FILTER (WHERE state = 'success') AS days, "

@@ -4,14 +4,16 @@ Writing builds each CSV line with Spark string functions, so the quoting rule is
 explicit: a field is quoted only when it holds a comma, a double quote, a line
 break or outer white space, and inner quotes are doubled; null is an empty field.
 Lines are written in order as text part files, the header in the first, so readers
-that concatenate the parts by name get one CSV. Reading binds columns by the
-header's names, keeps every field as text and fails when a required column is
+that concatenate the parts by name get one CSV. Reading binds columns by the names
+in each file's header, keeps every field as text and fails when a required column is
 missing.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from pyspark.sql import types as T
 
 from layercake.functions.text import WHITESPACE, null_tokens_to_null
 from layercake.operators.cleaning import MissingColumnsError
+from layercake.operators.ordering import with_position
 
 _SPECIAL = '[,"\\r\\n]'
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -80,6 +83,55 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False, presorte
     ordered.select("line").write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """(column names, files) of every distinct header; files without a line have none.
+
+    Files may order their columns differently, and Spark's reader takes one order for all.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    lines = lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("_line"))
+    first = lines.where((F.col("file_block_start") == 0) & (F.btrim("value") != "")).groupBy("file_path").agg(F.min_by("value", "_line").alias("header"))
+    found = []
+    for row in first.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header").collect():
+        names = []
+        for i, name in enumerate(next(csv.reader([row.header.removeprefix("\ufeff")]))):
+            # As in Spark's own reader, an unnamed column is named for its place, and so is a repeated one.
+            taken = name.lower() in [x.lower() for x in names]
+            names.append(f"_c{i}" if not name else f"{name}{i}" if taken else name)
+        found.append((names, row.files))
+    return found
+
+
+def _read_files(spark: SparkSession, path: str, required: Iterable[str], multi_line: bool, null_tokens: bool) -> DataFrame:
+    """All files by their own headers, with the place of each line in ``_arrival``."""
+    found = _files_by_header(spark, path) or [([], [])]
+    for names, files in found:
+        missing = [c for c in required if c not in names]
+        if missing:
+            raise MissingColumnsError(f"missing required columns: {', '.join(missing)} in {len(files)} files such as {files[:1]}")
+    parts = []
+    for names, files in found:
+        part = (
+            spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in names]))
+            .option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", multi_line)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("recursiveFileLookup", True)
+            .option("mode", "FAILFAST")
+            .csv(path)
+        )
+        if len(found) > 1:
+            # Spark leaves the other files out when it lists the folder.
+            part = part.where(F.col("_metadata.file_path").isin(files))
+        place = [F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_path", "file_block_start")]
+        values = [null_tokens_to_null(F.col(f"`{c}`")).alias(c) if null_tokens else F.col(f"`{c}`") for c in names]
+        parts.append(part.select(*values, F.struct(*place, F.monotonically_increasing_id().alias("line")).alias("_arrival")))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -87,29 +139,24 @@ def read_csv(
     multi_line: bool = True,
     null_tokens: bool = True,
 ) -> DataFrame:
-    """Read CSV files with a header into an all-text table, columns named by the header.
+    """Read CSV files with headers into an all-text table, each file's columns named by its own header.
 
-    Empty fields and missing-value tokens become null. ``multi_line`` allows quoted
-    line breaks; it reads each file in one task, so turn it off for large files that
+    Files may differ in the order of their columns; one that lacks a column has nulls there, unless
+    it is ``required``: then nothing is read. Empty fields and missing-value tokens become null. ``multi_line``
+    allows quoted line breaks; it reads each file in one task, so turn it off for large files that
     are known to have none.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
-    if null_tokens:
-        df = df.withColumns({c: null_tokens_to_null(F.col(c)) for c in df.columns})
-    return df
+    return _read_files(spark, path, tuple(required), multi_line, null_tokens).drop("_arrival")
+
+
+def read_arrivals(spark: SparkSession, path: str, required: Iterable[str] = (), multi_line: bool = True) -> DataFrame:
+    """read_csv with ``row_id``: the lines numbered from 1 as they arrived.
+
+    Files arrive in the order of their modification times (ties by path), lines in the order of
+    their file. A column row_id in the files gives way to the number.
+    """
+    lines = _read_files(spark, path, tuple(required), multi_line, null_tokens=True).drop("row_id")
+    return with_position(lines, [F.col("_arrival")], name="row_id").drop("_arrival")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

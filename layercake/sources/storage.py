@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -86,6 +87,17 @@ def scratch_folder(spark: SparkSession, *parts: str) -> Iterator[str]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def table_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where none has been written yet; other failures are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        # A write that was stopped early leaves a folder without any file.
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a table as Parquet, replacing any earlier content, and read it back."""
     w = df.write.mode("overwrite")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from layercake.operators.cleaning import MissingColumnsError
-from layercake.sources.csv import csv_lines, read_csv, write_lines
+from layercake.plans import layers
+from layercake.sources.csv import csv_lines, read_arrivals, read_csv, write_lines
 
 # Made-up field values covering the quoting rules.
 ODD = [
@@ -42,3 +46,30 @@ def test_missing_column_fails(spark, scratch_dir):
         assert "email" in str(e)
     else:
         raise AssertionError("expected a missing-column error")
+
+
+def _land(folder, name, text, seconds):
+    path = os.path.join(folder, name)
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    os.utime(path, (seconds, seconds))
+
+
+def test_files_with_differing_headers_reach_gold(spark, scratch_dir):
+    # Made-up registrations; the file that landed first sorts last by name.
+    _land(scratch_dir, "z [1].csv", "name,email,date_of_birth,signup_date,subscription_status\nOna,ona@x.org,1990-02-03,2024-01-01,active\n", 1000)
+    late = '\ufeffemail,note,name,subscription_status,signup_date,date_of_birth\nona@x.org,"a\nb",Una,inactive,2024-01-02,1991-02-03\npim@x.org,,Pim,inactive,NA,1960-05-06\n'
+    _land(scratch_dir, "a.csv", late, 2000)
+    _land(scratch_dir, "empty.csv", "", 3000)
+    raw = read_arrivals(spark, scratch_dir, required=layers.REQUIRED_COLUMNS)
+    got = [tuple(r) for r in raw.orderBy("row_id").select("row_id", "name", "email", "signup_date", "note").collect()]
+    assert got == [(1, "Ona", "ona@x.org", "2024-01-01", None), (2, "Una", "ona@x.org", "2024-01-02", "a\nb"), (3, "Pim", "pim@x.org", None, None)]
+    gold = layers.full_refresh_job(raw, layers.LayerPaths(scratch_dir + "/layers"), "2025-04-10")
+    assert {tuple(r)[1:] for r in gold.where("total > 0").collect()} == {(1, 0, 1), (0, 1, 1)}
+
+
+def test_one_file_without_a_required_column_fails(spark, scratch_dir):
+    _land(scratch_dir, "a.csv", "name,email\nOna,ona@x.org\n", 1000)
+    _land(scratch_dir, "b.csv", "name,mail\nPim,pim@x.org\n", 2000)
+    with pytest.raises(MissingColumnsError, match="email.*b.csv"):
+        read_csv(spark, scratch_dir, required=["email"])

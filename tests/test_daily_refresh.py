@@ -59,3 +59,32 @@ def test_resume_after_a_failed_stage(spark, scratch_dir, monkeypatch):
     }
     # a second run of the same day changes nothing
     assert _gold(history.daily_refresh_job(raw, DAY, root)) == want
+
+
+def test_resume_job_finishes_stopped_and_missing_days(spark, scratch_dir, monkeypatch):
+    raw = raw_rows(spark, ROWS)
+    days = [DAY - dt.timedelta(days=1), DAY, DAY + dt.timedelta(days=1)]
+    assert history.resume_refresh_job(raw, scratch_dir) == []
+    history.daily_refresh_job(raw, days[2], scratch_dir)
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("executor lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(history, "silver_to_gold_job", broken)
+        with pytest.raises(layers.StageFailed):
+            history.daily_refresh_job(raw, days[0], scratch_dir)
+    assert history.resume_refresh_job(raw, scratch_dir) == days[:2]
+    assert history.resume_refresh_job(raw, scratch_dir) == []
+    totals = [sum(r.total for r in spark.read.parquet(f"{scratch_dir}/gold/logical_date={d}").collect()) for d in days]
+    assert totals == [0, 2, 3]
+
+
+def test_kept_state_gives_way_to_late_arrivals(spark, scratch_dir):
+    def emails(rows):
+        return {r.email for r in history.silver_upsert_job(raw_rows(spark, rows), DAY, scratch_dir, "2025-01-03").collect()}
+
+    assert emails(ROWS) == {"ann@x.org", "bo@x.org"}
+    late = (5, "Eve", "eve@x.org", "1985-01-01", None, "active", D(2025, 1, 1, 11))
+    assert emails([*ROWS, late]) == {"ann@x.org", "bo@x.org", "eve@x.org"}
+    assert emails(ROWS) == {"ann@x.org", "bo@x.org"}

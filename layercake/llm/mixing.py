@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,18 +69,18 @@ def _stride(n: int, seed: int) -> int:
     return step
 
 
-def _last_documents(rows: pd.DataFrame) -> pd.DataFrame:
+def _last_documents(rows: pa.Table) -> pa.Table:
     """Of the block in which a source's rest ends: up to which draw its documents are taken, and one more that fits best."""
-    rows = rows.sort_values("draw", kind="stable")
-    after = rows["size"].cumsum()
-    gap = float(rows["gap"].iloc[0])
+    rows = rows.sort_by("draw")
+    draw, size = rows["draw"].to_numpy(), rows["size"].to_numpy()
+    after = np.cumsum(size)
+    gap = rows["gap"][0].as_py()
     inside = int((after <= gap).sum())
-    upto = float(rows["draw"].iloc[inside - 1]) if inside else -1.0
-    gap -= float(after.iloc[inside - 1]) if inside else 0.0
-    rest = rows.iloc[inside:]
-    missed = (rest["size"] - gap).abs()
-    extra = float(rest["draw"].loc[missed.idxmin()]) if len(rest) and missed.min() < gap else -1.0
-    return pd.DataFrame({"at": [rows["at"].iloc[0]], "upto": [upto], "extra": [extra]})
+    upto = draw[inside - 1] if inside else -1.0
+    gap -= after[inside - 1] if inside else 0
+    missed = abs(size[inside:] - gap)
+    extra = draw[inside + missed.argmin()] if len(missed) and missed.min() < gap else -1.0
+    return pa.table({"at": rows["at"][:1], "upto": [float(upto)], "extra": [float(extra)]})
 
 
 def place_documents(
@@ -130,7 +130,7 @@ def place_documents(
     last = sums.withColumn("before", before).where("before <= _rest and _rest < before + words")
     last = spark.createDataFrame(last.select("_at", "_block", (F.col("_rest") - F.col("before")).alias("gap")).collect(), "_at int, _last int, gap double")
     inside = known.where("size > 0").join(F.broadcast(last), "_at").where("_block = _last")
-    ends = inside.select(F.col("_at").alias("at"), F.col("_draw").alias("draw"), "size", "gap").groupBy("at").applyInPandas(_last_documents, "at int, upto double, extra double")
+    ends = inside.select(F.col("_at").alias("at"), F.col("_draw").alias("draw"), "size", "gap").groupBy("at").applyInArrow(_last_documents, "at int, upto double, extra double")
     ends = spark.createDataFrame(ends.collect(), "_at int, _upto double, _extra double")
 
     last_block = {row["_at"]: row["_last"] for row in last.collect()}
@@ -138,13 +138,13 @@ def place_documents(
     stretches = np.cumsum(split_quotas(quotas, shards, seed), axis=0)
     strides = [_stride(max(1, int(q)), seed) for q in quotas]
 
-    @F.pandas_udf("array<int>")
-    def shards_of(at: pd.Series, block: pd.Series, copies: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def shards_of(at: pa.Array, block: pa.Array, copies: pa.Array) -> pa.Array:
         found = []
-        for i, b, n in zip(at, block, copies, strict=True):
+        for i, b, n in zip(at.to_pylist(), block.to_pylist(), copies.to_pylist(), strict=True):
             places = (np.arange(n) * blocks[i] + b) * strides[i] % max(1, quotas[i])
             found.append(np.searchsorted(stretches[:, i], places, side="right").astype(np.int32))
-        return pd.Series(found)
+        return pa.array(found, pa.list_(pa.int32()))
 
     # Blocks before the last one are taken whole, of the last one the documents up to a draw.
     docs = docs.join(F.broadcast(last.drop("gap")), "_at", "left").join(F.broadcast(ends), "_at", "left")

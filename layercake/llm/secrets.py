@@ -89,10 +89,15 @@ def find_secrets(text: str, guesses: float = GUESSES) -> list[tuple[str, int, in
     for kind, pattern, group, least in FORMATS:
         pattern = HEX_RUN if kind == "hex" else pattern
         found += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
-    known = [(start, end) for _, start, end in found]
+    known = sorted((start, end) for _, start, end in found)
     for m in CONTEXT.finditer(text):
         start, end = m.span(1 if m[1] else 2)
-        if not any(a < end and start < b for a, b in known) and guess_cost(text[start:end]) >= guesses:
+        # A known format may end inside the value; only what it covers whole is reported already.
+        covered = start
+        for a, b in known:
+            if a <= covered < b:
+                covered = b
+        if covered < end and guess_cost(text[start:end]) >= guesses:
             found.append(("guess", start, end))
     order = [kind for kind, *_ in FORMATS] + ["guess"]
     return sorted(found, key=lambda s: (s[1], order.index(s[0])))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,14 +29,16 @@ FORMATS = (
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 #: Values in a credential context: after a name and a sign, or between user name and host of an address.
 CONTEXT = re.compile(
-    r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_-]?key|auth[_-]?key|private[_-]?key)["']?[ \t]*(?::|=>?)[ \t]*["']?([^\s"'<>,;]{6,128})"""
-    r"""|://[^\s:/@]{1,64}:([^\s/@]{6,128})@""",
+    r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_-]?key|auth[_-]?key|private[_-]?key)["']?[ \t]*(?::|=>?)[ \t]*["']?([^\s"'<>,;]{6,})"""
+    r"""|://[^\s:/@]+:([^\s/@]{6,})@""",
     re.ASCII,
 )
 #: One fast pass that rules most texts out. It matches wherever any pattern above does.
 ANY = r"(?i:pass|pwd|secret|token|credential|key)(?i:word|wd|phrase|code|s)?[\"']?[ \t]*[:=]|AKIA[A-Z0-9]|[0-9a-f]{16}|://[^\s:/@]+:[^\s/@]+@"
 
 GUESSES = 12.0
+#: The longest span that is tried as a word, date, repeat or keyboard walk.
+SPAN = 24
 #: Words that attackers try first, most frequent first.
 COMMON_WORDS = (
     "password", "qwerty", "admin", "welcome", "login", "letmein", "monkey", "dragon", "master", "secret",
@@ -50,6 +53,7 @@ _DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[
 _WORD_LIKE = re.compile(r"(?!.*[^aeiouy]{5})(?=.*[aeiouy])[a-z]{3,}")
 
 
+@lru_cache(maxsize=4096)
 def _span_cost(part: str) -> float:
     """log10 of the guesses for one span as a word, date, repeat, keyboard walk or by brute force."""
     lower = part.lower()
@@ -73,13 +77,20 @@ def _span_cost(part: str) -> float:
     return cost
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` needs; 0 for an empty one."""
+def guess_cost(value: str, enough: float = math.inf) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` needs; 0 for an empty one.
+
+    The search ends where every segmentation costs ``enough``; the result is then a lower bound.
+    """
     best = [0.0] + [math.inf] * len(value)
     for end in range(1, len(value) + 1):
-        for start in range(max(0, end - 24), end):
+        for start in range(max(0, end - SPAN), end):
             # Every further span multiplies the ways to combine spans.
             best[end] = min(best[end], best[start] + _span_cost(value[start:end]) + (0.3 if start else 0.0))
+        # No later span begins before these.
+        least = min(best[max(0, end + 1 - SPAN) : end + 1])
+        if least >= enough:
+            return least
     return best[-1]
 
 
@@ -97,7 +108,7 @@ def find_secrets(text: str, guesses: float = GUESSES) -> list[tuple[str, int, in
         for a, b in known:
             if a <= covered < b:
                 covered = b
-        if covered < end and guess_cost(text[start:end]) >= guesses:
+        if covered < end and guess_cost(text[start:end], guesses) >= guesses:
             found.append(("guess", start, end))
     order = [kind for kind, *_ in FORMATS] + ["guess"]
     return sorted(found, key=lambda s: (s[1], order.index(s[0])))

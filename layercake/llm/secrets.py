@@ -37,7 +37,7 @@ CONTEXT = re.compile(
 ANY = r"(?i:pass|pwd|secret|token|credential|key)(?i:word|wd|phrase|code|s)?[\"']?[ \t]*[:=]|AKIA[A-Z0-9]|[0-9a-f]{16}|://[^\s:/@]+:[^\s/@]+@"
 
 GUESSES = 12.0
-#: The longest span that is tried as a word, date, repeat or keyboard walk.
+#: The longest span that is tried as a word, date or keyboard walk. Repeats may be longer; two of their units fit in.
 SPAN = 24
 #: Words that attackers try first, most frequent first.
 COMMON_WORDS = (
@@ -54,12 +54,18 @@ _WORD_LIKE = re.compile(r"(?!.*[^aeiouy]{5})(?=.*[aeiouy])[a-z]{3,}")
 
 
 @lru_cache(maxsize=4096)
-def _span_cost(part: str) -> float:
-    """log10 of the guesses for one span as a word, date, repeat, keyboard walk or by brute force."""
-    lower = part.lower()
+def _brute_cost(part: str) -> float:
+    """log10 of the guesses for one span by brute force over the kinds of characters in it."""
     size = 10 * any(c.isdigit() for c in part) + 26 * any(c.islower() for c in part) + 26 * any(c.isupper() for c in part)
     size += 33 * any(not c.isalnum() for c in part)
-    cost = len(part) * math.log10(max(size, 10))
+    return len(part) * math.log10(max(size, 10))
+
+
+@lru_cache(maxsize=4096)
+def _span_cost(part: str) -> float:
+    """log10 of the guesses for one span as a word, date, keyboard walk or by brute force."""
+    lower = part.lower()
+    cost = _brute_cost(part)
     capitals = 0.0 if part == lower else 0.5 if part in (lower.upper(), lower.capitalize()) else 0.3 * len(part)
     if lower in _RANK:
         cost = min(cost, _RANK[lower] + capitals)
@@ -68,10 +74,6 @@ def _span_cost(part: str) -> float:
         cost = min(cost, 5 + capitals)
     if len(part) >= 4 and _DATE.fullmatch(part):
         cost = min(cost, 4.5)
-    for unit in range(1, len(part) // 2 + 1):
-        if len(part) % unit == 0 and part == part[:unit] * (len(part) // unit):
-            cost = min(cost, unit * math.log10(max(size, 10)) + math.log10(len(part) // unit))
-            break
     if len(part) >= 3 and any(lower in row or lower in row[::-1] for row in KEYBOARD_ROWS):
         cost = min(cost, 1.5 + math.log10(len(part)) + capitals)
     return cost
@@ -83,11 +85,25 @@ def guess_cost(value: str, enough: float = math.inf) -> float:
     The search ends where every segmentation costs ``enough``; the result is then a lower bound.
     """
     best = [0.0] + [math.inf] * len(value)
+    # Every further span multiplies the ways to combine spans.
+    further = [0.0] + [math.inf] * len(value)
+    # For each unit: how many characters equal those one unit before, and where repeats up to here may begin.
+    same = [0] * (SPAN // 2 + 1)
+    begins: dict[tuple[int, int], list[int]] = {}
     for end in range(1, len(value) + 1):
-        for start in range(max(0, end - SPAN), end):
-            # Every further span multiplies the ways to combine spans.
-            best[end] = min(best[end], best[start] + _span_cost(value[start:end]) + (0.3 if start else 0.0))
-        # No later span begins before these.
+        cost = min(further[start] + _span_cost(value[start:end]) for start in range(max(0, end - SPAN), end))
+        for unit in range(1, min(SPAN // 2, end - 1) + 1):
+            same[unit] = same[unit] + 1 if value[end - 1] == value[end - 1 - unit] else 0
+            if same[unit] >= unit:
+                starts = begins[unit, end % unit] if same[unit] >= 2 * unit else []
+                starts = [*starts, end - 2 * unit]
+                costs = [further[start] + math.log10((end - start) // unit) for start in starts]
+                at = costs.index(min(costs))
+                cost = min(cost, costs[at] + _brute_cost(value[end - unit : end]))
+                # As the repeat goes on, only earlier and cheaper beginnings gain on the best one.
+                begins[unit, end % unit] = [start for start in starts[: at + 1] if further[start] <= further[starts[at]]]
+        best[end], further[end] = cost, cost + 0.3
+        # Every segmentation of more has a span, or a shorter repeat, that ends or begins here.
         least = min(best[max(0, end + 1 - SPAN) : end + 1])
         if least >= enough:
             return least

@@ -197,7 +197,9 @@ def _described(docs: DataFrame, length: int, threshold: float, slots: int) -> Da
                 yield _batch(rows, _DESCRIBED)
                 rows = []
             if number - start == 65536 or size > CHUNK:
-                yield packed()
+                # A long stretch of copies and short texts has no signatures.
+                if size:
+                    yield packed()
                 start, held, size = number, [], 0
         if rows:
             yield _batch(rows, _DESCRIBED)

@@ -28,7 +28,12 @@ def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = [_PAD + (t or "").lower() for t in texts.to_pylist()]
     rows = np.concatenate([[0], np.cumsum([len(t) for t in padded])])
     codes = np.frombuffer(("".join(padded) + _PAD).encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.where(codes < 65536, _letters()[np.minimum(codes, 65535)], codes), rows
+    found = _letters()[np.minimum(codes, 65535)]
+    beyond = np.flatnonzero(codes > 65535)
+    if len(beyond):
+        distinct, at = np.unique(codes[beyond], return_inverse=True)
+        found[beyond] = np.array([c if chr(c).isalpha() else 32 for c in distinct.tolist()], np.uint32)[at]
+    return found, rows
 
 
 def hashed_grams(codes: np.ndarray, sizes: range, bits: int) -> Iterator[np.ndarray]:

@@ -28,6 +28,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
 BLOCK_WORDS = 100_000
 
+_STRETCHES = pa.list_(pa.struct([("first", pa.float64()), ("last", pa.float64())]))
+
 
 def word_count(text: Column) -> Column:
     """Words between white space; 0 for null."""
@@ -69,18 +71,28 @@ def _stride(n: int, seed: int) -> int:
     return step
 
 
+def _fitting(sizes: list[int], gap: float) -> np.ndarray:
+    """Which documents to take for ``gap`` words: in order all that still fit, and one more if that comes nearer."""
+    taken = np.zeros(len(sizes), bool)
+    for i, size in enumerate(sizes):
+        if size <= gap:
+            taken[i] = True
+            gap -= size
+    # What was passed over is longer than the gap that is left.
+    missed = np.where(taken, np.inf, np.array(sizes, float) - gap)
+    if len(missed) and missed.min() < gap:
+        taken[missed.argmin()] = True
+    return taken
+
+
 def _last_documents(rows: pa.Table) -> pa.Table:
-    """Of the block in which a source's rest ends: up to which draw its documents are taken, and one more that fits best."""
-    rows = rows.sort_by("draw")
-    draw, size = rows["draw"].to_numpy(), rows["size"].to_numpy()
-    after = np.cumsum(size)
-    gap = rows["gap"][0].as_py()
-    inside = int((after <= gap).sum())
-    upto = draw[inside - 1] if inside else -1.0
-    gap -= after[inside - 1] if inside else 0
-    missed = abs(size[inside:] - gap)
-    extra = draw[inside + missed.argmin()] if len(missed) and missed.min() < gap else -1.0
-    return pa.table({"at": rows["at"][:1], "upto": [float(upto)], "extra": [float(extra)]})
+    """Of the block in which a source's rest ends: the stretches of draws whose documents are taken."""
+    rows = rows.group_by("draw").aggregate([("size", "sum"), ("at", "min"), ("gap", "min")]).sort_by("draw")
+    draw = rows["draw"].to_numpy()
+    taken = _fitting(rows["size_sum"].to_pylist(), rows["gap_min"][0].as_py())
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], taken, [False]])))
+    stretches = [{"first": draw[a], "last": draw[b - 1]} for a, b in zip(edges[::2], edges[1::2], strict=True)]
+    return pa.table({"at": rows["at_min"][:1], "taken": pa.array([stretches], _STRETCHES)})
 
 
 def place_documents(
@@ -130,8 +142,8 @@ def place_documents(
     last = sums.withColumn("before", before).where("before <= _rest and _rest < before + words")
     last = spark.createDataFrame(last.select("_at", "_block", (F.col("_rest") - F.col("before")).alias("gap")).collect(), "_at int, _last int, gap double")
     inside = known.where("size > 0").join(F.broadcast(last), "_at").where("_block = _last")
-    ends = inside.select(F.col("_at").alias("at"), F.col("_draw").alias("draw"), "size", "gap").groupBy("at").applyInArrow(_last_documents, "at int, upto double, extra double")
-    ends = spark.createDataFrame(ends.collect(), "_at int, _upto double, _extra double")
+    ends = inside.select(F.col("_at").alias("at"), F.col("_draw").alias("draw"), "size", "gap").groupBy("at").applyInArrow(_last_documents, "at int, taken array<struct<first:double,last:double>>")
+    ends = spark.createDataFrame(ends.collect(), "_at int, _taken array<struct<first:double,last:double>>")
 
     last_block = {row["_at"]: row["_last"] for row in last.collect()}
     quotas = np.array([w * n + last_block.get(i, -1) + 1 for i, (w, n) in enumerate(zip(whole, blocks, strict=True))], np.int64)
@@ -146,9 +158,10 @@ def place_documents(
             found.append(np.searchsorted(stretches[:, i], places, side="right").astype(np.int32))
         return pa.array(found, pa.list_(pa.int32()))
 
-    # Blocks before the last one are taken whole, of the last one the documents up to a draw.
+    # Blocks before the last one are taken whole, of the last one the documents that fit.
     docs = docs.join(F.broadcast(last.drop("gap")), "_at", "left").join(F.broadcast(ends), "_at", "left")
-    again = (F.col("_block") < F.col("_last")) | ((F.col("_block") == F.col("_last")) & ((F.col("_draw") <= F.col("_upto")) | (F.col("_draw") == F.col("_extra"))))
+    fits = F.exists("_taken", lambda s: F.col("_draw").between(s["first"], s["last"]))
+    again = (F.col("_block") < F.col("_last")) | ((F.col("_block") == F.col("_last")) & fits)
     copies = F.col("_whole") + F.coalesce(again.cast("int"), F.lit(0))
     placed = docs.withColumn("shards", shards_of("_at", "_block", copies))
     return placed.select(*[c for c in documents.columns if c not in ("size", "source_size", "target", "shards")], "size", "source_size", "target", "shards")

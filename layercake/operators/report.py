@@ -2,7 +2,7 @@
 
 The band dimension has a fixed, small size (11 labels), so it is the only side ever
 broadcast. Counts are conditional sums in one aggregation, which Spark
-pre-aggregates on the map side; no status list is collected to the driver.
+pre-aggregates on the map side.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.functions.dates import BAND_LABELS, age_band, age_band_index
+from layercake.sources.storage import checkpoint
 
 STATUS = "subscription_status"
 REPORT_STATUSES = ("active", "inactive")
@@ -30,31 +31,54 @@ def with_band(df: DataFrame, age: str = "age") -> DataFrame:
 def band_status_counts(silver: DataFrame) -> DataFrame:
     """Users for every pair of band and non-null status value, zero when none.
 
-    Statuses are the distinct values as stored. Each status is expanded to all bands
-    with a generator, so no cross join is needed; the counts are then joined on.
+    Statuses are the distinct values as stored, also those held only by users without a band.
+    One aggregation counts all bands of a status side by side.
     """
-    banded = with_band(silver).where(F.col("age_group").isNotNull() & F.col(STATUS).isNotNull())
-    counts = banded.groupBy("age_group", STATUS).agg(F.count(F.lit(1)).alias("users"))
-    statuses = silver.where(F.col(STATUS).isNotNull()).select(STATUS).distinct()
-    grid = statuses.withColumn("age_group", F.explode(F.array(*[F.lit(x) for x in BAND_LABELS])))
-    return (
-        grid.join(counts, ["age_group", STATUS], "left")
-        .select("age_group", STATUS, F.coalesce("users", F.lit(0)).cast("long").alias("users"))
+    per_status = (
+        silver.where(F.col(STATUS).isNotNull())
+        .withColumn("band_index", age_band_index(F.col("age")))
+        .groupBy(STATUS)
+        .agg(*[F.count(F.when(F.col("band_index") == i, 1)).alias(f"_{i}") for i in range(len(BAND_LABELS))])
     )
+    pairs = [F.struct(F.lit(label).alias("age_group"), F.col(f"_{i}").alias("users")) for i, label in enumerate(BAND_LABELS)]
+    return per_status.select(STATUS, F.explode(F.array(*pairs)).alias("_")).select("_.age_group", STATUS, "_.users")
 
 
-def status_pivot(counts: DataFrame, statuses: Iterable[str] = REPORT_STATUSES) -> DataFrame:
-    """One row per band (all of them, in band order), one zero-filled column per status."""
-    statuses = list(statuses)
-    spark = counts.sparkSession
-    per_band = counts.groupBy("age_group").agg(
-        *[F.sum(F.when(F.col(STATUS) == F.lit(s), F.col("users"))).alias(s) for s in statuses]
-    )
+def status_names(statuses: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """A column name for each status: the status itself, numbered where another column differs in case only.
+
+    Names in ``taken`` belong to other columns. A status that is empty counts as ``empty``.
+    """
+    used = {name.lower() for name in taken}
+    names = {}
+    for status in sorted(statuses):
+        name, number = status or "empty", 1
+        while name.lower() in used:
+            number += 1
+            name = f"{status or 'empty'}_{number}"
+        used.add(name.lower())
+        names[status] = name
+    return names
+
+
+def status_pivot(counts: DataFrame, statuses: Iterable[str] | None = REPORT_STATUSES) -> DataFrame:
+    """One row per band (all of them, in band order), one zero-filled column per status.
+
+    Without ``statuses``, every status in ``counts`` gets a column, after those of the report, under
+    its name in :func:`status_names`. ``counts`` is then read twice; its statuses pass through the driver.
+    """
+    if statuses is None:
+        found = [r[0] for r in counts.select(STATUS).distinct().collect() if r[0] not in REPORT_STATUSES]
+        columns = {s: s for s in REPORT_STATUSES} | status_names(found, ("age_group", *REPORT_STATUSES, "total", "band_index"))
+    else:
+        columns = {s: s for s in statuses}
+    users = [F.sum(F.when(F.col(STATUS) == F.lit(s), F.col("users"))).alias(f"_{i}") for i, s in enumerate(columns)]
+    per_band = counts.groupBy("age_group").agg(*users)
     return (
-        bands(spark)
+        bands(counts.sparkSession)
         .join(F.broadcast(per_band), "age_group", "left")
         .orderBy("band_index")
-        .select("age_group", *[F.coalesce(F.col(f"`{s}`"), F.lit(0)).cast("long").alias(s) for s in statuses])
+        .select("age_group", *[F.coalesce(f"_{i}", F.lit(0)).cast("long").alias(name) for i, name in enumerate(columns.values())])
     )
 
 
@@ -98,3 +122,13 @@ def gold_report(silver: DataFrame, statuses: Iterable[str] = REPORT_STATUSES, st
     statuses = list(statuses)
     report = ensure_columns(band_counts(silver, statuses, status_expr), REPORT_STATUSES)
     return row_total(report).select("age_group", *REPORT_STATUSES, "total")
+
+
+def gold_table(silver: DataFrame) -> DataFrame:
+    """Gold as :func:`gold_report` has it, and one more column for every other status in silver.
+
+    ``Active``, `` active`` and ``pending`` are counted apart and never enter ``total``.
+    """
+    report = status_pivot(checkpoint(band_status_counts(silver)), None)
+    more = [name for name in report.columns if name not in ("age_group", *REPORT_STATUSES)]
+    return row_total(report).select("age_group", *REPORT_STATUSES, "total", *[F.col(f"`{name.replace('`', '``')}`") for name in more])

@@ -18,6 +18,7 @@ from layercake.operators.cleaning import clean_columns, require_columns
 from layercake.operators.dedup import LINE_COLUMNS, VALUE_COLUMNS
 from layercake.operators.history import daily_states, gold_history, silver_versions
 from layercake.operators.ordering import signup_order, with_position
+from layercake.operators.suppression import without_suppressed
 from layercake.plans import sqltext as S
 from layercake.plans.layers import (
     GOLD_COLUMNS,
@@ -80,7 +81,7 @@ def daily_refresh_job(raw: DataFrame, day, root: str) -> DataFrame:
         entry.coalesce(1).write.mode("append").parquet(paths.runs)
 
     steps = {
-        "raw_to_bronze": lambda: raw_to_bronze_job(landed_through(raw, day), out["raw_to_bronze"]),
+        "raw_to_bronze": lambda: raw_to_bronze_job(without_suppressed(landed_through(raw, day), paths.suppressed), out["raw_to_bronze"]),
         "bronze_to_silver": lambda: bronze_to_silver_job(spark.read.parquet(out["raw_to_bronze"]), out["bronze_to_silver"], as_of),
         "silver_to_gold": lambda: silver_to_gold_job(spark.read.parquet(out["bronze_to_silver"]), out["silver_to_gold"]),
     }
@@ -230,6 +231,7 @@ def silver_upsert_job(raw: DataFrame, day, root: str, as_of, buckets: int = STAT
     spark = raw.sparkSession
     day = _day(day)
     require_columns(raw)
+    raw = without_suppressed(raw, LayerPaths(root).suppressed)
     before = day - dt.timedelta(days=1)
     start = dt.datetime.combine(day, dt.time())
     earlier = landed_through(raw, before)

@@ -2,7 +2,7 @@
 
 raw lines -> bronze (one row per arrival id, tokens as null)
           -> silver (cleaned, merged per e-mail, complete, with age, positioned)
-          -> gold   (users per age band: active, inactive, total)
+          -> gold   (users per age band: active, inactive, total, and every other status)
 
 Each job checks its input columns before doing any work, writes its table with
 ``mode("overwrite")`` so a rerun replaces it, and reads the next stage's input from
@@ -28,8 +28,9 @@ from layercake.operators.cleaning import (
     with_age,
 )
 from layercake.operators.dedup import merge_duplicates
+from layercake.operators.suppression import without_suppressed
 from layercake.operators.ordering import signup_order, with_position
-from layercake.operators.report import gold_report
+from layercake.operators.report import gold_report, gold_table
 from layercake.plans import sqltext as S
 from layercake.sources.csv import csv_lines, write_lines
 from layercake.sources.storage import checkpoint, data_key, workspace, write_table
@@ -78,6 +79,11 @@ class LayerPaths:
     def runs(self) -> str:
         return f"{self.root}/runs"
 
+    @property
+    def suppressed(self) -> str:
+        """People who asked to be erased; refreshes under this root leave their rows out."""
+        return f"{self.root}/suppressed"
+
 
 class StageFailed(RuntimeError):
     """A refresh stage failed; earlier layers stay as written."""
@@ -128,10 +134,10 @@ def bronze_to_silver_job(bronze: DataFrame, path: str, as_of=DEFAULT_AS_OF) -> D
 
 
 def silver_to_gold_job(silver: DataFrame, path: str) -> DataFrame:
-    """Build and write gold (11 rows, band order) from silver."""
+    """Build and write gold (11 rows, band order) from silver, with a column for every status."""
     require_columns(silver, ("age", "subscription_status"))
     # Eleven rows: a single ordered file keeps the bands in order for readers.
-    return write_table(gold_report(silver).coalesce(1), path).orderBy(
+    return write_table(gold_table(silver).coalesce(1), path).orderBy(
         F.array_position(F.array(*[F.lit(x) for x in BAND_LABELS]), F.col("age_group"))
     )
 
@@ -140,11 +146,12 @@ def full_refresh_job(raw: DataFrame, paths: LayerPaths, as_of=DEFAULT_AS_OF) ->
     """Rebuild bronze, silver and gold in order; stop at the first failing stage.
 
     Each stage reads what the previous one wrote, so a failure leaves the earlier
-    layers as written and raises StageFailed naming the stage.
+    layers as written and raises StageFailed naming the stage. Rows of people who asked
+    to be erased (see plans.publishing) stay out.
     """
     spark = raw.sparkSession
     try:
-        raw_to_bronze_job(raw, paths.bronze)
+        raw_to_bronze_job(without_suppressed(raw, paths.suppressed), paths.bronze)
     except Exception as e:
         raise StageFailed("raw_to_bronze", e) from e
     try:

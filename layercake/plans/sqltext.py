@@ -192,3 +192,11 @@ def silver_cte(as_of: str = "2025-04-10") -> str:
 
 SILVER_CTES = ", ".join([BRONZE_CTE, EMAIL_STEPS_CTE, CLEANED_CTE, MERGED_CTE, silver_cte()])
 CLEANED_CTES = ", ".join([BRONZE_CTE, EMAIL_STEPS_CTE, CLEANED_CTE])
+
+
+def addresses(table: str) -> str:
+    """The rows of a table with their cleaned e-mail as ``address``."""
+    steps = f"SELECT *, {norm('email')} AS e1 FROM {table}"
+    for i, step in enumerate((repair_at, repair_suffix, validate), 1):
+        steps = f"SELECT *, {step(f'e{i}')} AS {f'e{i + 1}' if i < 3 else 'address'} FROM ({steps})"
+    return f"({steps})"

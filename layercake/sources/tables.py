@@ -50,6 +50,15 @@ TASK_RUNS_SCHEMA = T.StructType(
     ]
 )
 
+USER_REQUESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("email", T.StringType()),
+    ]
+)
+
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """The table with its declared types; a column that the files lack raises instead of reading as nulls."""
@@ -74,3 +83,8 @@ def read_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per attempt of a daily refresh task."""
     return _read(spark, data_dir, "task_runs", TASK_RUNS_SCHEMA)
+
+
+def read_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per request of a person about their own data: to erase, export or correct it."""
+    return _read(spark, data_dir, "user_requests", USER_REQUESTS_SCHEMA)

@@ -143,3 +143,16 @@ def test_quarantine_plus_silver_is_bronze(spark):
         8: "incomplete",
         9: "kept",
     }
+
+
+def test_every_status_has_a_column_in_written_gold(spark, scratch_dir):
+    # Made up: names of other columns, names that differ in case only, and a user without a band.
+    statuses = ["active", "Active", " active", "pending", "TOTAL", "age_group", "a.b`c", "", None]
+    rows = [(30, s) for s in statuses] + [(5, "inactive"), (200, "old")]
+    gold = layers.silver_to_gold_job(spark.createDataFrame(rows, "age INT, subscription_status STRING"), scratch_dir)
+    more = [" active", "Active_2", "TOTAL_2", "a.b`c", "age_group_2", "old", "pending"]
+    assert gold.columns[:4] == ["age_group", "active", "inactive", "total"]
+    assert sorted(gold.columns[4:]) == sorted([*more, "empty"])
+    counts = {r.age_group: r.asDict() for r in gold.collect()}
+    assert len(counts) == 11 and counts["0-10"] == {**dict.fromkeys(gold.columns, 0), "age_group": "0-10", "inactive": 1, "total": 1}
+    assert counts["31-40"] == {**dict.fromkeys(gold.columns, 1), "age_group": "31-40", "inactive": 0, "old": 0}

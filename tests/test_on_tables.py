@@ -24,11 +24,12 @@ from layercake.plans import (
     model,
     operations,
     profiling,
+    publishing,
     reports,
 )
 
 FOLDERS = ("sf0.001", "odd")
-TABLES = ("raw_users", "landing_files", "task_runs")
+TABLES = ("raw_users", "landing_files", "task_runs", "user_requests")
 
 # (query function, DuckDB SQL) pairs; names follow the functions.
 WITH_SQL = [
@@ -78,6 +79,8 @@ WITH_SQL = [
     (dedup.cross_file_duplicates, dedup.CROSS_FILE_DUPLICATES_SQL),
     (dedup.duplicate_group_histogram, dedup.DUPLICATE_GROUP_HISTOGRAM_SQL),
     (layers.full_refresh, layers.FULL_REFRESH_SQL),
+    (publishing.guarded_refresh, publishing.GUARDED_REFRESH_SQL),
+    (publishing.erase_user_data, publishing.ERASE_USER_DATA_SQL),
     (layers.rejection_reasons_summary, layers.REJECTION_REASONS_SUMMARY_SQL),
     (reports.status_pivot, reports.STATUS_PIVOT_SQL),
     (reports.ensure_columns, reports.ENSURE_COLUMNS_SQL),

@@ -31,7 +31,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layercake.llm.words import SPACED, hashed_words, map_texts, mix, text_blocks
@@ -136,12 +136,22 @@ def signatures(shingles: np.ndarray, threshold: float) -> np.ndarray:
     return np.concatenate(found)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """Bit i tells whether an odd number of elements falls into bucket i."""
-    counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
+def parity_sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """Bit i tells whether an odd number of elements falls into bucket i; ``bits`` is a power of two."""
+    counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
 
 
+def fine_sketch(shingles: np.ndarray, threshold: float) -> np.ndarray:
+    """A sketch with eight bits or more for each element in which a similar set can differ.
+
+    It tells sets apart that differ in a sixth more elements than the threshold allows. A set
+    of twice the size has at most twice the bits; its sketch folds to the shorter one.
+    """
+    most = most_differences(len(shingles), len(shingles), threshold)
+    return parity_sketch(shingles, max(SKETCH_BITS, 1 << (8 * most).bit_length()))
+
+
 def _sets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[object, np.ndarray]]:
     for block in text_blocks(batches):
         words, rows = hashed_words(block.column("text"), SPACED)
@@ -267,34 +277,36 @@ def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
     return packed.repartition(partitions, "slot").mapInArrow(search, "sig long, number long, lead long, documents long, which long")
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, length: int) -> DataFrame:
-    """(node, shingles) of the given nodes, made again from one document of each."""
+def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, length: int, threshold: float) -> DataFrame:
+    """(node, n_shingles, sketch, shingles) of the given nodes, made again from one document of each."""
     ids = checkpoint(members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     small = ids.count() <= BROADCAST_ROWS
-    schema = pa.schema([("node", pa.int64()), ("shingles", pa.list_(pa.int32()))])
+    schema = pa.schema([("node", pa.int64()), ("n_shingles", pa.int64()), ("sketch", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))])
 
     def build(batches):
         for block in text_blocks(batches):
-            rows = [(_node(x), (x >> np.uint64(32)).astype(np.uint32).view(np.int32)) for _, x in _sets([block], length) if len(x)]
+            rows = [(_node(x), len(x), fine_sketch(x, threshold), x.view(np.int64)) for _, x in _sets([block], length) if len(x)]
             if rows:
                 yield _batch(rows, schema)
 
-    return map_texts(docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi"), build, "node long, shingles array<int>")
+    chosen = docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi")
+    return map_texts(chosen, build, "node long, n_shingles long, sketch array<long>, shingles array<long>")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, length: int, percent: int) -> DataFrame:
     """Those (a, b) whose sets have a Jaccard similarity of percent / 100 or more.
 
-    Half of each 64-bit hash is enough to tell the elements of two sets apart.
+    Sets are as long as their texts, so they travel only for pairs whose fine sketches leave it open.
     """
     pairs = checkpoint(pairs)
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    small = pairs.count() <= BROADCAST_ROWS
-    named, leads = pairs, pairs.select("a").distinct()
-    if small:
-        named, leads = F.broadcast(named), F.broadcast(leads)
     with scratch_folder(docs.sparkSession, "shingle_sets") as folder:
-        sets = write_table(_full_sets(docs, nodes, members, length), folder)
+        sets = write_table(_full_sets(docs, nodes, members, length, percent / 100), folder)
+        named = checkpoint(_possible(pairs, sets, percent / 100))
+        small = named.count() <= BROADCAST_ROWS
+        leads = named.select("a").distinct()
+        if small:
+            named, leads = F.broadcast(named), F.broadcast(leads)
         # Few sets lead many pairs, so it is the others that travel, once for each pair.
         right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b")).join(named, "b")
         left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a")).join(leads, "a", "left_semi")
@@ -313,10 +325,20 @@ def _close(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
 
 
 def _possible(pairs: DataFrame, facts: DataFrame, threshold: float) -> DataFrame:
-    """Those (a, b) that the sizes and sketches of both sets leave possible."""
+    """Those (a, b) that the sizes and sketches of both sets leave possible.
+
+    Where one sketch is twice as long as the other, the exclusive or of its halves is compared.
+    """
     for side in "ab":
         pairs = pairs.join(facts.select(F.col("node").alias(side), F.col("n_shingles").alias(f"_n{side}"), F.col("sketch").alias(f"_s{side}")), side)
-    differ = F.aggregate(F.zip_with("_sa", "_sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    width = F.least(F.size("_sa"), F.size("_sb"))
+
+    def fitted(sketch: str) -> Column:
+        halves = F.slice(sketch, 1, width), F.slice(sketch, width + 1, width)
+        return F.when(F.size(sketch) > width, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(sketch))
+
+    bits = F.zip_with(fitted("_sa"), fitted("_sb"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda n, x: n + x)
     most = (1 - threshold) / (1 + threshold) * (F.col("_na") + F.col("_nb")) + 1e-9
     return pairs.where((F.abs(F.col("_na") - F.col("_nb")) <= most) & (differ <= most)).select("a", "b")
 
@@ -388,32 +410,33 @@ def similar_documents(
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     # Tasks that hold signatures in memory get a quarter of what others do, in four slots each.
     partitions = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with scratch_folder(spark, "signatures") as folder:
-        written = write_table(_described(docs, shingle_words, threshold, 4 * partitions), folder)
-        described = write_table(written.where("slot is null").drop("slot", "signatures"), fresh_folder(spark, "described"))
-        packed = written.where("slot is not null").select("slot", "number", "signatures")
-        shared = write_table(_shared_signatures(packed, partitions), fresh_folder(spark, "shared_signatures"))
-    members = described.select("doc_id", "node").where("doc_id is not null and node is not null")
-    holders = described.where("doc_id is not null").select("number", "node")
-
-    stars = shared.where("lead is not null").select("number", "lead").distinct().join(holders, "number").withColumnRenamed("node", "b")
-    stars = stars.join(holders.select(F.col("number").alias("lead"), F.col("node").alias("a")), "lead").where("a != b").select("a", "b").distinct()
-    facts = checkpoint(described.where("node is not null").groupBy("node").agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")))
-    stars = _possible(stars, facts, threshold)
-    links = _linked(stars, docs, members, shingle_words, percent)
-    labels = component_labels(links)
-
-    label = F.coalesce("label", "node").alias("label")
-    named = holders.join(labels, "node", "left").select("number", "node", label)
-    # Similar documents share many signatures; those with the same documents are searched once.
-    # Of two documents the first round has compared the only pair.
-    chosen = shared.where("documents is not null").groupBy("documents", "which").agg(F.min("sig").alias("sig"))
-    labelled = shared.where("sig is not null and number is not null").select("sig", "number").join(chosen.select("sig"), "sig", "left_semi")
-    labelled = write_table(labelled.join(named, "number").select("sig", "node", "label").distinct(), fresh_folder(spark, "candidates"))
-    open_ = labelled.groupBy("sig").agg(F.min("label").alias("_x"), F.max("label").alias("_y"), F.count(F.lit(1)).alias("n_sets"))
-    open_ = open_.where("_x != _y and n_sets > 2")
-    rows = labelled.join(open_.select("sig", "n_sets"), "sig").join(facts, "node")
-    further = _linked(_cross_links(rows, threshold), docs, members, shingle_words, percent)
+    with scratch_folder(spark, "shared_signatures") as shared_folder, scratch_folder(spark, "candidates") as candidate_folder:
+        with scratch_folder(spark, "signatures") as folder:
+            written = write_table(_described(docs, shingle_words, threshold, 4 * partitions), folder)
+            described = write_table(written.where("slot is null").drop("slot", "signatures"), fresh_folder(spark, "described"))
+            packed = written.where("slot is not null").select("slot", "number", "signatures")
+            shared = write_table(_shared_signatures(packed, partitions), shared_folder)
+        members = described.select("doc_id", "node").where("doc_id is not null and node is not null")
+        holders = described.where("doc_id is not null").select("number", "node")
+
+        stars = shared.where("lead is not null").select("number", "lead").distinct().join(holders, "number").withColumnRenamed("node", "b")
+        stars = stars.join(holders.select(F.col("number").alias("lead"), F.col("node").alias("a")), "lead").where("a != b").select("a", "b").distinct()
+        facts = checkpoint(described.where("node is not null").groupBy("node").agg(F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")))
+        stars = _possible(stars, facts, threshold)
+        links = _linked(stars, docs, members, shingle_words, percent)
+        labels = component_labels(links)
+
+        label = F.coalesce("label", "node").alias("label")
+        named = holders.join(labels, "node", "left").select("number", "node", label)
+        # Similar documents share many signatures; those with the same documents are searched once.
+        # Of two documents the first round has compared the only pair.
+        chosen = shared.where("documents is not null").groupBy("documents", "which").agg(F.min("sig").alias("sig"))
+        labelled = shared.where("sig is not null and number is not null").select("sig", "number").join(chosen.select("sig"), "sig", "left_semi")
+        labelled = write_table(labelled.join(named, "number").select("sig", "node", "label").distinct(), candidate_folder)
+        open_ = labelled.groupBy("sig").agg(F.min("label").alias("_x"), F.max("label").alias("_y"), F.count(F.lit(1)).alias("n_sets"))
+        open_ = open_.where("_x != _y and n_sets > 2")
+        rows = labelled.join(open_.select("sig", "n_sets"), "sig").join(facts, "node")
+        further = _linked(_cross_links(rows, threshold), docs, members, shingle_words, percent)
     labels = component_labels(links.unionByName(further))
 
     grouped = members.join(labels, "node", "left").select("doc_id", "node", label)

@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.functions.dates import age_years, ntz
-from layercake.operators.cleaning import clean_columns, require_columns
+from layercake.functions.text import strip_ws
+from layercake.operators.changes import value_changes
+from layercake.operators.cleaning import clean_columns, land_bronze, require_columns, with_clean_email
 from layercake.operators.dedup import LINE_COLUMNS, VALUE_COLUMNS
 from layercake.operators.history import daily_states, gold_history, silver_versions
 from layercake.operators.ordering import signup_order, with_position
 from layercake.operators.suppression import without_suppressed
 from layercake.plans import sqltext as S
+from layercake.plans.landing import with_resent_flag
 from layercake.plans.layers import (
     GOLD_COLUMNS,
     gold_sql,
@@ -36,7 +39,7 @@ from layercake.plans.layers import (
 )
 from layercake.plans.operations import next_tasks
 from layercake.sources.storage import data_key, table_if_any, workspace, write_table
-from layercake.sources.tables import read_raw_users
+from layercake.sources.tables import read_landing_files, read_raw_users
 
 FIRST_DAY = dt.date(2025, 1, 1)
 LAST_DAY = dt.date(2025, 4, 9)
@@ -150,6 +153,23 @@ def gold_daily_history(spark: SparkSession, data_dir: str, start=FIRST_DAY, end=
     )
 
 
+def status_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who switched status between two registrations, per month in which the later one landed.
+
+    Statuses are compared without outer white space and case; rows without one are passed over, and so
+    are the lines of re-sent files, whose repeats would look like changes.
+    """
+    resent = with_resent_flag(read_landing_files(spark, data_dir)).where("resent").select("file_id")
+    raw = read_raw_users(spark, data_dir).select("row_id", "file_id", "landed_at", "email", "subscription_status")
+    # Replayed copies of a row stand side by side and change nothing.
+    bronze = land_bronze(raw.join(resent, "file_id", "left_anti"), dedupe=False)
+    status = F.lower(strip_ws(F.col("subscription_status")))
+    rows = with_clean_email(bronze).where(F.col("email").isNotNull()).select("email", "row_id", "landed_at", status.alias("status"))
+    changes = value_changes(rows.where(F.col("status") != ""), "email", "status")
+    month = F.trunc(F.to_date("landed_at"), "month").alias("change_month")
+    return changes.groupBy(month, F.col("previous").alias("from_status"), F.col("status").alias("to_status")).agg(F.count_distinct("email").alias("users"))
+
+
 # ---------------------------------------------------------------- incremental silver
 
 
@@ -308,3 +328,14 @@ def _cut_sql(day: str) -> str:
 SILVER_UPSERT_SQL = f"WITH {_cut_sql('2025-04-09')} SELECT * FROM silver"
 # Gold over the rows landed through 2025-04-09, with as_of the day after.
 DAILY_REFRESH_SQL = gold_sql(silver_ctes=_cut_sql("2025-04-09"))
+_RESENT = (
+    "SELECT file_id FROM landing_files l WHERE EXISTS (SELECT 1 FROM landing_files e WHERE e.file_name = l.file_name "
+    "AND e.checksum = l.checksum AND (e.landed_at, e.file_id) < (l.landed_at, l.file_id))"
+)
+STATUS_CHANGES_BY_MONTH_SQL = (
+    f"WITH {S.CLEANED_CTES}, s AS (SELECT email, row_id, landed_at, {S.norm('subscription_status')} AS status FROM cleaned "
+    f"WHERE email IS NOT NULL AND file_id NOT IN ({_RESENT})), "
+    "p AS (SELECT *, lag(status) OVER (PARTITION BY email ORDER BY row_id) AS previous FROM s WHERE status <> '') "
+    "SELECT CAST(date_trunc('month', landed_at) AS DATE) AS change_month, previous AS from_status, status AS to_status, "
+    "count(DISTINCT email) AS users FROM p WHERE previous <> status GROUP BY ALL"
+)

@@ -119,6 +119,17 @@ def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def landing_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of files whose header lacks required columns, as typed and with these columns, written.
+
+    Senders can be asked for them again. Copies of a replayed line count once.
+    """
+    files = read_landing_files(spark, data_dir).select("file_id", "file_name", missing_columns(F.col("header")).alias("missing_columns"))
+    lines = read_raw_users(spark, data_dir).join(files.where(F.size("missing_columns") > 0), "file_id").dropDuplicates(["row_id"])
+    lines = lines.select("row_id", "file_id", "file_name", "line_no", "missing_columns", *REQUIRED_COLUMNS)
+    return write_table(lines, workspace(spark, data_key(data_dir), "landing_rejects"))
+
+
 def daily_landing_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: files, distinct lines, replayed rows and lines of re-sent files."""
     checks = file_checks(read_landing_files(spark, data_dir), read_raw_users(spark, data_dir))
@@ -160,3 +171,7 @@ DAILY_LANDING_VOLUME_SQL = (
     "CAST(sum(landed_rows) AS BIGINT) AS lines, CAST(sum(raw_rows - landed_rows) AS BIGINT) AS replayed_rows, "
     "CAST(sum(CASE WHEN resent THEN landed_rows ELSE 0 END) AS BIGINT) AS resent_lines FROM f GROUP BY 1"
 )
+LANDING_FILE_REJECTS_SQL = (
+    f"WITH {_FILES} SELECT DISTINCT ON (row_id) row_id, file_id, file_name, line_no, missing_columns, name, email, date_of_birth, "
+    "signup_date, subscription_status FROM raw_users JOIN f USING (file_id) WHERE len(missing_columns) > 0"
+)

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.functions import text
-from layercake.operators.cleaning import fence, with_parsed_dates
+from layercake.operators.cleaning import fence, land_bronze, with_clean_email, with_parsed_dates
 from layercake.operators.ordering import with_position
+from layercake.operators.slips import one_slip_apart
 from layercake.plans import sqltext as S
 from layercake.plans.layers import bronze_table
-from layercake.sources.tables import TEXT_COLUMNS, read_raw_users
+from layercake.sources.storage import checkpoint
+from layercake.sources.tables import TEXT_COLUMNS, read_raw_users, read_user_requests
 
 SAMPLE_COLUMNS = ("row_id", "name", "email", "date_of_birth", "signup_date", "subscription_status")
 
@@ -57,7 +59,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus rows per e-mail (rows minus distinct values, nulls one value), raw and cleaned."""
     b = bronze_table(spark, data_dir).select("email")
-    b = b.withColumn("clean", text.email_clean(F.col("email")))
+    b = with_clean_email(b.withColumn("clean", F.col("email")), "clean")
     return b.agg(
         (F.count(F.lit(1)) - F.count_distinct(F.struct("email"))).alias("raw_surplus"),
         (F.count(F.lit(1)) - F.count_distinct(F.struct("clean"))).alias("clean_surplus"),
@@ -171,6 +173,25 @@ def future_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def email_domain_typos(spark: SparkSession, data_dir: str, provider_share: float = 0.01) -> DataFrame:
+    """E-mail domains one slip away from one that ``provider_share`` of all addresses have, with both row counts.
+
+    Counts the addresses of registrations and of people's requests. They show what the repair rules miss.
+    """
+    typed = land_bronze(read_raw_users(spark, data_dir).select("row_id", "email"), ["email"]).select("email")
+    typed = typed.unionByName(read_user_requests(spark, data_dir).select("email"))
+    valid = with_clean_email(typed).where(F.col("email").isNotNull())
+    domains = checkpoint(valid.groupBy(text.email_domain(F.col("email")).alias("domain")).agg(F.count(F.lit(1)).alias("rows")))
+    least = provider_share * (domains.agg(F.sum("rows")).first()[0] or 0)
+    providers = domains.where(F.col("rows") >= least).select(F.col("domain").alias("provider"), F.col("rows").alias("provider_rows"))
+    others = domains.where(F.col("rows") < least)
+    # At most 1 / provider_share domains are providers.
+    pairs = one_slip_apart(others.select("domain"), F.broadcast(providers.select("provider")), "domain", "provider")
+    found = pairs.join(others, "domain").join(F.broadcast(providers), "provider")
+    return found.select("domain", "provider", "rows", "provider_rows")
+
+
+
 _C = S.CLEANED_CTES
 
 VALUE_COUNTS_SQL = (
@@ -234,3 +255,10 @@ FUTURE_SIGNUPS_SQL = (
     "CAST(CAST(signup_date AS DATE) - CAST(landed_at AS DATE) AS INTEGER) AS ahead_days "
     "FROM cleaned WHERE signup_date > landed_at"
 )
+EMAIL_DOMAIN_TYPOS_SQL = (
+    f"WITH {S.BRONZE_CTE}, t AS (SELECT email FROM bronze UNION ALL SELECT email FROM user_requests), "
+    f"d AS (SELECT split_part(address, '@', 2) AS domain, count(*) AS rows FROM {S.addresses('t')} WHERE address IS NOT NULL GROUP BY ALL), "
+    "n AS (SELECT *, rows >= 0.01 * sum(rows) OVER () AS provider FROM d) "
+    "SELECT a.domain, b.domain AS provider, a.rows, b.rows AS provider_rows FROM n a JOIN n b "
+    "ON NOT a.provider AND b.provider AND damerau_levenshtein(a.domain, b.domain) = 1"
+)

@@ -1,22 +1,23 @@
 """Published layers: rebuilt beside the tables in use, checked, then switched all at once.
 
-Under one root stand two sets of layer tables. Readers ask :func:`published` for the one in use; a
-refresh writes the other and then appends a line to the ``published`` table, which makes the whole
-set current in one step. Until then, and for good if a check fails, readers keep what they had.
-The set that a refresh replaces stays until the next one, so readers may finish.
+Under one root, every layer has two tables. Readers ask :func:`published` for those in use; a refresh
+writes the others and then appends a line to the ``published`` table, which puts all of them into use
+in one step. Until then, and for good if a check fails, readers keep what they had. Tables that a
+refresh replaces stay until the next one, so readers may finish.
 
-People who ask for it are erased from the set in use, from the one before it, and through a lasting
+People who ask for it are erased from the tables in use, from those before them, and through a lasting
 list of digests from every later refresh under the same root.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.functions.dates import DEFAULT_AS_OF
+from layercake.functions.dates import DEFAULT_AS_OF, age_band, age_years
 from layercake.operators.cleaning import clean_columns, require_columns, with_clean_email
 from layercake.operators.dedup import merge_duplicates
 from layercake.operators.suppression import address_digest, without_addresses, without_suppressed
@@ -35,6 +36,7 @@ from layercake.plans.layers import (
 from layercake.sources.storage import data_key, table_if_any, workspace, write_table
 from layercake.sources.tables import read_raw_users, read_user_requests
 
+LAYERS = ("bronze", "silver", "gold")
 SETS = ("a", "b")
 CHECKS = "check_name STRING, expected LONG, actual LONG"
 AUDIT = ("request_id", "outcome", "erased_rows", "was_user")
@@ -44,35 +46,47 @@ LAST_KNOWN_DAY = dt.date(2025, 4, 8)
 # ---------------------------------------------------------------- the set in use
 
 
-def _latest(spark: SparkSession, root: str) -> tuple[int, str | None]:
+@dataclass(frozen=True)
+class PublishedLayers:
+    """Where the three layer tables in use, or their replacements, lie."""
+
+    bronze: str
+    silver: str
+    gold: str
+
+
+def _latest(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+    """(number of the last publication, set of each layer)."""
     switches = table_if_any(spark, f"{root}/published")
-    last = switches.agg(F.max(F.struct("number", "layers"))).first()[0] if switches is not None else None
-    return (last.number, last.layers) if last else (0, None)
+    last = switches.agg(F.max(F.struct("number", *LAYERS))).first()[0] if switches is not None else None
+    return (last.number, {layer: last[layer] for layer in LAYERS}) if last else (0, {})
 
 
-def published(spark: SparkSession, root: str) -> LayerPaths | None:
+def published(spark: SparkSession, root: str) -> PublishedLayers | None:
     """The layer tables in use, or None before the first publication."""
-    _, current = _latest(spark, root)
-    return LayerPaths(f"{root}/{current}") if current else None
+    _, sets = _latest(spark, root)
+    return PublishedLayers(**{layer: f"{root}/{name}/{layer}" for layer, name in sets.items()}) if sets else None
 
 
-def spare(spark: SparkSession, root: str) -> LayerPaths:
+def spare(spark: SparkSession, root: str) -> PublishedLayers:
     """The layer tables that the next refresh may write."""
-    _, current = _latest(spark, root)
-    return LayerPaths(f"{root}/{SETS[current == SETS[0]]}")
+    _, sets = _latest(spark, root)
+    return PublishedLayers(**{layer: f"{root}/{SETS[sets.get(layer) == SETS[0]]}/{layer}" for layer in LAYERS})
 
 
-def publish(spark: SparkSession, root: str, paths: LayerPaths) -> None:
-    """Put the given set into use: one small file appears, and with it all three tables."""
+def publish(spark: SparkSession, root: str, layers: PublishedLayers) -> None:
+    """Put the given tables into use: one small file appears, and with it all three."""
     number, _ = _latest(spark, root)
-    line = [(number + 1, paths.root.rsplit("/", 1)[1], dt.datetime.now())]
-    spark.createDataFrame(line, "number INT, layers STRING, published_at TIMESTAMP_NTZ").coalesce(1).write.mode("append").parquet(f"{root}/published")
+    line = [(number + 1, *[getattr(layers, layer).rsplit("/", 2)[1] for layer in LAYERS], dt.datetime.now())]
+    names = ", ".join(f"{layer} STRING" for layer in LAYERS)
+    switch = spark.createDataFrame(line, f"number INT, {names}, published_at TIMESTAMP_NTZ")
+    switch.coalesce(1).write.mode("append").parquet(f"{root}/published")
 
 
 # ---------------------------------------------------------------- guarded refresh
 
 
-def layer_checks(raw: DataFrame, paths: LayerPaths, as_of=DEFAULT_AS_OF, known_day: dt.date = LAST_KNOWN_DAY) -> DataFrame:
+def layer_checks(raw: DataFrame, paths: PublishedLayers, as_of=DEFAULT_AS_OF, known_day: dt.date = LAST_KNOWN_DAY) -> DataFrame:
     """(check_name, expected, actual, passed) for new layer tables against the rows they were built from.
 
     ``bronze_rows``: every arrival id is there once. ``rows_accounted``: each bronze row became a silver
@@ -139,7 +153,7 @@ def erase_people_job(requests: DataFrame, root: str) -> DataFrame:
     repeated with old and new requests; after a stop in between, the next run finishes the removal.
 
     The list of digests comes first, then new tables without these people go into use, and last the
-    set used before is emptied, as it still holds them. Other tables made from the layers, such as
+    tables used before are emptied, as they still hold them. Other tables made from the layers, such as
     exports and histories, follow when they are next built.
     """
     spark = requests.sparkSession
@@ -182,6 +196,38 @@ def erase_user_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return erase_people_job(read_user_requests(spark, data_dir), root)
 
 
+# ---------------------------------------------------------------- ages
+
+
+def refresh_ages_job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Bring ages in the published silver table, and gold with them, up to ``as_of`` (today by default).
+
+    Returns and writes (to ``root/age_changes``) the people whose age has changed: (email, old_age, age,
+    old_age_group, age_group). Bronze stays in use as it is. If nobody's age has changed, so does the rest.
+    """
+    as_of = as_of or dt.date.today()
+    now = published(spark, root)
+    if now is None:
+        raise ValueError(f"nothing is published under {root}")
+    silver = spark.read.parquet(now.silver)
+    aged = silver.withColumn("_age", age_years(F.col("date_of_birth"), as_of))
+    groups = age_band(F.col("age")).alias("old_age_group"), age_band(F.col("_age")).alias("age_group")
+    changed = aged.where(~F.col("_age").eqNullSafe(F.col("age"))).select("email", F.col("age").alias("old_age"), F.col("_age").alias("age"), *groups)
+    changed = write_table(changed, f"{root}/age_changes")
+    if not changed.isEmpty():
+        new = spare(spark, root)
+        silver_to_gold_job(write_table(aged.withColumn("age", F.col("_age")).drop("_age"), new.silver), new.gold)
+        publish(spark, root, PublishedLayers(now.bronze, new.silver, new.gold))
+    return changed
+
+
+def age_refresh(spark: SparkSession, data_dir: str, as_of: dt.date | str = "2025-10-10") -> DataFrame:
+    """Publish the layers of all landed rows as of 2025-04-10, then bring the ages up to half a year later."""
+    root = workspace(spark, data_key(data_dir), "aging")
+    guarded_refresh_job(read_raw_users(spark, data_dir), root)
+    return refresh_ages_job(spark, root, as_of)
+
+
 # ---------------------------------------------------------------- DuckDB cross-check SQL
 
 ERASE_USER_DATA_SQL = (
@@ -201,3 +247,8 @@ GUARDED_REFRESH_SQL = (
     "AND subscription_status IN ('active', 'inactive'))) "
     "SELECT check_name, expected, expected AS actual, true AS passed FROM checks"
 )
+_LATER = S.age("date_of_birth", "2025-10-10")
+AGE_REFRESH_SQL = (
+    f"WITH {S.SILVER_CTES}, a AS (SELECT email, age AS old_age, {_LATER} AS age FROM silver) "
+    f"SELECT email, old_age, age, {S.band('old_age')} AS old_age_group, {S.band('age')} AS age_group FROM a WHERE old_age <> age"
+)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from layercake.functions import dates, text
 from layercake.operators import report as R
 from layercake.plans import sqltext as S
-from layercake.plans.layers import gold_sql, silver_table
+from layercake.plans.layers import bronze_to_silver, gold_sql, silver_table
+from layercake.sources.storage import data_key, workspace, write_table
 
 
 def band_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +102,52 @@ def signup_before_birth(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.where(F.col("signup_date") < F.col("date_of_birth")).select("email", "date_of_birth", "signup_date")
 
 
+REPORTS = ("gold", "email_domain_counts", "signup_month_status_counts", "age_anomalies")
+
+
+def report_counts(silver: DataFrame) -> DataFrame:
+    """(report, label, status, users) of all REPORTS, from one pass over silver.
+
+    Grouping sets count each user once for every report; bands that nobody is in are added as zeros.
+    """
+    top = dates.BAND_WIDTH * len(dates.BAND_LABELS)
+    people = silver.select(
+        dates.age_band(F.col("age")).alias("gold"),
+        F.when(F.col(R.STATUS).isin(*R.REPORT_STATUSES), F.col(R.STATUS)).alias("counted"),
+        text.email_domain(F.col("email")).alias("email_domain_counts"),
+        F.substring(F.to_date("signup_date").cast("string"), 1, 7).alias("signup_month_status_counts"),
+        F.col(R.STATUS).alias("status"),
+        F.when(F.col("age") < 0, "future_birth").when(F.col("age") >= top, "over_109").alias("age_anomalies"),
+    )
+    gold, domain, month, kind = REPORTS
+    sets = [[gold, "counted"], [domain], [month, "status"], [kind]]
+    counts = people.groupingSets(sets, gold, "counted", domain, month, "status", kind).agg(
+        *[F.grouping(name).alias(f"_{name}") for name in REPORTS], F.count(F.lit(1)).alias("users")
+    )
+    report, label = F.lit(None), F.lit(None)
+    for name in REPORTS:
+        report = F.when(F.col(f"_{name}") == 0, name).otherwise(report)
+        label = F.when(F.col(f"_{name}") == 0, F.col(name)).otherwise(label)
+    counts = counts.select(report.alias("report"), label.alias("label"), F.coalesce("counted", "status").alias("status"), "users")
+    counts = counts.where(~F.col("report").isin(gold, kind) | (F.col("label").isNotNull() & ((F.col("report") == kind) | F.col("status").isNotNull())))
+    cells = [(gold, band, status, 0) for band in dates.BAND_LABELS for status in R.REPORT_STATUSES]
+    zeros = silver.sparkSession.createDataFrame(cells, "report STRING, label STRING, status STRING, users LONG")
+    return counts.unionByName(zeros).groupBy("report", "label", "status").agg(F.sum("users").alias("users"))
+
+
+def publish_reports_job(silver: DataFrame, root: str) -> DataFrame:
+    """Write each of REPORTS as a table (label, status, users) under ``root``, from a written silver table; returns all."""
+    counts = write_table(report_counts(silver), f"{root}/all")
+    for name in REPORTS:
+        write_table(counts.where(F.col("report") == name).drop("report").coalesce(1), f"{root}/{name}")
+    return counts
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reports on the folder's silver table, which is written first."""
+    return publish_reports_job(bronze_to_silver(spark, data_dir), workspace(spark, data_key(data_dir), "reports"))
+
+
 _S = S.SILVER_CTES
 _BANDED = f"{_S}, banded AS (SELECT *, {S.band('age')} AS age_group, {S.band_index('age')} AS band_index FROM silver)"
 
@@ -149,3 +196,12 @@ AGE_ANOMALIES_SQL = (
     "FROM silver WHERE age < 0 OR age >= 110"
 )
 SIGNUP_BEFORE_BIRTH_SQL = f"WITH {_S} SELECT email, date_of_birth, signup_date FROM silver WHERE signup_date < date_of_birth"
+PUBLISH_REPORTS_SQL = (
+    f"WITH {_BANDED}, g AS ({gold_sql()}) "
+    "SELECT 'gold' AS report, age_group AS label, 'active' AS status, active AS users FROM g "
+    "UNION ALL SELECT 'gold', age_group, 'inactive', inactive FROM g "
+    "UNION ALL SELECT 'email_domain_counts', split_part(email, '@', 2), NULL, count(*) FROM silver GROUP BY ALL "
+    "UNION ALL SELECT 'signup_month_status_counts', strftime(signup_date, '%Y-%m'), subscription_status, count(*) FROM silver GROUP BY ALL "
+    "UNION ALL SELECT 'age_anomalies', CASE WHEN age < 0 THEN 'future_birth' ELSE 'over_109' END, NULL, count(*) FROM silver "
+    "WHERE age < 0 OR age >= 110 GROUP BY ALL"
+)

@@ -81,6 +81,11 @@ WITH_SQL = [
     (layers.full_refresh, layers.FULL_REFRESH_SQL),
     (publishing.guarded_refresh, publishing.GUARDED_REFRESH_SQL),
     (publishing.erase_user_data, publishing.ERASE_USER_DATA_SQL),
+    (publishing.age_refresh, publishing.AGE_REFRESH_SQL),
+    (reports.publish_reports, reports.PUBLISH_REPORTS_SQL),
+    (landing.landing_file_rejects, landing.LANDING_FILE_REJECTS_SQL),
+    (profiling.email_domain_typos, profiling.EMAIL_DOMAIN_TYPOS_SQL),
+    (history.status_changes_by_month, history.STATUS_CHANGES_BY_MONTH_SQL),
     (layers.rejection_reasons_summary, layers.REJECTION_REASONS_SUMMARY_SQL),
     (reports.status_pivot, reports.STATUS_PIVOT_SQL),
     (reports.ensure_columns, reports.ENSURE_COLUMNS_SQL),

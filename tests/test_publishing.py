@@ -58,7 +58,11 @@ def test_layers_are_published_only_when_all_checks_pass(spark, scratch_dir):
     checks = {r.check_name: tuple(r)[1:] for r in publishing.guarded_refresh_job(raw, scratch_dir).collect()}
     assert checks == {"bronze_rows": (5, 5, True), "rows_accounted": (5, 5, True), "silver_kept": (2, 2, True), "gold_total": (1, 1, True)}
     current = publishing.published(spark, scratch_dir)
-    before = contents(current.root)
+
+    def in_use():
+        return [contents(folder) for folder in (current.bronze, current.silver, current.gold)]
+
+    before = in_use()
 
     # A row without an arrival id can't be told from its replays.
     spoilt = raw_rows(spark, [*PEOPLE, (6, "Flo", "flo@hill.test", "1990-01-01", None, "active")]).selectExpr(
@@ -66,11 +70,11 @@ def test_layers_are_published_only_when_all_checks_pass(spark, scratch_dir):
     )
     failed = {r.check_name for r in publishing.guarded_refresh_job(spoilt, scratch_dir).collect() if not r.passed}
     assert "bronze_rows" in failed
-    assert publishing.published(spark, scratch_dir) == current and contents(current.root) == before
+    assert publishing.published(spark, scratch_dir) == current and in_use() == before
 
     publishing.guarded_refresh_job(raw_rows(spark, PEOPLE[:4]), scratch_dir)
     assert publishing.published(spark, scratch_dir) != current
-    assert contents(current.root) == before
+    assert in_use() == before
 
 
 def test_erased_people_leave_all_layers_for_good(spark, scratch_dir):
@@ -97,3 +101,23 @@ def test_erased_people_leave_all_layers_for_good(spark, scratch_dir):
     again = publishing.erase_people_job(requests_of(spark, [*REQUESTS, (8, "erase", "cy@hill.test")]), scratch_dir)
     assert sorted(map(tuple, again.collect())) == [*OUTCOMES, (8, "erased", 1, True)]
     assert emails(spark, scratch_dir) == [[], []]
+
+
+def test_ages_follow_the_calendar(spark, scratch_dir):
+    # Made up: birthdays before, on and after the new day, and one user who leaves the last band.
+    births = ["1990-04-10", "1990-04-11", "1990-10-10", "1990-10-11", "1915-06-01"]
+    publishing.guarded_refresh_job(raw_rows(spark, [(i, "X", f"x{i}@lake.test", b, None, "active") for i, b in enumerate(births)]), scratch_dir)
+    before = publishing.published(spark, scratch_dir)
+    changed = publishing.refresh_ages_job(spark, scratch_dir, "2025-10-10")
+    assert sorted(map(tuple, changed.collect())) == [
+        ("x1@lake.test", 34, 35, "31-40", "31-40"),
+        ("x2@lake.test", 34, 35, "31-40", "31-40"),
+        ("x4@lake.test", 109, 110, "101+", None),
+    ]
+    now = publishing.published(spark, scratch_dir)
+    assert now.bronze == before.bronze and now.silver != before.silver
+    assert sorted((r.email, r.age) for r in spark.read.parquet(now.silver).collect())[3] == ("x3@lake.test", 34)
+    assert {r.age_group: r.total for r in spark.read.parquet(now.gold).collect() if r.total} == {"31-40": 4}
+    assert publishing.refresh_ages_job(spark, scratch_dir, "2025-10-10").isEmpty()
+    assert publishing.published(spark, scratch_dir) == now
+    assert publishing.refresh_ages_job(spark, scratch_dir, None) is not None

@@ -32,7 +32,7 @@ from layercake.operators.suppression import without_suppressed
 from layercake.operators.ordering import signup_order, with_position
 from layercake.operators.report import gold_report, gold_table
 from layercake.plans import sqltext as S
-from layercake.sources.csv import csv_lines, write_lines
+from layercake.sources.csv import csv_lines, read_complete_files, write_lines
 from layercake.sources.storage import checkpoint, data_key, workspace, write_table
 from layercake.sources.tables import read_raw_users
 
@@ -127,6 +127,16 @@ def raw_to_bronze_job(raw: DataFrame, path: str) -> DataFrame:
     return write_table(bronze_of(raw), path)
 
 
+def csv_to_bronze_job(spark: SparkSession, folder: str, paths: LayerPaths) -> DataFrame:
+    """Land a folder of CSV files in the bronze table, each by its own header, and report those left out.
+
+    A file that lacks a required column loads no line; ``files_left_out`` beside the layers names its columns.
+    """
+    lines, left_out = read_complete_files(spark, folder, REQUIRED_COLUMNS)
+    write_table(left_out.coalesce(1), f"{paths.root}/files_left_out")
+    return write_table(lines, paths.bronze)
+
+
 def bronze_to_silver_job(bronze: DataFrame, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Build and write silver from bronze, replacing the previous table."""
     silver = positioned_silver(silver_of(bronze, as_of))

@@ -12,7 +12,9 @@ list of digests from every later refresh under the same root.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import time
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,9 @@ from layercake.operators.dedup import merge_duplicates
 from layercake.operators.suppression import address_digest, without_addresses, without_suppressed
 from layercake.plans import sqltext as S
 from layercake.plans.layers import (
+    STAGES,
     LayerPaths,
+    StageFailed,
     bronze_of,
     bronze_to_silver_job,
     landed_through,
@@ -40,7 +44,7 @@ LAYERS = ("bronze", "silver", "gold")
 SETS = ("a", "b")
 CHECKS = "check_name STRING, expected LONG, actual LONG"
 AUDIT = ("request_id", "outcome", "erased_rows", "was_user")
-LAST_KNOWN_DAY = dt.date(2025, 4, 8)
+LAST_DAY = dt.date(2025, 4, 9)
 
 
 # ---------------------------------------------------------------- the set in use
@@ -48,18 +52,18 @@ LAST_KNOWN_DAY = dt.date(2025, 4, 8)
 
 @dataclass(frozen=True)
 class PublishedLayers:
-    """Where the three layer tables in use, or their replacements, lie."""
+    """Where the three layer tables in use, or their replacements, lie; None for one that isn't built yet."""
 
-    bronze: str
-    silver: str
-    gold: str
+    bronze: str | None = None
+    silver: str | None = None
+    gold: str | None = None
 
 
 def _latest(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
     """(number of the last publication, set of each layer)."""
     switches = table_if_any(spark, f"{root}/published")
     last = switches.agg(F.max(F.struct("number", *LAYERS))).first()[0] if switches is not None else None
-    return (last.number, {layer: last[layer] for layer in LAYERS}) if last else (0, {})
+    return (last.number, {layer: last[layer] for layer in LAYERS if last[layer]}) if last else (0, {})
 
 
 def published(spark: SparkSession, root: str) -> PublishedLayers | None:
@@ -77,7 +81,8 @@ def spare(spark: SparkSession, root: str) -> PublishedLayers:
 def publish(spark: SparkSession, root: str, layers: PublishedLayers) -> None:
     """Put the given tables into use: one small file appears, and with it all three."""
     number, _ = _latest(spark, root)
-    line = [(number + 1, *[getattr(layers, layer).rsplit("/", 2)[1] for layer in LAYERS], dt.datetime.now())]
+    paths = [getattr(layers, layer) for layer in LAYERS]
+    line = [(number + 1, *[path and path.rsplit("/", 2)[1] for path in paths], dt.datetime.now())]
     names = ", ".join(f"{layer} STRING" for layer in LAYERS)
     switch = spark.createDataFrame(line, f"number INT, {names}, published_at TIMESTAMP_NTZ")
     switch.coalesce(1).write.mode("append").parquet(f"{root}/published")
@@ -86,7 +91,7 @@ def publish(spark: SparkSession, root: str, layers: PublishedLayers) -> None:
 # ---------------------------------------------------------------- guarded refresh
 
 
-def layer_checks(raw: DataFrame, paths: PublishedLayers, as_of=DEFAULT_AS_OF, known_day: dt.date = LAST_KNOWN_DAY) -> DataFrame:
+def layer_checks(raw: DataFrame, paths: PublishedLayers, as_of=DEFAULT_AS_OF, known_day: dt.date = LAST_DAY - dt.timedelta(days=1)) -> DataFrame:
     """(check_name, expected, actual, passed) for new layer tables against the rows they were built from.
 
     ``bronze_rows``: every arrival id is there once. ``rows_accounted``: each bronze row became a silver
@@ -111,7 +116,7 @@ def layer_checks(raw: DataFrame, paths: PublishedLayers, as_of=DEFAULT_AS_OF, kn
     return spark.createDataFrame(checks, CHECKS).withColumn("passed", F.col("actual").eqNullSafe(F.col("expected")))
 
 
-def guarded_refresh_job(raw: DataFrame, root: str, as_of=DEFAULT_AS_OF, known_day: dt.date = LAST_KNOWN_DAY) -> DataFrame:
+def guarded_refresh_job(raw: DataFrame, root: str, as_of=DEFAULT_AS_OF, known_day: dt.date = LAST_DAY - dt.timedelta(days=1)) -> DataFrame:
     """Rebuild all layers beside those in use and publish them only if every check passes.
 
     Returns the checks (see :func:`layer_checks`), also written to ``root/checks``. When one fails, or a
@@ -135,6 +140,62 @@ def guarded_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return guarded_refresh_job(read_raw_users(spark, data_dir), workspace(spark, data_key(data_dir), "published"))
 
 
+# ---------------------------------------------------------------- retries
+
+
+def refresh_with_retry_job(
+    raw: DataFrame, day: dt.date, root: str, pause_seconds: float = 300, drills: Collection[tuple[str, int]] = ()
+) -> DataFrame:
+    """The stages of a daily refresh for ``day``, each tried once more after a pause if it fails.
+
+    Returns and writes (to ``root/attempts``) one row per attempt: (task_id, try_number, state, rows). An
+    attempt writes beside the layer's table in use, which gives way only when the new one is complete.
+    After a second failure later stages don't run and StageFailed names the stage. ``drills`` lists
+    attempts, as (task_id, try_number), that fail once they have written, to practise this.
+    """
+    spark = raw.sparkSession
+    as_of = day + dt.timedelta(days=1)
+    landed = without_suppressed(landed_through(raw, day), LayerPaths(root).suppressed)
+    done = []
+
+    def attempt(task: str, number: int) -> None:
+        now, new = published(spark, root) or PublishedLayers(), spare(spark, root)
+        if task == "raw_to_bronze":
+            table, now = raw_to_bronze_job(landed, new.bronze), replace(now, bronze=new.bronze)
+        elif task == "bronze_to_silver":
+            table, now = bronze_to_silver_job(spark.read.parquet(now.bronze), new.silver, as_of), replace(now, silver=new.silver)
+        else:
+            table, now = silver_to_gold_job(spark.read.parquet(now.silver), new.gold), replace(now, gold=new.gold)
+        if (task, number) in drills:
+            raise RuntimeError("drill")
+        publish(spark, root, now)
+        done.append((task, number, "success", table.count()))
+
+    def log() -> DataFrame:
+        rows = spark.createDataFrame(done, "task_id STRING, try_number INT, state STRING, rows LONG")
+        return write_table(rows.coalesce(1), f"{root}/attempts")
+
+    for task in STAGES:
+        try:
+            attempt(task, 1)
+        except Exception:
+            done.append((task, 1, "failed", None))
+            time.sleep(pause_seconds)
+            try:
+                attempt(task, 2)
+            except Exception as e:
+                done.append((task, 2, "failed", None))
+                log()
+                raise StageFailed(task, e) from e
+    return log()
+
+
+def refresh_with_retry(spark: SparkSession, data_dir: str, day: dt.date = LAST_DAY) -> DataFrame:
+    """A drill of the daily refresh in which the first attempt to build silver fails; returns the attempts."""
+    root = workspace(spark, data_key(data_dir), "retried")
+    return refresh_with_retry_job(read_raw_users(spark, data_dir), day, root, pause_seconds=0, drills=[("bronze_to_silver", 1)])
+
+
 # ---------------------------------------------------------------- erasure
 
 
@@ -252,3 +313,9 @@ AGE_REFRESH_SQL = (
     f"WITH {S.SILVER_CTES}, a AS (SELECT email, age AS old_age, {_LATER} AS age FROM silver) "
     f"SELECT email, old_age, age, {S.band('old_age')} AS old_age_group, {S.band('age')} AS age_group FROM a WHERE old_age <> age"
 )
+_THROUGH_LAST_DAY = S.SILVER_CTES.replace("FROM raw_users ORDER", "FROM raw_users WHERE landed_at < DATE '2025-04-10' ORDER")
+REFRESH_WITH_RETRY_SQL = (
+    f"WITH {_THROUGH_LAST_DAY} SELECT 'raw_to_bronze' AS task_id, 1 AS try_number, 'success' AS state, count(*) AS rows FROM bronze "
+    "UNION ALL SELECT 'bronze_to_silver', 1, 'failed', NULL UNION ALL SELECT 'bronze_to_silver', 2, 'success', count(*) FROM silver "
+    "UNION ALL SELECT 'silver_to_gold', 1, 'success', 11"
+)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from layercake.functions.text import WHITESPACE, null_tokens_to_null
 from layercake.operators.cleaning import MissingColumnsError
 from layercake.operators.ordering import with_position
+from layercake.sources.storage import checkpoint
 
 _SPECIAL = '[,"\\r\\n]'
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -104,11 +105,18 @@ def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], li
 
 def _read_files(spark: SparkSession, path: str, required: Iterable[str], multi_line: bool, null_tokens: bool) -> DataFrame:
     """All files by their own headers, with the place of each line in ``_arrival``."""
-    found = _files_by_header(spark, path) or [([], [])]
+    found = _files_by_header(spark, path)
     for names, files in found:
         missing = [c for c in required if c not in names]
         if missing:
             raise MissingColumnsError(f"missing required columns: {', '.join(missing)} in {len(files)} files such as {files[:1]}")
+    return _read_groups(spark, path, found or [([], [])], len(found) > 1, multi_line, null_tokens)
+
+
+def _read_groups(
+    spark: SparkSession, path: str, found: list[tuple[list[str], list[str]]], others: bool, multi_line: bool, null_tokens: bool
+) -> DataFrame:
+    """The files of each header; ``others`` says that the folder holds more than those of one header."""
     parts = []
     for names, files in found:
         part = (
@@ -123,7 +131,7 @@ def _read_files(spark: SparkSession, path: str, required: Iterable[str], multi_l
             .option("mode", "FAILFAST")
             .csv(path)
         )
-        if len(found) > 1:
+        if others:
             # Spark leaves the other files out when it lists the folder.
             part = part.where(F.col("_metadata.file_path").isin(files))
         place = [F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_path", "file_block_start")]
@@ -159,6 +167,31 @@ def read_arrivals(spark: SparkSession, path: str, required: Iterable[str] = (),
     return with_position(lines, [F.col("_arrival")], name="row_id").drop("_arrival")
 
 
+def read_complete_files(
+    spark: SparkSession, path: str, required: Iterable[str], file_id_pattern: str = r"file_id=(\d+)/"
+) -> tuple[DataFrame, DataFrame]:
+    """(lines, files left out): the lines of files that have all required columns, and why others have none.
+
+    Lines have row_id, file_id, line_no and the required columns. A file's id is what the pattern finds in its
+    path, its lines are numbered from 1, and row_id grows with both. Quoted values may hold line breaks.
+    Files left out have file_id and missing_columns.
+    """
+    required = list(required)
+    found = _files_by_header(spark, path)
+    missing = [[c for c in required if c not in names] for names, _ in found]
+    left = [(file, lacks) for (_, files), lacks in zip(found, missing, strict=True) if lacks for file in files]
+    whole = [group for group, lacks in zip(found, missing, strict=True) if not lacks] or [(required, [])]
+
+    file_id = F.regexp_extract("file", file_id_pattern, 1).cast("long").alias("file_id")
+    rejected = spark.createDataFrame(left, "file STRING, missing_columns ARRAY<STRING>").select(file_id, "missing_columns")
+    lines = _read_groups(spark, path, whole, True, multi_line=True, null_tokens=True)
+    # A file with quoted line breaks is read by one task, so its lines are numbered without gaps.
+    lines = checkpoint(lines.select(F.col("_arrival.file_path").alias("file"), F.col("_arrival.line").alias("_line"), *required))
+    first = lines.groupBy("file").agg(F.min("_line").alias("_first"))
+    numbered = lines.join(first, "file").select(file_id, (F.col("_line") - F.col("_first") + 1).cast("int").alias("line_no"), *required)
+    return numbered.select((F.shiftleft("file_id", 32) + F.col("line_no")).alias("row_id"), "*"), rejected
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text lines of written files, for inspection (order is not kept)."""
     return spark.read.text(path)

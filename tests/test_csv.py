@@ -73,3 +73,24 @@ def test_one_file_without_a_required_column_fails(spark, scratch_dir):
     _land(scratch_dir, "b.csv", "name,mail\nPim,pim@x.org\n", 2000)
     with pytest.raises(MissingColumnsError, match="email.*b.csv"):
         read_csv(spark, scratch_dir, required=["email"])
+
+
+def test_files_without_a_required_column_are_set_aside(spark, scratch_dir):
+    # Made-up registrations: a value with a line break, two files with a bad header, one without a line.
+    texts = {
+        1: 'email,name,date_of_birth,signup_date,subscription_status\nona@x.org,"Ona\nMay",1990-02-03,NA,active\npim@x.org,Pim,,,\n',
+        2: "name,Email,date_of_birth,signup_date,subscription_status\nRoy,roy@x.org,1990-02-03,,active\n",
+        3: "name,email,signup_date\nSue,sue@x.org,\n",
+        4: "subscription_status,signup_date,date_of_birth,email,name\n",
+    }
+    for file_id, text in texts.items():
+        os.makedirs(f"{scratch_dir}/in/file_id={file_id}")
+        _land(f"{scratch_dir}/in/file_id={file_id}", "part.csv", text, 1000)
+    paths = layers.LayerPaths(f"{scratch_dir}/out")
+    for _ in range(2):
+        bronze = layers.csv_to_bronze_job(spark, f"{scratch_dir}/in", paths)
+        rows = [tuple(r) for r in bronze.orderBy("row_id").collect()]
+        assert [r[1:5] for r in rows] == [(1, 1, "Ona\nMay", "ona@x.org"), (1, 2, "Pim", "pim@x.org")]
+        assert rows[0][5:] == ("1990-02-03", None, "active") and rows[1][5:] == (None, None, None)
+        left = spark.read.parquet(f"{scratch_dir}/out/files_left_out").orderBy("file_id").collect()
+        assert [tuple(r) for r in left] == [(2, ["email"]), (3, ["date_of_birth", "subscription_status"])]

@@ -121,3 +121,23 @@ def test_ages_follow_the_calendar(spark, scratch_dir):
     assert publishing.refresh_ages_job(spark, scratch_dir, "2025-10-10").isEmpty()
     assert publishing.published(spark, scratch_dir) == now
     assert publishing.refresh_ages_job(spark, scratch_dir, None) is not None
+
+
+def test_a_stage_that_fails_twice_stops_the_chain_and_changes_nothing(spark, scratch_dir):
+    day = dt.date(2025, 1, 1)
+    attempts = publishing.refresh_with_retry_job(raw_rows(spark, PEOPLE), day, scratch_dir, 0, [("raw_to_bronze", 1)])
+    assert sorted(map(tuple, attempts.collect())) == [
+        ("bronze_to_silver", 1, "success", 2),
+        ("raw_to_bronze", 1, "failed", None),
+        ("raw_to_bronze", 2, "success", 5),
+        ("silver_to_gold", 1, "success", 11),
+    ]
+    before = publishing.published(spark, scratch_dir)
+    silver = contents(before.silver)
+    with pytest.raises(layers.StageFailed, match="bronze_to_silver"):
+        publishing.refresh_with_retry_job(raw_rows(spark, PEOPLE[:2]), day, scratch_dir, 0, [("bronze_to_silver", 1), ("bronze_to_silver", 2)])
+    now = publishing.published(spark, scratch_dir)
+    assert (now.silver, now.gold) == (before.silver, before.gold) and contents(now.silver) == silver
+    assert spark.read.parquet(now.bronze).count() == 2
+    log = {(r.task_id, r.try_number, r.state) for r in spark.read.parquet(f"{scratch_dir}/attempts").collect()}
+    assert log == {("raw_to_bronze", 1, "success"), ("bronze_to_silver", 1, "failed"), ("bronze_to_silver", 2, "failed")}

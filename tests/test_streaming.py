@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import tempfile
+
+import pytest
 
 from layercake.operators.cleaning import clean_columns
 from layercake.operators.report import gold_report
 from layercake.plans import layers
-from layercake.streaming import ingest, merge
+from layercake.streaming import ingest, merge, quarantine
 from tests.conftest import raw_rows
 
 D = dt.datetime
@@ -80,3 +84,43 @@ def test_batch_replayed_after_a_crash_is_not_doubled(spark, scratch_dir, monkeyp
     days = {r.signup_day: (r.on_time, r.late) for r in ingest.signup_day_counts(spark, sink).collect()}
     dated = clean_columns(layers.bronze_of(raw)).where("signup_date IS NOT NULL").count()
     assert sum(a + b for a, b in days.values()) == dated == 3  # rows 3 and 5 have no sign-up date
+
+
+def _quarantine_of(spark, rows):
+    return sorted(tuple(r) for r in layers.quarantine_job(layers.bronze_of(raw_rows(spark, rows)), tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect())
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_quarantine_follows_the_stream_in_any_order(spark, scratch_dir, seed):
+    # Made-up rows of few addresses that arrive in four files in random order, some of them twice.
+    rnd = random.Random(seed)
+    rows = [
+        (i, rnd.choice([None, "Ann"]), rnd.choice(["a@x.org", "b@x.org", "c@x.org", "d@x.org", "junk"]), rnd.choice(["NA", "NA", "1990-01-01"]), None, "active", D(2025, 1, 1 + i % 3))
+        for i in range(24)
+    ]
+    arriving = rnd.sample(rows, len(rows)) + rnd.sample(rows, 8)
+    landed = []
+    for batch in range(4):
+        part = arriving[batch * 8 : batch * 8 + 8]
+        landed += part
+        raw_rows(spark, part).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        sink = quarantine.run_quarantine(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
+        assert sorted(map(tuple, sink.table(spark).collect())) == _quarantine_of(spark, landed)
+
+
+def test_quarantine_batch_repeated_after_a_crash(spark, scratch_dir, monkeypatch):
+    raw_rows(spark, FIRST).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+    quarantine.run_quarantine(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
+    raw_rows(spark, SECOND).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+    whole = quarantine.QuarantineSink.__call__
+
+    def crash_at_the_end(sink, changes, batch_id):
+        whole(sink, changes, batch_id)
+        raise RuntimeError("driver stopped")
+
+    monkeypatch.setattr(quarantine.QuarantineSink, "__call__", crash_at_the_end)
+    with pytest.raises(Exception, match="driver stopped"):
+        quarantine.run_quarantine(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
+    monkeypatch.setattr(quarantine.QuarantineSink, "__call__", whole)
+    sink = quarantine.run_quarantine(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
+    assert sorted(map(tuple, sink.table(spark).collect())) == _quarantine_of(spark, FIRST + SECOND)

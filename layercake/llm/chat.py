@@ -84,16 +84,16 @@ def format_conversations(messages: DataFrame, paths_per_tree: int | None = 1) ->
     (start, end) of every text by the assistant, in code points of the conversation. Null roles and texts are empty.
     """
     texts = messages.select(F.col("id").alias("node"), escaped(F.col("role")).alias("role"), escaped(F.col("text")).alias("text"))
-    turns = reply_paths(messages, paths_per_tree).join(texts, "node").select("leaf", F.struct((-F.col("up")).alias("at"), "role", "text").alias("turn"))
-    paths = turns.groupBy("leaf").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
-    written = F.transform("turns", lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit(END)))
+    turns = reply_paths(messages, paths_per_tree).join(texts, "node").select("leaf", (-F.col("up")).alias("at"), "role", "text")
+    written = F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit(END))
     # The text of a turn ends where its closing mark begins.
-    ends = F.aggregate(written, F.array(F.lit(0)), lambda found, t: F.concat(found, F.array(F.element_at(found, -1) + F.length(t))))
-    spans = F.zip_with(
-        "turns", F.slice(F.col("_ends"), 2, F.size("turns")), lambda t, end: F.struct((end - len(END) - F.length(t["text"])).alias("start"), (end - len(END)).alias("end"), t["role"].alias("role"))
-    )
-    learned = F.transform(F.filter(spans, lambda s: s["role"] == LEARNED_ROLE), lambda s: F.struct(s["start"], s["end"]))
-    return paths.withColumn("_ends", ends).select("leaf", F.size("turns").cast("long").alias("n_turns"), F.array_join(written, "").alias("conversation"), learned.alias("loss_mask"))
+    so_far = Window.partitionBy("leaf").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turns = turns.withColumn("end", F.sum(F.length(written)).over(so_far).cast("int") - len(END))
+    turn = F.struct("at", written.alias("written"), (F.col("end") - F.length("text")).alias("start"), "end", (F.col("role") == LEARNED_ROLE).alias("learned"))
+    paths = turns.groupBy("leaf").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    learned = F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: F.struct(t["start"], t["end"]))
+    return paths.select("leaf", F.size("turns").cast("long").alias("n_turns"), F.array_join("turns.written", "").alias("conversation"), learned.alias("loss_mask"))
+
 
 
 def threads(conversations: DataFrame) -> DataFrame:

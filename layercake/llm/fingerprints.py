@@ -4,7 +4,8 @@ A rolling hash of the last seven bytes decides where a text is cut, so an edit m
 cuts near it. Each chunk gives one character of the signature. The block size sets how often
 cuts occur and is chosen so that a signature has about 64 characters; a second signature at
 twice the block size makes texts of half or double the length comparable. Fingerprints are
-"block size:signature:signature at twice the block size".
+"block size:signature:signature at twice the block size"; whatever the text, a signature has at
+most MOST_CUTS + 1 characters.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from layercake.llm.words import map_texts, mix, text_blocks, utf8
 WINDOW = 7
 LEAST_BLOCK = 3
 SIGNATURE_LENGTH = 64
+#: Only texts that repeat the same few bytes have so many cuts; they get a larger block size.
+MOST_CUTS = 4 * SIGNATURE_LENGTH
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -54,14 +57,23 @@ def fingerprint(data: np.ndarray) -> str:
     if not len(data):
         return f"{LEAST_BLOCK}::"
     rolling = _rolling(data)
+
+    def cuts_at(block: int) -> np.ndarray:
+        return np.flatnonzero(rolling % np.uint32(block) == block - 1)
+
     block = LEAST_BLOCK
     while block * SIGNATURE_LENGTH < len(data):
         block *= 2
     # Multiples of twice the block size are multiples of it, so the coarse cuts are among the fine ones.
-    cuts = np.flatnonzero(rolling % np.uint32(block) == block - 1)
+    cuts = cuts_at(block)
+    while len(cuts) > MOST_CUTS:
+        block *= 2
+        cuts = cuts_at(block) if block < 1 << 30 else cuts[:0]
     while len(cuts) < SIGNATURE_LENGTH // 2 and block > LEAST_BLOCK:
-        block //= 2
-        cuts = np.flatnonzero(rolling % np.uint32(block) == block - 1)
+        finer = cuts_at(block // 2)
+        if len(finer) > MOST_CUTS:
+            break
+        block, cuts = block // 2, finer
     coarse = cuts[rolling[cuts] % np.uint32(2 * block) == 2 * block - 1]
     return f"{block}:{_signature(data, cuts)}:{_signature(data, coarse)}"
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.llm.words import PLAIN, hashed_words, map_texts, text_blocks
+from layercake.sources.storage import checkpoint
 
 #: Bytes of benchmark text looked up in one pass; every task holds their windows, some 20 bytes for each.
 PASS_BYTES = 2_000_000
@@ -148,12 +149,12 @@ class Windows:
 MATCH = pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
-def _searched(docs: DataFrame, windows: Windows) -> DataFrame:
+def _searched(docs: DataFrame, windows: Windows, text_col: str) -> DataFrame:
     """The documents with the matches of one benchmark block added to their own."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words, rows = hashed_words(block.column("text"), PLAIN)
+        for block in text_blocks(batches, text_col):
+            words, rows = hashed_words(block.column(text_col), PLAIN)
             found, place = windows.places(words, rows)
             bounds = np.searchsorted(place, rows)
             matches = [
@@ -179,13 +180,14 @@ def benchmark_matches(
     docs = documents.drop("n_words", "n_hit", "matches").withColumns(
         {"n_words": F.lit(0).cast("long"), "matches": F.lit(None).cast("array<struct<item_id:string,start:long,end:long>>")}
     )
-    if text_col != "text":
-        docs = docs.drop("text").withColumnRenamed(text_col, "text")
     items = benchmark.select(F.col(item_col).cast("string").alias("item_id"), F.col(item_text_col).alias("text"))
     passes = items.agg(F.ceil(F.coalesce(F.sum(F.octet_length("text")), F.lit(1)) / PASS_BYTES)).first()[0]
     for i in range(max(1, passes)):
         own = items if passes <= 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
-        docs = _searched(docs, Windows(own.toArrow(), window))
+        docs = _searched(docs, Windows(own.toArrow(), window), text_col)
+        if passes > 1:
+            # One pass at a time: together they would hold all of the benchmark in every task.
+            docs = checkpoint(docs)
     # Matches ordered by their start; the words of each that no earlier one covers are counted.
     spans = F.array_sort(F.transform("matches", lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))))
     covered = F.aggregate(
@@ -193,8 +195,7 @@ def benchmark_matches(
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("upto")),
         lambda a, m: F.struct((a["n"] + F.greatest(F.lit(0), m["end"] - F.greatest(m["start"], a["upto"]))).alias("n"), F.greatest(a["upto"], m["end"]).alias("upto")),
     )["n"]
-    docs = docs.withColumn("n_hit", covered)
-    return docs if text_col == "text" else docs.withColumnRenamed("text", text_col)
+    return docs.withColumn("n_hit", covered)
 
 
 def is_contaminated(percent: int = 5) -> Column:

@@ -28,8 +28,10 @@ FORMATS = (
 )
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 #: Values in a credential context: after a name and a sign, or between user name and host of an address.
+#: A quoted value goes up to its closing quote; others may hold commas and semicolons that don't end a field.
 CONTEXT = re.compile(
-    r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_-]?key|auth[_-]?key|private[_-]?key)["']?[ \t]*(?::|=>?)[ \t]*["']?([^\s"'<>,;]{6,})"""
+    r"""(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[_-]?key|auth[_-]?key|private[_-]?key)["']?[ \t]*(?::|=>?)[ \t]*"""
+    r"""(?:"([^"\r\n]{6,})"|'([^'\r\n]{6,})'|["']?((?:[^\s"'<>,;]|[,;](?!\s|\Z|["']|[\w.-]+[ \t]*[:=])){6,}))"""
     r"""|://[^\s:/@]+:([^\s/@]{6,})@""",
     re.ASCII,
 )
@@ -118,7 +120,7 @@ def find_secrets(text: str, guesses: float = GUESSES) -> list[tuple[str, int, in
         found += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
     known = sorted((start, end) for _, start, end in found)
     for m in CONTEXT.finditer(text):
-        start, end = m.span(1 if m[1] else 2)
+        start, end = m.span(m.lastindex)
         # A known format may end inside the value; only what it covers whole is reported already.
         covered = start
         for a, b in known:

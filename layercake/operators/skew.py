@@ -3,9 +3,9 @@
 A placeholder address can hold a large share of all rows. A plain shuffle join on
 that key would send all of them to one task. Here every key with more rows than one
 task should take is split: its rows are spread over several salted partitions, and its
-per-key row is replicated to each salt. There is at most one such key for every
-``rows_per_task`` rows, so their list is a millionth of the input by default. Rows whose key is
-null match nothing and are spread over all partitions.
+per-key row is replicated to each salt. The short list of these keys is sent to every task, so
+rows are shuffled once, already split. Rows whose key is null match nothing and are spread over
+all partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 1_000_000
+#: So many keys are split at most, the largest first.
+MOST_SPLIT = 50_000
 
 
 def join_per_key(
@@ -36,8 +38,9 @@ def join_per_key(
     """
     salts = F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int")
     is_hot = F.col(count_col) > rows_per_task
-    # At most one row for every rows_per_task rows can pass is_hot.
-    hot = per_key.where(is_hot).select(F.col(key).alias("_hot_key"), salts.alias("_salts"))
+    # The limit bounds what is sent to every task; a key beyond it has less than a MOST_SPLIT-th of all rows.
+    hot = per_key.where(is_hot).orderBy(F.desc(count_col), key).limit(MOST_SPLIT)
+    hot = F.broadcast(hot.select(F.col(key).alias("_hot_key"), salts.alias("_salts")))
     null_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     salt_on = F.xxhash64(*[F.col(c) for c in (salt_by or rows.columns)])

@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layercake.llm.words import SPACED, hashed_words, map_texts, mix, text_blocks
+from layercake.llm.words import SPACED, giving_back, hashed_words, map_texts, mix, text_blocks
 from layercake.operators.graph import component_labels
 from layercake.sources.storage import checkpoint, fresh_folder, scratch_folder, write_table
 
@@ -46,8 +46,9 @@ BROADCAST_ROWS = 1_000_000
 #: Sets of one signature are compared in blocks of this many, which different tasks can take.
 BLOCK_SETS = 4096
 
-#: So many signatures are sorted at once.
+#: So many signatures are sorted at once where they are made, and where they meet.
 CHUNK = 300_000
+MET_AT_ONCE = 100_000
 
 _SEED = 0x632BE59BD9B4E019
 _MASK = (1 << 64) - 1
@@ -234,7 +235,7 @@ def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
                 every = np.frombuffer(part, np.uint64)
                 held.append((every >> np.uint64(16), (every & np.uint64(65535)).astype(np.int64) + start))
                 size += len(every)
-            if size > CHUNK:
+            if size > MET_AT_ONCE:
                 yield [np.concatenate(x) for x in zip(*held, strict=True)]
                 held, size = [], 0
         if held:
@@ -274,7 +275,7 @@ def _shared_signatures(packed: DataFrame, partitions: int) -> DataFrame:
         shared = documents > 2
         yield rows(sig=known[shared], documents=documents[shared], which=which[shared])
 
-    return packed.repartition(partitions, "slot").mapInArrow(search, "sig long, number long, lead long, documents long, which long")
+    return packed.repartition(partitions, "slot").mapInArrow(giving_back(search), "sig long, number long, lead long, documents long, which long")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, length: int, threshold: float) -> DataFrame:
@@ -388,7 +389,7 @@ def _cross_links(rows: DataFrame, threshold: float) -> DataFrame:
             if len(pairs):
                 yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return dealt.mapInArrow(search, "a long, b long").distinct()
+    return dealt.mapInArrow(giving_back(search), "a long, b long").distinct()
 
 
 def similar_documents(

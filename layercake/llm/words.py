@@ -57,21 +57,28 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def map_texts(documents: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
-    """mapInArrow in batches of bounded bytes: ten thousand long texts would fill a task's memory."""
-    conf = documents.sparkSession.conf
-    if _BATCH_SETTING not in conf.getAll:
-        conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+def giving_back(function: Callable) -> Callable:
+    """The same function of batches, after which its task's worker gives memory back to the system.
+
+    Workers live on for other tasks and would keep what the largest of them needed.
+    """
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        # Workers live on for other tasks; what this one no longer needs goes back to the system.
         pa.default_memory_pool().release_unused()
         release = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
         if release:
             release(0)
 
-    return documents.mapInArrow(bounded, schema)
+    return bounded
+
+
+def map_texts(documents: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """mapInArrow in batches of bounded bytes: ten thousand long texts would fill a task's memory."""
+    conf = documents.sparkSession.conf
+    if _BATCH_SETTING not in conf.getAll:
+        conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    return documents.mapInArrow(giving_back(function), schema)
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

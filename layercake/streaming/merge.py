@@ -1,17 +1,16 @@
 """Landing stream -> per-e-mail merge state -> silver and gold.
 
-The merge is a streaming aggregation: per e-mail, the earliest row's line columns
-and, per value column, the (row_id, value) pair with the smallest row_id among
-non-null values. Spark keeps that state in its checkpointed state store and
-pre-aggregates each batch on the map side, so a hot address costs one partial row
-per task. Because the smallest row_id wins, a row arriving in a later batch with a
-smaller row_id still wins, and merging a row twice changes nothing.
-
-In update mode each batch emits the records it changed. The sink appends them to a
-record log (its own ``batch_id`` partition, overwritten if the batch is replayed)
-and turns them into gold deltas: +1 for the cell a record is in now, -1 for the
-cell its previous version was in, so a record whose status or birth date is filled
-later moves between cells. Gold is the sum of the deltas.
+Each batch is merged by itself first: per e-mail, the earliest row's line columns and, per
+value column, the (row_id, value) pair with the smallest row_id among non-null values. These
+partial states are appended to a state table, each batch in its own ``batch_id`` partition,
+which is overwritten if the batch is replayed. An e-mail's state is the minimum of its partial
+states. So a row arriving in a later batch with a smaller row_id still wins, and merging a row
+twice changes nothing.
+
+Gold is the sum of deltas: a batch adds 1 to the cell of each record it touches, and where the
+e-mail was known before, takes 1 from the cell its record was in. So a record whose status or
+birth date is filled later moves between cells. Only the state of the batch's own e-mails is
+looked up for this.
 """
 
 from __future__ import annotations
@@ -24,7 +23,8 @@ from layercake.operators.cleaning import clean_columns, land_bronze
 from layercake.operators.dedup import LINE_COLUMNS, VALUE_COLUMNS
 from layercake.operators.ordering import signup_order, with_position
 from layercake.operators.report import REPORT_STATUSES, bands
-from layercake.streaming.ingest import _exists, _write_batch, read_landing
+from layercake.sources.storage import table_if_any
+from layercake.streaming.ingest import _write_batch, read_landing
 
 SILVER_COLUMNS = (
     "position",
@@ -42,7 +42,7 @@ SILVER_COLUMNS = (
 
 
 def merge_state(cleaned: DataFrame) -> DataFrame:
-    """Per e-mail merge state as an aggregation (works on batch and streaming frames)."""
+    """Merge state per e-mail of the given rows."""
     first = F.min(F.struct(*[F.col(c) for c in LINE_COLUMNS])).alias("_first")
     vals = [
         F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("row_id").alias("rid"), F.col(c).alias("v")))).alias(f"_{c}")
@@ -59,23 +59,46 @@ def records_of(state: DataFrame) -> DataFrame:
     )
 
 
-def _cell(df: DataFrame, as_of) -> DataFrame:
-    complete = F.col("name").isNotNull() & F.col("date_of_birth").isNotNull()
-    band = age_band_index(age_years(F.col("date_of_birth"), as_of))
-    counted = complete & band.isNotNull() & F.col("subscription_status").isin(*REPORT_STATUSES)
-    return df.select("email", F.when(counted, band).alias("band_index"), F.when(counted, F.col("subscription_status")).alias("status"))
+STATE_COLUMNS = ("_first", *[f"_{c}" for c in VALUE_COLUMNS])
+#: What decides the cell of gold that a record is counted in.
+CELL_COLUMNS = ("name", "date_of_birth", "subscription_status")
+
+
+def _cell(as_of, prefix: str) -> F.Column:
+    """The (band_index, status) in which a state is counted, or null; its columns start with ``prefix``."""
+    name, birth, status = (F.col(f"{prefix}{c}") for c in CELL_COLUMNS)
+    band = age_band_index(age_years(birth.getField("v"), as_of))
+    counted = name.isNotNull() & band.isNotNull() & status.getField("v").isin(*REPORT_STATUSES)
+    return F.when(counted, F.struct(band.alias("band_index"), status.getField("v").alias("status")))
+
+
+def cell_deltas(new: DataFrame, earlier: DataFrame | None, as_of) -> DataFrame:
+    """(band_index, status, delta): how a batch's partial states change gold, given those of earlier batches."""
+    # Of the name only its presence counts.
+    narrow = {"name": F.col("_name.rid"), **{c: F.col(f"_{c}") for c in CELL_COLUMNS[1:]}}
+    added = new.select("email", *[c.alias(f"n_{k}") for k, c in narrow.items()])
+    changes = added.select(_cell(as_of, "n_").alias("cell"), F.lit(1).alias("delta"))
+    if earlier is not None:
+        # For e-mails known before: the cell they are in now, less the one above and the one they were in.
+        known = earlier.select("email", *[c.alias(f"o_{k}") for k, c in narrow.items()]).join(added, "email")
+        known = known.groupBy("email").agg(*[F.min(f"{p}_{c}").alias(f"{p}_{c}") for p in "on" for c in CELL_COLUMNS])
+        known = known.withColumns({f"m_{c}": F.least(f"o_{c}", f"n_{c}") for c in CELL_COLUMNS})
+        moves = [F.struct(_cell(as_of, f"{p}_").alias("cell"), F.lit(d).alias("delta")) for p, d in (("m", 1), ("n", -1), ("o", -1))]
+        changes = changes.unionByName(known.select(F.inline(F.array(*moves))))
+    counts = changes.where(F.col("cell").isNotNull()).groupBy("cell.band_index", "cell.status")
+    return counts.agg(F.sum("delta").cast("long").alias("delta"))
 
 
 class MergeSink:
-    """foreachBatch sink: record log and gold deltas under ``root``."""
+    """foreachBatch sink for cleaned rows: merge state and gold deltas under ``root``."""
 
     def __init__(self, root: str, as_of):
         self.root = root.rstrip("/")
         self.as_of = as_of
 
     @property
-    def records(self) -> str:
-        return f"{self.root}/records"
+    def state(self) -> str:
+        return f"{self.root}/state"
 
     @property
     def deltas(self) -> str:
@@ -85,36 +108,22 @@ class MergeSink:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        now = records_of(changed).withColumn("batch_id", F.lit(batch_id)).cache()
-        try:
-            new_cells = _cell(now, self.as_of).withColumn("delta", F.lit(1))
-            if _exists(spark, self.records):
-                log = spark.read.parquet(self.records).where(F.col("batch_id") < F.lit(batch_id))
-                touched = log.join(now.select("email"), "email", "left_semi")
-                before = touched.groupBy("email").agg(F.max_by(F.struct(*[c for c in touched.columns if c != "email"]), "batch_id").alias("r"))
-                before = before.select("email", "r.*")
-                old_cells = _cell(before, self.as_of).withColumn("delta", F.lit(-1))
-                cells = new_cells.unionByName(old_cells)
-            else:
-                cells = new_cells
-            deltas = (
-                cells.where(F.col("band_index").isNotNull())
-                .groupBy("band_index", "status")
-                .agg(F.sum("delta").cast("long").alias("delta"))
-                .withColumn("batch_id", F.lit(batch_id))
-            )
-            _write_batch(now, self.records)
-            _write_batch(deltas, self.deltas)
-            gold_from_deltas(spark, self).coalesce(1).write.mode("overwrite").parquet(self.gold)
-        finally:
-            now.unpersist()
+    def __call__(self, cleaned: DataFrame, batch_id: int) -> None:
+        spark = cleaned.sparkSession
+        _write_batch(merge_state(cleaned).withColumn("batch_id", F.lit(batch_id)), self.state)
+        state = table_if_any(spark, self.state)
+        if state is not None:
+            earlier = state.where(F.col("batch_id") < batch_id) if batch_id else None
+            deltas = cell_deltas(state.where(F.col("batch_id") == batch_id), earlier, self.as_of)
+            _write_batch(deltas.withColumn("batch_id", F.lit(batch_id)), self.deltas)
+        gold_from_deltas(spark, self).coalesce(1).write.mode("overwrite").parquet(self.gold)
 
 
 def gold_from_deltas(spark: SparkSession, sink: MergeSink) -> DataFrame:
     """Gold (11 bands, active, inactive, total) as the sum of all batch deltas."""
-    d = spark.read.parquet(sink.deltas)
+    d = table_if_any(spark, sink.deltas)
+    if d is None:  # no row so far has a valid address
+        d = spark.createDataFrame([], "band_index INT, status STRING, delta LONG")
     per_band = d.groupBy("band_index").agg(
         *[F.sum(F.when(F.col("status") == F.lit(s), F.col("delta")).otherwise(F.lit(0))).alias(s) for s in REPORT_STATUSES]
     )
@@ -126,11 +135,9 @@ def gold_from_deltas(spark: SparkSession, sink: MergeSink) -> DataFrame:
 def run_merge(spark: SparkSession, landing_dir: str, root: str, as_of, files_per_batch: int = 1) -> MergeSink:
     """Merge every file landed so far into the state (resuming from the checkpoint)."""
     sink = MergeSink(root, as_of)
-    cleaned = clean_columns(land_bronze(read_landing(spark, landing_dir, files_per_batch)))
+    cleaned = clean_columns(land_bronze(read_landing(spark, landing_dir, files_per_batch), dedupe=False))
     q = (
-        merge_state(cleaned)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
+        cleaned.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{sink.root}/_checkpoints/merge")
         .trigger(availableNow=True)
         .start()
@@ -140,10 +147,9 @@ def run_merge(spark: SparkSession, landing_dir: str, root: str, as_of, files_per
 
 
 def current_records(spark: SparkSession, sink: MergeSink) -> DataFrame:
-    """The latest version of every record in the log."""
-    log = spark.read.parquet(sink.records)
-    latest = log.groupBy("email").agg(F.max_by(F.struct(*[c for c in log.columns if c not in ("email", "batch_id")]), "batch_id").alias("r"))
-    return latest.select("email", "r.*")
+    """One record per e-mail, merged from the partial states of all batches."""
+    state = spark.read.parquet(sink.state)
+    return records_of(state.groupBy("email").agg(*[F.min(c).alias(c) for c in STATE_COLUMNS]))
 
 
 def silver_of_stream(spark: SparkSession, sink: MergeSink) -> DataFrame:
@@ -151,4 +157,3 @@ def silver_of_stream(spark: SparkSession, sink: MergeSink) -> DataFrame:
     rec = current_records(spark, sink).where(F.col("name").isNotNull() & F.col("date_of_birth").isNotNull())
     rec = rec.withColumn("age", age_years(F.col("date_of_birth"), sink.as_of))
     return with_position(rec, signup_order()).select(*SILVER_COLUMNS)
-

@@ -56,6 +56,24 @@ def test_restart_gives_the_batch_result(spark, scratch_dir):
     assert hours == {D(2025, 1, 1, 9): 3, D(2025, 1, 2, 9): 1, D(2025, 1, 2, 10): 1}
 
 
+def test_gold_follows_records_from_an_empty_start(spark, scratch_dir):
+    # Made-up rows: none with a valid address, then a shared address without a status, then its status.
+    landings = [
+        [(1, "Ann", "junk", "1990-01-01", None, "active")],
+        [(i, "Bo", "bo@x.org", "1990-01-01", None, None) for i in range(2, 50)],
+        [(50, None, "bo@x.org", None, None, "inactive"), (51, "Cy", "cy@x.org", "1990-01-01", None, "active")],
+        [(0, None, "bo@x.org", "1950-01-01", None, "active")],
+    ]
+    counts = []
+    for rows in landings:
+        raw_rows(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        sink = merge.run_merge(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", "2025-04-10")
+        counts.append({r.age_group: (r.active, r.inactive) for r in spark.read.parquet(sink.gold).collect() if r.total})
+    assert counts == [{}, {}, {"31-40": (1, 1)}, {"31-40": (1, 0), "71-80": (1, 0)}]
+    # However many rows an address has in a batch, its state grows by one.
+    assert spark.read.parquet(sink.state).count() == 4
+
+
 def test_batch_replayed_after_a_crash_is_not_doubled(spark, scratch_dir, monkeypatch):
     landing = f"{scratch_dir}/landing"
     raw_rows(spark, FIRST).coalesce(1).write.mode("append").parquet(landing)

@@ -142,3 +142,13 @@ def test_quarantine_batch_repeated_after_a_crash(spark, scratch_dir, monkeypatch
     monkeypatch.setattr(quarantine.QuarantineSink, "__call__", whole)
     sink = quarantine.run_quarantine(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
     assert sorted(map(tuple, sink.table(spark).collect())) == _quarantine_of(spark, FIRST + SECOND)
+
+
+def test_quarantine_keeps_one_row_per_address_and_batch(spark, scratch_dir):
+    # Made-up rows of one shared address; the earliest arrives last.
+    for ids in (range(10, 60), range(60, 90), range(5, 6)):
+        raw_rows(spark, [(i, None, "a@x.org", "1990-01-01", None, "active") for i in ids]).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        sink = quarantine.run_quarantine(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out")
+    heads = spark.read.parquet(f"{scratch_dir}/out/heads").orderBy("batch_id").collect()
+    assert [(h.row_id, h.replaced and h.replaced.row_id) for h in heads] == [(10, None), (10, None), (5, 10)]
+    assert sorted(r.row_id for r in sink.table(spark).where("reason = 'merged'").collect()) == list(range(10, 90))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import tempfile
 
@@ -74,6 +75,17 @@ def test_gold_follows_records_from_an_empty_start(spark, scratch_dir):
     assert spark.read.parquet(sink.state).count() == 4
 
 
+def test_silver_comes_from_the_state_table_alone(spark, scratch_dir):
+    # Made-up rows: the second landing fills in the birth date.
+    for row in [(2, "Ann", "ann@x.org", None, None, "active"), (3, "Eve", "ann@x.org", "1990-01-01", None, None)]:
+        raw_rows(spark, [row]).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        merge.run_merge(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", "2025-04-10")
+    # The checkpoint keeps the stream's progress, and no second copy of the state.
+    assert not os.path.exists(f"{scratch_dir}/out/_checkpoints/merge/state")
+    silver = merge.silver_of_stream(spark, merge.MergeSink(f"{scratch_dir}/out", "2025-04-10")).collect()
+    assert [(r.row_id, r.name, r.age, r.subscription_status) for r in silver] == [(2, "ann", 35, "active")]
+
+
 def test_batch_replayed_after_a_crash_is_not_doubled(spark, scratch_dir, monkeypatch):
     landing = f"{scratch_dir}/landing"
     raw_rows(spark, FIRST).coalesce(1).write.mode("append").parquet(landing)

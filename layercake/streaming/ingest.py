@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from layercake.functions import text
 from layercake.operators.cleaning import land_bronze, with_parsed_dates
+from layercake.sources.storage import table_if_any
 from layercake.sources.tables import RAW_USERS_SCHEMA
 
 LATE_AFTER_DAYS = 7
+#: A landing day with more rows in a batch is written by several tasks.
+ROWS_PER_FILE = 250_000
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -42,10 +45,18 @@ def _write_batch(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("bat
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def fresh_rows(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """One row per arrival id that isn't among ``earlier``, with each landing day's rows in few tasks.
+
+    Copies of a row have its landing day, so they meet where the day is written: the rows are shuffled
+    once, and a day becomes a few files however many tasks there are.
+    """
+    if earlier is not None:
+        rows = rows.join(earlier.select("row_id"), "row_id", "left_anti")
+    largest = rows.groupBy("landing_day").count().agg(F.max("count")).first()[0] or 0
+    part = F.pmod(F.hash("row_id"), F.lit(-(-largest // ROWS_PER_FILE) or 1))
+    dealt = rows.withColumn("_part", part).repartition("landing_day", "_part")
+    return dealt.dropDuplicates(["landing_day", "_part", "row_id"]).drop("_part")
 
 
 class IngestSink:
@@ -68,24 +79,21 @@ class IngestSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = land_bronze(batch).withColumn("landing_day", F.to_date("landed_at"))
-        if _exists(spark, self.bronze):
+        rows = land_bronze(batch, dedupe=False).withColumn("landing_day", F.to_date("landed_at"))
+        earlier = table_if_any(spark, self.bronze)
+        if earlier is not None:
             days = [r.landing_day for r in rows.select("landing_day").distinct().collect()]  # days in one batch
-            earlier = (
-                spark.read.parquet(self.bronze)
-                .where((F.col("batch_id") < F.lit(batch_id)) & F.col("landing_day").isin(days))
-                .select("row_id")
-            )
-            rows = rows.join(earlier, "row_id", "left_anti")
-        fresh = rows.withColumn("batch_id", F.lit(batch_id)).cache()
-        try:
-            # Partitioned by landing day first, so a later batch's replay check reads only
-            # the folders of its own landing days.
-            _write_batch(fresh, self.bronze, ("landing_day", "batch_id"))
+            earlier = earlier.where((F.col("batch_id") < F.lit(batch_id)) & F.col("landing_day").isin(days))
+            # Most batches bring days of their own, and then no row can be a replay of an earlier batch's.
+            earlier = None if earlier.isEmpty() else earlier
+        # Partitioned by landing day first, so a later batch's replay check reads only
+        # the folders of its own landing days.
+        _write_batch(fresh_rows(rows, earlier).withColumn("batch_id", F.lit(batch_id)), self.bronze, ("landing_day", "batch_id"))
+        bronze = table_if_any(spark, self.bronze)
+        if bronze is not None:
+            fresh = bronze.where(F.col("batch_id") == batch_id)
             _write_batch(self._hour_deltas(fresh), self.hours)
             _write_batch(self._signup_day_deltas(fresh), self.signup_days)
-        finally:
-            fresh.unpersist()
 
     @staticmethod
     def _hour_deltas(fresh: DataFrame) -> DataFrame:

@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.functions import text
-from layercake.operators.cleaning import land_bronze, with_parsed_dates
+from layercake.operators.cleaning import land_bronze, with_clean_email, with_parsed_dates
 from layercake.sources.storage import table_if_any
 from layercake.sources.tables import RAW_USERS_SCHEMA
 
@@ -97,9 +96,10 @@ class IngestSink:
 
     @staticmethod
     def _hour_deltas(fresh: DataFrame) -> DataFrame:
-        valid = text.email_clean(F.col("email")).isNotNull()
-        return fresh.groupBy(F.date_trunc("hour", "landed_at").cast("timestamp_ntz").alias("landing_hour"), "batch_id").agg(
-            F.count(F.lit(1)).alias("lines"), F.count(F.when(valid, F.lit(1))).alias("valid_email_lines")
+        # Step by step: as one expression, each step would repeat those before it.
+        cleaned = with_clean_email(fresh.select("landed_at", "email", "batch_id"))
+        return cleaned.groupBy(F.date_trunc("hour", "landed_at").cast("timestamp_ntz").alias("landing_hour"), "batch_id").agg(
+            F.count(F.lit(1)).alias("lines"), F.count("email").alias("valid_email_lines")
         )
 
     @staticmethod

@@ -164,3 +164,13 @@ def test_quarantine_keeps_one_row_per_address_and_batch(spark, scratch_dir):
     heads = spark.read.parquet(f"{scratch_dir}/out/heads").orderBy("batch_id").collect()
     assert [(h.row_id, h.replaced and h.replaced.row_id) for h in heads] == [(10, None), (10, None), (5, 10)]
     assert sorted(r.row_id for r in sink.table(spark).where("reason = 'merged'").collect()) == list(range(10, 90))
+
+
+def test_bronze_has_few_files_for_a_landing_day(spark, scratch_dir):
+    # Made-up rows of two days, each twice, in files that mix the days.
+    rows = [(i, "Ann", f"a{i}@x.org", "1990-01-01", None, "active", D(2025, 1, 1 + i % 2)) for i in range(200)] * 2
+    raw_rows(spark, rows).repartition(4).write.parquet(f"{scratch_dir}/landing")
+    sink = ingest.run_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", 4)
+    bronze = spark.read.parquet(sink.bronze)
+    assert bronze.count() == 200
+    assert len(bronze.inputFiles()) == 2

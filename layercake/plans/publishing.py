@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.functions.dates import DEFAULT_AS_OF, age_band, age_years
-from layercake.operators.cleaning import clean_columns, require_columns, with_clean_email
+from layercake.operators.cleaning import clean_columns, land_bronze, require_columns, with_clean_email
 from layercake.operators.dedup import merge_duplicates
 from layercake.operators.suppression import address_digest, without_addresses, without_suppressed
 from layercake.plans import sqltext as S
@@ -28,7 +28,6 @@ from layercake.plans.layers import (
     STAGES,
     LayerPaths,
     StageFailed,
-    bronze_of,
     bronze_to_silver_job,
     landed_through,
     positioned_silver,
@@ -102,8 +101,11 @@ def layer_checks(raw: DataFrame, paths: PublishedLayers, as_of=DEFAULT_AS_OF, kn
     spark = raw.sparkSession
     bronze, silver, gold = (spark.read.parquet(p) for p in (paths.bronze, paths.silver, paths.gold))
     cleaned = clean_columns(bronze)
-    set_aside = row_fates(cleaned, merge_duplicates(cleaned)).where(F.col("reason") != "kept").count()
-    known = silver_of(bronze_of(landed_through(raw, known_day)), as_of).select("email", F.lit(1).alias("known"))
+    # A row's fate depends on which values are there, not on what they are.
+    marks = cleaned.select("row_id", "email", *[F.when(F.col(c).isNotNull(), True).alias(c) for c in ("name", "date_of_birth")])
+    set_aside = row_fates(marks, merge_duplicates(marks)).where(F.col("reason") != "kept").count()
+    # Replayed copies don't change the merge.
+    known = silver_of(land_bronze(landed_through(raw, known_day), dedupe=False), as_of).select("email", F.lit(1).alias("known"))
     kept = known.join(silver.select("email", F.lit(1).alias("there")), "email", "left").agg(F.count("known"), F.count("there")).first()
     rows, users = bronze.count(), silver.count()
     counted = (F.col("age") >= 0) & (F.col("age") < 110) & F.col("subscription_status").isin("active", "inactive")

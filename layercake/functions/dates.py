@@ -76,23 +76,6 @@ BAND_LABELS = (
 DEFAULT_AS_OF = "2025-04-10"
 
 
-def _int(c: Column) -> Column:
-    return c.try_cast("int")
-
-
-def _ts(y: Column, m: Column, d: Column, hh=None, mi=None, ss=None) -> Column:
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(
-        _int(y),
-        _int(m),
-        _int(d),
-        zero if hh is None else _int(hh),
-        zero if mi is None else _int(mi),
-        # Second 60 would roll over into the next minute.
-        zero if ss is None else F.when(_int(ss) < 60, _int(ss)),
-    )
-
-
 def _field(s: Column, sep: str, i: int) -> Column:
     """Field ``i`` of a value split on a one-character separator (-1 for the last)."""
     if i == 0:
@@ -103,59 +86,50 @@ def _field(s: Column, sep: str, i: int) -> Column:
 
 
 def _candidates(s: Column) -> list[tuple[str, Column, Column]]:
-    """(form name, match condition, parsed timestamp) for each accepted layout.
+    """(form name, match condition, the value written as yyyy-M-d with its time of day) for each accepted layout.
 
-    ``s`` is the stripped value. Fields of the common layouts are cut with
-    substring_index, which needs no regular expression; the regular expression only
-    decides the layout.
+    ``s`` is the stripped value. The regular expression only decides the layout; fields are cut
+    with substring_index, which needs none.
     """
 
-    def dash(i: int) -> Column:
-        return _field(s, "-", i)
-
-    def slash(i: int) -> Column:
-        return _field(s, "/", i)
+    def slash(*places: int) -> Column:
+        return F.concat_ws("-", *[_field(s, "/", i) for i in places])
 
-    date_time = F.split(s, "[-T :]")
-    words = F.split(s, ",? ")
-    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), words[0])
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(s, 1, 3))
     return [
-        (FORM_ISO, s.rlike(_RX_ISO), _ts(dash(0), dash(1), dash(-1))),
-        (
-            FORM_ISO_SPACE_TIME,
-            s.rlike(_RX_ISO_SPACE),
-            _ts(date_time[0], date_time[1], date_time[2], date_time[3], date_time[4], date_time[5]),
-        ),
-        (
-            FORM_ISO_T_TIME,
-            s.rlike(_RX_ISO_T),
-            _ts(date_time[0], date_time[1], date_time[2], date_time[3], date_time[4], date_time[5]),
-        ),
-        (FORM_SLASH_YMD, s.rlike(_RX_SLASH_YMD), _ts(slash(0), slash(1), slash(-1))),
-        (FORM_MDY, s.rlike(_RX_SLASH_XYZ), _ts(slash(-1), slash(0), slash(1))),
-        (FORM_DMY, s.rlike(_RX_SLASH_XYZ), _ts(slash(-1), slash(1), slash(0))),
-        (FORM_COMPACT, s.rlike(_RX_COMPACT), _ts(F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))),
-        (FORM_MONTH_NAME, s.rlike(_RX_MONTH_NAME), _ts(words[2], month_no.cast("string"), words[1])),
+        (FORM_ISO, s.rlike(_RX_ISO), s),
+        (FORM_ISO_SPACE_TIME, s.rlike(_RX_ISO_SPACE), s),
+        (FORM_ISO_T_TIME, s.rlike(_RX_ISO_T), s),
+        (FORM_SLASH_YMD, s.rlike(_RX_SLASH_YMD), slash(0, 1, -1)),
+        (FORM_MDY, s.rlike(_RX_SLASH_XYZ), slash(-1, 0, 1)),
+        (FORM_DMY, s.rlike(_RX_SLASH_XYZ), slash(-1, 1, 0)),
+        (FORM_COMPACT, s.rlike(_RX_COMPACT), F.concat_ws("-", F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))),
+        (FORM_MONTH_NAME, s.rlike(_RX_MONTH_NAME), F.concat_ws("-", _field(s, " ", -1), month_no.cast("string"), F.rtrim(_field(s, " ", 1), F.lit(",")))),
     ]
 
 
+def _timestamp(text: Column) -> Column:
+    """The timestamp of a value written as yyyy-M-d, or null where there is no such day or time."""
+    return text.try_cast("timestamp_ntz")
+
+
 def _in_range(ts: Column) -> Column:
     d = F.to_date(ts)
     return (d >= F.lit(EARLIEST_DATE)) & (d <= F.lit(LATEST_DATE))
 
 
 def parse_stripped(s: Column) -> Column:
-    """The timestamp of a stripped value, before the range check."""
-    cands = _candidates(s)
-    parsed = None
-    for name, cond, ts in cands:
+    """The timestamp of a stripped value, before the range check.
+
+    All layouts share one conversion, which keeps the generated code small enough for the JVM to compile.
+    """
+    text = day_first = None
+    for name, cond, value in _candidates(s):
         if name == FORM_DMY:
-            continue
-        if name == FORM_MDY:
-            dmy = next(t for n, _, t in cands if n == FORM_DMY)
-            ts = F.coalesce(ts, dmy)
-        parsed = F.when(cond, ts) if parsed is None else parsed.when(cond, ts)
-    return parsed
+            day_first = F.when(cond, value)
+        else:
+            text = F.when(cond, value) if text is None else text.when(cond, value)
+    return F.coalesce(_timestamp(text), _timestamp(day_first))
 
 
 def in_range(ts: Column) -> Column:
@@ -177,9 +151,9 @@ def date_coerce(c: Column) -> Column:
 def form_of(original: Column, s: Column, parsed: Column) -> Column:
     """Layout name of a value, from its stripped text and date_coerce result."""
     out = F.when(original.isNull(), F.lit("null")).when(parsed.isNull(), F.lit(UNPARSED))
-    for name, cond, ts in _candidates(s):
+    for name, cond, value in _candidates(s):
         if name == FORM_MDY:
-            out = out.when(cond & ts.isNotNull(), F.lit(name))
+            out = out.when(cond & _timestamp(value).isNotNull(), F.lit(name))
         else:
             out = out.when(cond, F.lit(name))
     return out.otherwise(F.lit(UNPARSED))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from layercake.functions import dates
+from layercake.operators.cleaning import with_parsed_dates
 
 D = dt.datetime
 PARSE = [
@@ -41,6 +43,13 @@ def test_date_coerce_cases(spark):
     assert got == [w for _, w in PARSE]
 
 
+def test_parsing_both_dates_is_code_that_the_jvm_compiles(spark, capsys):
+    df = spark.createDataFrame([("1990-01-31", "02/03/2025")], "date_of_birth STRING, signup_date STRING")
+    with_parsed_dates(df).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # longer methods are interpreted, many times slower
+
+
 def test_date_form_names(spark):
     values = ["1990-01-31", "02/03/1990", "31/01/1990", "Jan 31, 1990", "19900131", "junk", None, "1990-02-30"]
     want = ["yyyy-M-d", "M/d/yyyy", "d/M/yyyy", "Mon d, yyyy", "yyyyMMdd", "unparsed", "null", "unparsed"]

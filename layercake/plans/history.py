@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from layercake.functions.dates import age_years, ntz
 from layercake.functions.text import strip_ws
 from layercake.operators.changes import value_changes
-from layercake.operators.cleaning import clean_columns, land_bronze, require_columns, with_clean_email
+from layercake.operators.cleaning import REQUIRED_COLUMNS, clean_columns, land_bronze, require_columns, with_clean_email
 from layercake.operators.dedup import LINE_COLUMNS, VALUE_COLUMNS
 from layercake.operators.history import daily_states, gold_history, silver_versions
 from layercake.operators.ordering import signup_order, with_position
@@ -30,7 +30,6 @@ from layercake.plans.layers import (
     STAGES,
     LayerPaths,
     StageFailed,
-    bronze_of,
     bronze_table,
     bronze_to_silver_job,
     landed_through,
@@ -250,7 +249,7 @@ def silver_upsert_job(raw: DataFrame, day, root: str, as_of, buckets: int = STAT
     """
     spark = raw.sparkSession
     day = _day(day)
-    require_columns(raw)
+    require_columns(raw, ("row_id", *REQUIRED_COLUMNS))
     raw = without_suppressed(raw, LayerPaths(root).suppressed)
     before = day - dt.timedelta(days=1)
     start = dt.datetime.combine(day, dt.time())
@@ -259,9 +258,10 @@ def silver_upsert_job(raw: DataFrame, day, root: str, as_of, buckets: int = STAT
     if table_if_any(spark, prev_path) is not None:
         prev = read_state(spark, prev_path, buckets)
     else:
-        prev = write_state(merge_state_of(clean_columns(bronze_of(earlier))), prev_path, buckets)
+        # Replayed copies don't change the merge, so rows needn't meet on their ids first.
+        prev = write_state(merge_state_of(clean_columns(land_bronze(earlier, dedupe=False))), prev_path, buckets)
     todays = landed_through(raw, day).where(F.col("landed_at") >= ntz(start))
-    fresh = merge_state_of(clean_columns(bronze_of(todays))).repartition(buckets, "email")
+    fresh = merge_state_of(clean_columns(land_bronze(todays, dedupe=False))).repartition(buckets, "email")
     path = f"{root}/state/day={day.isoformat()}/{_rows_mark(landed_through(raw, day))}"
     state = write_state(merge_states(prev, fresh), path, buckets)
     silver = with_position(silver_from_state(state, as_of), signup_order())

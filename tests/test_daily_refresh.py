@@ -88,3 +88,18 @@ def test_kept_state_gives_way_to_late_arrivals(spark, scratch_dir):
     late = (5, "Eve", "eve@x.org", "1985-01-01", None, "active", D(2025, 1, 1, 11))
     assert emails([*ROWS, late]) == {"ann@x.org", "bo@x.org", "eve@x.org"}
     assert emails(ROWS) == {"ann@x.org", "bo@x.org"}
+
+
+def test_upsert_brings_rows_together_by_address_only(spark, scratch_dir, monkeypatch):
+    plans, write = [], history.write_state
+
+    def recorded(state, path, buckets):
+        plans.append(state._jdf.queryExecution().optimizedPlan().toString())
+        return write(state, path, buckets)
+
+    monkeypatch.setattr(history, "write_state", recorded)
+    ann = (1, "Ann", "ann@x.org", "1990-01-01", None, "active", D(2025, 1, 1, 9))
+    bob = (2, "Bob", "bob@x.org", "1991-01-01", None, "active", D(2025, 1, 2, 9))
+    silver = history.silver_upsert_job(raw_rows(spark, [ann, ann, bob, bob]), dt.date(2025, 1, 2), scratch_dir, "2025-01-03")
+    assert sorted(r.row_id for r in silver.collect()) == [1, 2]
+    assert len(plans) == 2 and not any("Aggregate [row_id" in plan for plan in plans)

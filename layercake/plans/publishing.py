@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from layercake.functions.dates import DEFAULT_AS_OF, age_band, age_years
 from layercake.operators.cleaning import clean_columns, land_bronze, require_columns, with_clean_email
-from layercake.operators.dedup import merge_duplicates
 from layercake.operators.suppression import address_digest, without_addresses, without_suppressed
 from layercake.plans import sqltext as S
 from layercake.plans.layers import (
@@ -32,8 +31,6 @@ from layercake.plans.layers import (
     landed_through,
     positioned_silver,
     raw_to_bronze_job,
-    row_fates,
-    silver_of,
     silver_to_gold_job,
 )
 from layercake.sources.storage import data_key, table_if_any, workspace, write_table
@@ -90,7 +87,17 @@ def publish(spark: SparkSession, root: str, layers: PublishedLayers) -> None:
 # ---------------------------------------------------------------- guarded refresh
 
 
-def layer_checks(raw: DataFrame, paths: PublishedLayers, as_of=DEFAULT_AS_OF, known_day: dt.date = LAST_DAY - dt.timedelta(days=1)) -> DataFrame:
+def complete_addresses(bronze: DataFrame) -> DataFrame:
+    """(email, rows, complete) per cleaned address: its rows, and whether they have a name and a birth date among them.
+
+    Rows without a valid address are counted under null.
+    """
+    has = {c: F.max(F.col(c).isNotNull()) for c in ("name", "date_of_birth")}
+    cleaned = clean_columns(bronze.select("email", *has))
+    return cleaned.groupBy("email").agg(F.count(F.lit(1)).alias("rows"), (has["name"] & has["date_of_birth"]).alias("complete"))
+
+
+def layer_checks(raw: DataFrame, paths: PublishedLayers, known_day: dt.date = LAST_DAY - dt.timedelta(days=1)) -> DataFrame:
     """(check_name, expected, actual, passed) for new layer tables against the rows they were built from.
 
     ``bronze_rows``: every arrival id is there once. ``rows_accounted``: each bronze row became a silver
@@ -100,12 +107,12 @@ def layer_checks(raw: DataFrame, paths: PublishedLayers, as_of=DEFAULT_AS_OF, kn
     """
     spark = raw.sparkSession
     bronze, silver, gold = (spark.read.parquet(p) for p in (paths.bronze, paths.silver, paths.gold))
-    cleaned = clean_columns(bronze)
-    # A row's fate depends on which values are there, not on what they are.
-    marks = cleaned.select("row_id", "email", *[F.when(F.col(c).isNotNull(), True).alias(c) for c in ("name", "date_of_birth")])
-    set_aside = row_fates(marks, merge_duplicates(marks)).where(F.col("reason") != "kept").count()
-    # Replayed copies don't change the merge.
-    known = silver_of(land_bronze(landed_through(raw, known_day), dedupe=False), as_of).select("email", F.lit(1).alias("known"))
+    # Of each address only one row becomes a user, and only if its rows have a name and a birth date.
+    fates = complete_addresses(bronze)
+    set_aside = fates.agg(F.sum(F.col("rows") - F.when(F.col("email").isNotNull() & F.col("complete"), 1).otherwise(0))).first()[0] or 0
+    # Replayed copies don't change who is complete.
+    known = complete_addresses(land_bronze(landed_through(raw, known_day), dedupe=False))
+    known = known.where(F.col("email").isNotNull() & F.col("complete")).select("email", F.lit(1).alias("known"))
     kept = known.join(silver.select("email", F.lit(1).alias("there")), "email", "left").agg(F.count("known"), F.count("there")).first()
     rows, users = bronze.count(), silver.count()
     counted = (F.col("age") >= 0) & (F.col("age") < 110) & F.col("subscription_status").isin("active", "inactive")
@@ -131,7 +138,7 @@ def guarded_refresh_job(raw: DataFrame, root: str, as_of=DEFAULT_AS_OF, known_da
     bronze = raw_to_bronze_job(raw, paths.bronze)
     silver = bronze_to_silver_job(bronze, paths.silver, as_of)
     silver_to_gold_job(silver, paths.gold)
-    checks = write_table(layer_checks(raw, paths, as_of, known_day).coalesce(1), f"{root}/checks")
+    checks = write_table(layer_checks(raw, paths, known_day).coalesce(1), f"{root}/checks")
     if checks.where(~F.col("passed")).isEmpty():
         publish(spark, root, paths)
     return checks

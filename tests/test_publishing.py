@@ -141,3 +141,17 @@ def test_a_stage_that_fails_twice_stops_the_chain_and_changes_nothing(spark, scr
     assert spark.read.parquet(now.bronze).count() == 2
     log = {(r.task_id, r.try_number, r.state) for r in spark.read.parquet(f"{scratch_dir}/attempts").collect()}
     assert log == {("raw_to_bronze", 1, "success"), ("bronze_to_silver", 1, "failed"), ("bronze_to_silver", 2, "failed")}
+
+
+def test_complete_addresses_count_all_rows(spark):
+    rows = [
+        (1, "Ann", "ann@x.org", None, None, None),
+        (2, None, " ANN@x.org", "1990-01-01", None, None),
+        (3, "Bob", "bob@x.org", "no date", None, None),
+        (4, "Eve", "not valid", "1990-01-01", None, None),
+        (5, None, None, None, None, None),
+    ]
+    found = publishing.complete_addresses(raw_rows(spark, rows)).collect()
+    counts = {r.email: (r.rows, r.complete) for r in found}
+    assert counts.pop(None)[0] == 2
+    assert counts == {"ann@x.org": (2, True), "bob@x.org": (1, False)}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from layercake.sources.errors import MissingColumnsError
 from layercake.functions import dates, text
+from layercake.operators.sketch import split_by_list
 from layercake.sources.tables import TEXT_COLUMNS
 
 KEY = "email"
@@ -23,16 +24,23 @@ def require_columns(df: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS) -
         raise MissingColumnsError(f"missing required columns: {', '.join(missing)}")
 
 
+def drop_replays(raw: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """One row per arrival id; only rows whose id may occur twice are shuffled, so the others stay in landing order."""
+    repeated = raw.groupBy(id_col).count().where("count > 1").select(id_col)
+    once, perhaps_more = split_by_list(raw, id_col, repeated)
+    return once.unionByName(perhaps_more.dropDuplicates([id_col]))
+
+
 def land_bronze(raw: DataFrame, text_columns: Iterable[str] = TEXT_COLUMNS, dedupe: bool = True) -> DataFrame:
     """Bronze: one row per arrival id, missing-value tokens turned into null.
 
     Replayed copies repeat the whole row, arrival id included, so keeping one row per
     ``row_id`` drops them while the lines of a re-sent file (new ids) stay. Nothing is
-    trimmed, re-cased or parsed. ``dedupe=False`` skips the shuffle on ``row_id`` for
+    trimmed, re-cased or parsed. ``dedupe=False`` skips the search for copies for
     consumers that exact copies cannot change, such as the per-e-mail merge.
     """
     present = [c for c in text_columns if c in raw.columns]
-    rows = raw.dropDuplicates(["row_id"]) if dedupe else raw
+    rows = drop_replays(raw) if dedupe else raw
     return rows.withColumns({c: text.null_tokens_to_null(F.col(c)) for c in present})
 
 

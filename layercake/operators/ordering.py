@@ -8,11 +8,13 @@ count, one small row per partition) plus its index within the partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layercake.sources.storage import checkpoint
 
+#: Positions that share one row of counts when rows are taken out.
+BLOCK = 1024
 
 
 def signup_order() -> tuple[Column, Column]:
@@ -39,6 +41,23 @@ def with_position(df: DataFrame, order: tuple[Column, ...] | list[Column], name:
     return ordered.select((offset + index_in_part + 1).alias(name), *df.columns)
 
 
+def without_positions(df: DataFrame, gone: DataFrame, name: str = "position") -> DataFrame:
+    """A numbered table without the positions in ``gone``, numbered from 1 again in the same order.
+
+    Nothing is sorted or shuffled again: each row steps forward by the gaps before it. These are counted for each block
+    of positions and, within its block, from the short list of those that are gone.
+    """
+    block, place = F.floor(F.col(name) / BLOCK).alias("_block"), (F.col(name) % BLOCK).cast("short")
+    gaps = gone.select(block, place.alias("_place")).groupBy("_block").agg(F.collect_set("_place").alias("_gone"))
+    blocks = df.select(block).distinct().join(gaps, "_block", "left").withColumn("_gone", F.coalesce("_gone", F.array().cast("array<short>")))
+    # One small row for a thousand positions.
+    earlier = F.sum(F.size("_gone")).over(Window.orderBy("_block")) - F.size("_gone")
+    blocks = blocks.select(F.col("_block").alias("_of"), "_gone", earlier.alias("_earlier"))
+    kept = df.withColumn("_block", block).join(F.broadcast(blocks), F.col("_block") == F.col("_of")).where(~F.array_contains("_gone", place))
+    steps = F.col("_earlier") + F.size(F.filter("_gone", lambda x: x < place))
+    return kept.withColumn(name, F.col(name) - steps).select(*df.columns)
+
+
 def sort_by_signup(df: DataFrame) -> DataFrame:
     """Rows by sign-up date, earliest first, missing dates last, ties by row_id."""
     return with_position(df, signup_order())

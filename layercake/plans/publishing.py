@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.functions.dates import DEFAULT_AS_OF, age_band, age_years
-from layercake.operators.cleaning import clean_columns, land_bronze, require_columns, with_clean_email
+from layercake.operators.cleaning import clean_columns, require_columns, with_clean_email
+from layercake.operators.ordering import without_positions
+from layercake.operators.sketch import split_by_list
 from layercake.operators.suppression import address_digest, without_addresses, without_suppressed
 from layercake.plans import sqltext as S
 from layercake.plans.layers import (
@@ -29,7 +31,6 @@ from layercake.plans.layers import (
     StageFailed,
     bronze_to_silver_job,
     landed_through,
-    positioned_silver,
     raw_to_bronze_job,
     silver_to_gold_job,
 )
@@ -87,14 +88,15 @@ def publish(spark: SparkSession, root: str, layers: PublishedLayers) -> None:
 # ---------------------------------------------------------------- guarded refresh
 
 
-def complete_addresses(bronze: DataFrame) -> DataFrame:
-    """(email, rows, complete) per cleaned address: its rows, and whether they have a name and a birth date among them.
+def complete_addresses(bronze: DataFrame, known_day: dt.date = LAST_DAY) -> DataFrame:
+    """(email, rows, complete, known) per cleaned address: its rows, and whether they have a name and a birth date among them.
 
-    Rows without a valid address are counted under null.
+    ``known`` asks the same of the rows landed through ``known_day``. Rows without a valid address are counted under null.
     """
-    has = {c: F.max(F.col(c).isNotNull()) for c in ("name", "date_of_birth")}
-    cleaned = clean_columns(bronze.select("email", *has))
-    return cleaned.groupBy("email").agg(F.count(F.lit(1)).alias("rows"), (has["name"] & has["date_of_birth"]).alias("complete"))
+    cleaned = clean_columns(bronze.select("email", "name", "date_of_birth", (F.to_date("landed_at") <= F.lit(known_day)).alias("_early")))
+    has = [F.col(c).isNotNull() for c in ("name", "date_of_birth")]
+    complete, known = (F.max(has[0] & when) & F.max(has[1] & when) for when in (F.lit(True), F.col("_early")))
+    return cleaned.groupBy("email").agg(F.count(F.lit(1)).alias("rows"), complete.alias("complete"), known.alias("known"))
 
 
 def layer_checks(raw: DataFrame, paths: PublishedLayers, known_day: dt.date = LAST_DAY - dt.timedelta(days=1)) -> DataFrame:
@@ -108,19 +110,20 @@ def layer_checks(raw: DataFrame, paths: PublishedLayers, known_day: dt.date = LA
     spark = raw.sparkSession
     bronze, silver, gold = (spark.read.parquet(p) for p in (paths.bronze, paths.silver, paths.gold))
     # Of each address only one row becomes a user, and only if its rows have a name and a birth date.
-    fates = complete_addresses(bronze)
-    set_aside = fates.agg(F.sum(F.col("rows") - F.when(F.col("email").isNotNull() & F.col("complete"), 1).otherwise(0))).first()[0] or 0
-    # Replayed copies don't change who is complete.
-    known = complete_addresses(land_bronze(landed_through(raw, known_day), dedupe=False))
-    known = known.where(F.col("email").isNotNull() & F.col("complete")).select("email", F.lit(1).alias("known"))
-    kept = known.join(silver.select("email", F.lit(1).alias("there")), "email", "left").agg(F.count("known"), F.count("there")).first()
+    fates = complete_addresses(bronze, known_day).join(silver.select("email", F.lit(1).alias("there")), "email", "left")
+    counted = {
+        "set_aside": F.sum(F.col("rows") - F.when(F.col("email").isNotNull() & F.col("complete"), 1).otherwise(0)),
+        "known": F.count(F.when(F.col("email").isNotNull() & F.col("known"), 1)),
+        "kept": F.count(F.when(F.col("known"), F.col("there"))),
+    }
+    found = fates.agg(*[c.alias(name) for name, c in counted.items()]).first()
     rows, users = bronze.count(), silver.count()
-    counted = (F.col("age") >= 0) & (F.col("age") < 110) & F.col("subscription_status").isin("active", "inactive")
+    banded = (F.col("age") >= 0) & (F.col("age") < 110) & F.col("subscription_status").isin("active", "inactive")
     checks = [
         ("bronze_rows", raw.agg(F.count_distinct("row_id")).first()[0], rows),
-        ("rows_accounted", rows, users + set_aside),
-        ("silver_kept", kept[0], kept[1]),
-        ("gold_total", silver.where(counted).count(), gold.agg(F.sum("total")).first()[0]),
+        ("rows_accounted", rows, users + (found.set_aside or 0)),
+        ("silver_kept", found.known, found.kept),
+        ("gold_total", silver.where(banded).count(), gold.agg(F.sum("total")).first()[0]),
     ]
     return spark.createDataFrame(checks, CHECKS).withColumn("passed", F.col("actual").eqNullSafe(F.col("expected")))
 
@@ -238,17 +241,19 @@ def erase_people_job(requests: DataFrame, root: str) -> DataFrame:
     listed = table_if_any(spark, listed_path)
     if listed is not None:
         new = new.join(listed, "digest", "left_anti")
-    # Rows are counted per address before they meet the requests, so a shared address is one row there.
-    rows = with_clean_email(bronze.select("email")).where(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("erased_rows"))
-    rows = rows.select(address_digest(F.col("email")).alias("digest"), "erased_rows")
-    users = silver.select(address_digest(F.col("email")).alias("digest"), F.lit(True).alias("was_user"))
+    # Few people ask, so most rows needn't meet the requests.
+    _, rows = split_by_list(with_clean_email(bronze.select("email")).select(address_digest(F.col("email")).alias("digest")), "digest", new)
+    rows = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("erased_rows"))
+    _, users = split_by_list(silver.select(address_digest(F.col("email")).alias("digest")), "digest", new)
+    users = users.withColumn("was_user", F.lit(True))
     new = new.join(rows, "digest", "left").join(users, "digest", "left").na.fill(0, "erased_rows").na.fill(False, "was_user")
     new.write.mode("append").parquet(listed_path)
 
     listed = spark.read.parquet(listed_path)
     paths = spare(spark, root)
     write_table(without_addresses(bronze, listed), paths.bronze)
-    left = write_table(positioned_silver(without_addresses(silver.drop("position"), listed)), paths.silver)
+    _, gone = split_by_list(silver.select("position", address_digest(F.col("email")).alias("digest")), "digest", listed)
+    left = write_table(without_positions(silver, gone.join(listed, "digest", "left_semi")), paths.silver)
     silver_to_gold_job(left, paths.gold)
     publish(spark, root, paths)
     for table in (old.bronze, old.silver, old.gold):

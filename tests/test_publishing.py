@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from layercake.operators import suppression
 from layercake.operators.cleaning import with_clean_email
 from layercake.plans import layers, publishing
 from layercake.sources.tables import USER_REQUESTS_SCHEMA
@@ -103,6 +104,11 @@ def test_erased_people_leave_all_layers_for_good(spark, scratch_dir):
     assert emails(spark, scratch_dir) == [[], []]
 
 
+def test_a_long_list_of_erased_people_is_kept_out_too(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(suppression, "BROADCAST_ROWS", 0)
+    test_erased_people_leave_all_layers_for_good(spark, scratch_dir)
+
+
 def test_ages_follow_the_calendar(spark, scratch_dir):
     # Made up: birthdays before, on and after the new day, and one user who leaves the last band.
     births = ["1990-04-10", "1990-04-11", "1990-10-10", "1990-10-11", "1915-06-01"]

@@ -9,7 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from layercake.operators.components import connected_components
-from layercake.operators.ordering import with_position
+from layercake.operators import sketch
+from layercake.operators.cleaning import drop_replays
+from layercake.operators.ordering import with_position, without_positions
 from layercake.operators.skew import join_per_key
 
 
@@ -78,3 +80,25 @@ def test_hot_key_rows_are_spread_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sum(r["count"] for r in per_task) == 2000
     assert len(per_task) > 1 and max(r["count"] for r in per_task) < 2000
+
+
+def test_only_possible_replays_are_shuffled(spark, monkeypatch):
+    # Made up: ids 3 and null come twice. A field of few bits makes other ids look like them.
+    rows = [(i, f"text {i}") for i in range(200)] + [(3, "text 3"), (None, "none"), (None, "none")]
+    raw = spark.createDataFrame(rows, "row_id BIGINT, name STRING")
+    want = sorted(map(tuple, raw.dropDuplicates(["row_id"]).collect()), key=str)
+    for bits in (64, 2**26):
+        monkeypatch.setattr(sketch, "BITS", bits)
+        assert sorted(map(tuple, drop_replays(raw).collect()), key=str) == want
+    repeated = spark.createDataFrame([(3,)], "row_id BIGINT")
+    once, perhaps_more = sketch.split_by_list(raw, "row_id", repeated)
+    assert once.count() >= 199 and "hashpartitioning(row_id" not in once._jdf.queryExecution().executedPlan().toString()
+    assert {r.row_id for r in perhaps_more.collect()} >= {3}
+
+
+def test_positions_close_up_where_rows_are_gone(spark):
+    df = spark.range(1, 5001).select(F.col("id").alias("position"), (F.col("id") * 7).alias("v")).repartition(5)
+    gone = {1, 2, 1023, 1024, 1025, 3000, *range(4096, 5001)}
+    got = without_positions(df, spark.createDataFrame([(p,) for p in gone], "position BIGINT"))
+    left = [p * 7 for p in range(1, 5001) if p not in gone]
+    assert sorted(map(tuple, got.collect())) == list(enumerate(left, 1))

@@ -1,15 +1,14 @@
 """Connected components of rows linked through shared keys.
 
-Rows are linked when they share a non-null value of any key column. The graph is
-reduced to its distinct key combinations, each named by its smallest row id, and every
-key value links its combinations to the smallest of them. The components of those links
-are found in few rounds (see operators.graph), and rows get theirs in one join.
+Rows are linked when they share a non-null value of any key column. Every value held by
+several rows links them to the smallest of their ids. Values only decide who is linked, so they
+travel as 128-bit hashes, and from then on only ids do. The components of the links are found in
+few rounds (see operators.graph), and rows get theirs in one join on their id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,25 +21,22 @@ from layercake.sources.storage import checkpoint
 def connected_components(rows: DataFrame, keys: Sequence[str], id_col: str = "row_id") -> DataFrame:
     """(id_col, component, component_rows) per row; component is the smallest id in it.
 
-    A row whose keys are all null is a component of its own.
+    Ids are unique. A row whose keys are all null is a component of its own. A key may be a struct whose fields are
+    not null.
     """
-    keys = list(keys)
-    any_key = reduce(lambda a, b: a | b, [F.col(k).isNotNull() for k in keys])
-    # The keyed rows feed both the graph and the final labelling; materialise them once.
-    base = checkpoint(rows.select(id_col, *keys))
-    linked = base.where(any_key).select(id_col, F.struct(*keys).alias("_combo"))
-    alone = base.where(~any_key).select(id_col, F.col(id_col).alias("component"), F.lit(1).cast("long").alias("component_rows"))
-
-    combos = linked.groupBy("_combo").agg(F.min(id_col).alias("_from"), F.count(F.lit(1)).alias("_rows"))
-    combos = checkpoint(combos.select("_combo", *[F.col(f"_combo.{k}").alias(k) for k in keys], "_from", "_rows"))
-    links = []
-    for k in keys:
-        per_value = combos.where(F.col(k).isNotNull()).groupBy(k).agg(F.min("_from").alias("_to"), F.count(F.lit(1)).alias("_n"))
-        links.append(join_per_key(combos.select(k, "_from"), per_value, k, "_n", how="inner", salt_by=["_from"]).select("_from", "_to"))
-    labels = component_labels(reduce(DataFrame.unionByName, links), "_from", "_to")
-
-    named = combos.select("_combo", "_rows", F.col("_from").alias("node")).join(labels, "node")
-    sizes = named.groupBy("label").agg(F.sum("_rows").cast("long").alias("component_rows"), F.count(F.lit(1)).alias("_n"))
-    named = join_per_key(named, sizes, "label", "_n", salt_by=["node"]).select("_combo", "label", "component_rows", "_rows")
-    out = join_per_key(linked, named, "_combo", "_rows", salt_by=[id_col])
-    return out.select(id_col, F.col("label").alias("component"), "component_rows").unionByName(alone)
+    halves = [
+        F.when(F.col(k).isNotNull(), F.xxhash64(F.lit(2 * i + half), F.col(k))).alias(f"_{i}_{half}") for i, k in enumerate(keys) for half in (0, 1)
+    ]
+    # The hashes of the keyed rows are read several times; materialise them once.
+    base = checkpoint(rows.select(F.col(id_col).alias("_id"), *halves))
+    values = F.array(*[F.struct(F.col(f"_{i}_0").alias("h"), F.col(f"_{i}_1").alias("l")) for i in range(len(keys))])
+    held = base.select("_id", F.explode(values).alias("_value")).where("_value.h is not null")
+    shared = held.groupBy("_value").agg(F.min("_id").alias("_to"), F.count(F.lit(1)).alias("_n"))
+    shared = checkpoint(shared.where("_n > 1"))
+    links = join_per_key(held, shared, "_value", "_n", how="inner", salt_by=["_id"]).where("_id != _to")
+    labels = checkpoint(component_labels(links, "_id", "_to"))
+
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_rows"))
+    named = join_per_key(labels, sizes, "label", "component_rows", salt_by=["node"])
+    component, size = F.coalesce("label", "_id").alias("component"), F.coalesce("component_rows", F.lit(1).cast("long")).alias("component_rows")
+    return base.select("_id").join(named, F.col("_id") == F.col("node"), "left").select(F.col("_id").alias(id_col), component, size)

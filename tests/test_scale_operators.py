@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from layercake.operators.components import connected_components
-from layercake.operators import sketch
+from layercake.operators import components, sketch
 from layercake.operators.cleaning import drop_replays
 from layercake.operators.ordering import with_position, without_positions
 from layercake.operators.skew import join_per_key
@@ -68,6 +68,17 @@ def test_connected_components_match_union_find(spark):
     assert got == {i: (c, size[c]) for i, c in comp.items()}
 
 
+def test_components_keep_only_ids_and_hashes(spark, monkeypatch):
+    # Made up: "x" stands in both columns but links nobody across them.
+    rows = [(1, "x", None), (2, None, "x"), (3, "x", "y"), (4, None, None), (5, "z", "y")]
+    kept = []
+    real = components.checkpoint
+    monkeypatch.setattr(components, "checkpoint", lambda df: kept.append(df.schema.simpleString()) or real(df))
+    got = components.connected_components(spark.createDataFrame(rows, "row_id BIGINT, a STRING, b STRING"), ["a", "b"])
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 3), (2, 2, 1), (3, 1, 3), (4, 4, 1), (5, 1, 3)]
+    assert not [schema for schema in kept if "string" in schema]
+
+
 def test_hot_key_rows_are_spread_over_tasks(spark):
     # 2,000 made-up rows share one key; with at most 100 rows per task they need 20 salts.
     rows = spark.createDataFrame([(i, "hot" if i < 2000 else f"k{i}") for i in range(2100)], "id BIGINT, k STRING")

@@ -78,6 +78,14 @@ def test_layers_are_published_only_when_all_checks_pass(spark, scratch_dir):
     assert in_use() == before
 
 
+def test_people_whose_address_is_lost_on_the_way_to_bronze_are_missed(spark, scratch_dir):
+    # Made up: as many rows as landed, but Cy's address didn't arrive.
+    lost = [(i, name, None if name == "Cy" else email, *rest) for i, name, email, *rest in PEOPLE]
+    publishing.guarded_refresh_job(raw_rows(spark, lost), scratch_dir)
+    checks = publishing.layer_checks(raw_rows(spark, PEOPLE), publishing.published(spark, scratch_dir))
+    assert [r.check_name for r in checks.collect() if not r.passed] == ["silver_kept"]
+
+
 def test_erased_people_leave_all_layers_for_good(spark, scratch_dir):
     with pytest.raises(ValueError, match="nothing is published"):
         publishing.erase_people_job(requests_of(spark, REQUESTS), scratch_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.operators.components import connected_components
@@ -59,7 +59,7 @@ def close_namesakes(silver: DataFrame, close_days: int = CLOSE_DAYS) -> DataFram
     """Silver users with an alike name and a birth date at most ``close_days`` from another user's.
 
     Names are alike when their words have the same Soundex codes in any order. Users are counted
-    for each name and day, every count is added to the days around it, and users look up their own
+    for each name and day, the counts of the days around are summed, and users look up their own
     day: no pairs are made, and a chain of close dates doesn't tie distant ones together. One row per
     user: e-mail, name, birth date and how many others are close.
     """
@@ -67,9 +67,9 @@ def close_namesakes(silver: DataFrame, close_days: int = CLOSE_DAYS) -> DataFram
     users = silver.where((F.col("name") != F.lit("")) & day.isNotNull())
     users = users.select("email", "name", "date_of_birth", F.struct(_phonetic_name(F.col("name")).alias("p"), day.alias("d")).alias("near"))
     counts = users.groupBy("near").agg(F.count(F.lit(1)).alias("n"))
-    around = counts.select(F.col("near.p").alias("p"), F.explode(F.sequence(F.col("near.d") - close_days, F.col("near.d") + close_days)).alias("d"), "n")
-    around = around.groupBy(F.struct("p", "d").alias("near")).agg((F.sum("n") - 1).alias("close_users"))
-    known = counts.join(around, "near").where("close_users > 0")
+    # A name has one row for each day, however many users share it.
+    around = Window.partitionBy("near.p").orderBy("near.d").rangeBetween(-close_days, close_days)
+    known = counts.withColumn("close_users", F.sum("n").over(around) - 1).where("close_users > 0")
     return join_per_key(users, known, "near", "n", how="inner", salt_by=["email"]).select("email", "name", "date_of_birth", "close_users")
 
 

@@ -28,3 +28,10 @@ def test_distant_namesakes_are_not_tied_together(spark):
     rows = [("a@x.test", "Jon Smith", "1990-01-01"), ("b@x.test", "Smith John", "1990-01-03"), ("c@x.test", "John Smith", "1990-02-01"), ("d@x.test", "Ann Lee", "1990-01-01")]
     users = spark.createDataFrame(rows, "email string, name string, date_of_birth string")
     assert {r.email: r.close_users for r in close_namesakes(users).collect()} == {"a@x.test": 1, "b@x.test": 1}
+
+
+def test_namesakes_aren_t_copied_to_every_day_around(spark):
+    # Made-up people born a century apart; the days between them are too many to list for each.
+    rows = [("a@x.test", "Jon Smith", "1890-01-01"), ("b@x.test", "Smith John", "1990-01-03"), ("c@x.test", "John Smith", "1990-01-03"), ("d@x.test", "Ann Lee", "1990-01-01")]
+    users = spark.createDataFrame(rows, "email string, name string, date_of_birth string")
+    assert {r.email: r.close_users for r in close_namesakes(users, close_days=2**30).collect()} == {"a@x.test": 2, "b@x.test": 2, "c@x.test": 2}

@@ -114,8 +114,9 @@ def _timestamp(text: Column) -> Column:
 
 
 def _in_range(ts: Column) -> Column:
-    d = F.to_date(ts)
-    return (d >= F.lit(EARLIEST_DATE)) & (d <= F.lit(LATEST_DATE))
+    # Moments compare as they are; taking the day of each value first costs more than the comparison.
+    start, end = (ntz(dt.datetime.combine(d, dt.time())) for d in (EARLIEST_DATE, LATEST_DATE + dt.timedelta(days=1)))
+    return (ts >= start) & (ts < end)
 
 
 def parse_stripped(s: Column) -> Column:

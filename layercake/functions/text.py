@@ -68,8 +68,13 @@ ADDRESS_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove every character of WHITESPACE from both ends; inner characters stay."""
-    return F.btrim(c, F.lit(WHITESPACE))
+    """Remove every character of WHITESPACE from both ends; inner characters stay.
+
+    Trimming by a set of characters is slow, and most values have nothing to trim, so their ends are looked at first.
+    """
+    white = F.lit(WHITESPACE)
+    outer = white.contains(F.substring(c, 1, 1)) | white.contains(F.substring(c, -1, 1))
+    return F.when(outer, F.btrim(c, white)).otherwise(c)
 
 
 def null_tokens_to_null(c: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

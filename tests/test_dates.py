@@ -81,3 +81,9 @@ def test_age_band_edges(spark):
     df = spark.createDataFrame([(i, a) for i, a in enumerate(ages)], "i INT, a INT")
     got = [r.o for r in df.select("i", dates.age_band(F.col("a")).alias("o")).orderBy("i").collect()]
     assert got == want
+
+
+def test_both_ends_of_the_range_are_whole_days(spark):
+    texts = ["1677-09-21 23:59:59", "1677-09-22", "2262-04-11 23:59:59", "2262-04-12"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", dates.date_coerce(F.col("t")).alias("d"))
+    assert [r.d is not None for r in rows.orderBy("i").collect()] == [False, True, True, False]

@@ -88,3 +88,8 @@ def test_laws_idempotent_and_case_blind(spark):
 def test_null_tokens_are_exact(spark):
     got = _apply(spark, text.null_tokens_to_null, ["NA", " NA", "na", "", "None", "#N/A N/A", "007"])
     assert got == [None, " NA", "na", None, None, None, "007"]
+
+
+def test_only_white_ends_are_trimmed(spark):
+    values = ["", " ", "a", " a", "a\u3000", "\u2003a b\u0085", "\u00e9", "\u00a0\u00e9\u00a0", "\u200ba\u200b", "a\tb", None]
+    assert _apply(spark, text.strip_ws, values) == [v and v.strip() for v in values]

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.operators.cleaning import land_bronze, with_clean_email, with_parsed_dates
+from layercake.operators.cleaning import fence, land_bronze, with_clean_email, with_parsed_dates
 from layercake.sources.storage import table_if_any
 from layercake.sources.tables import RAW_USERS_SCHEMA
 
@@ -44,15 +44,16 @@ def _write_batch(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("bat
     )
 
 
-def fresh_rows(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def fresh_rows(rows: DataFrame, earlier: DataFrame | None, largest: int) -> DataFrame:
     """One row per arrival id that isn't among ``earlier``, with each landing day's rows in few tasks.
 
+    ``largest`` is the most rows that one landing day has.
+
     Copies of a row have its landing day, so they meet where the day is written: the rows are shuffled
     once, and a day becomes a few files however many tasks there are.
     """
     if earlier is not None:
         rows = rows.join(earlier.select("row_id"), "row_id", "left_anti")
-    largest = rows.groupBy("landing_day").count().agg(F.max("count")).first()[0] or 0
     part = F.pmod(F.hash("row_id"), F.lit(-(-largest // ROWS_PER_FILE) or 1))
     dealt = rows.withColumn("_part", part).repartition("landing_day", "_part")
     return dealt.dropDuplicates(["landing_day", "_part", "row_id"]).drop("_part")
@@ -79,15 +80,17 @@ class IngestSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = land_bronze(batch, dedupe=False).withColumn("landing_day", F.to_date("landed_at"))
+        # Every action on a batch reads its files anew, so one gives the days in it and their sizes.
+        days = {r.landing_day: r["count"] for r in rows.groupBy("landing_day").count().collect()}
         earlier = table_if_any(spark, self.bronze)
         if earlier is not None:
-            days = [r.landing_day for r in rows.select("landing_day").distinct().collect()]  # days in one batch
-            earlier = earlier.where((F.col("batch_id") < F.lit(batch_id)) & F.col("landing_day").isin(days))
+            earlier = earlier.where((F.col("batch_id") < F.lit(batch_id)) & F.col("landing_day").isin(list(days)))
             # Most batches bring days of their own, and then no row can be a replay of an earlier batch's.
             earlier = None if earlier.isEmpty() else earlier
         # Partitioned by landing day first, so a later batch's replay check reads only
         # the folders of its own landing days.
-        _write_batch(fresh_rows(rows, earlier).withColumn("batch_id", F.lit(batch_id)), self.bronze, ("landing_day", "batch_id"))
+        new = fresh_rows(rows, earlier, max(days.values(), default=0))
+        _write_batch(new.withColumn("batch_id", F.lit(batch_id)), self.bronze, ("landing_day", "batch_id"))
         bronze = table_if_any(spark, self.bronze)
         if bronze is not None:
             fresh = bronze.where(F.col("batch_id") == batch_id)
@@ -104,13 +107,14 @@ class IngestSink:
 
     @staticmethod
     def _signup_day_deltas(fresh: DataFrame) -> DataFrame:
-        parsed = with_parsed_dates(fresh.select("landed_at", "signup_date", "batch_id"), ["signup_date"])
+        # Many people sign up on a day, so lines are counted by what is written there, and each text is parsed once.
+        texts = fresh.groupBy("landing_day", "signup_date", "batch_id").agg(F.count(F.lit(1)).alias("lines"))
         day = F.to_date("signup_date")
-        late = F.datediff(F.to_date("landed_at"), day) > LATE_AFTER_DAYS
-        d = parsed.select(day.alias("signup_day"), late.alias("late"), "batch_id").where(F.col("signup_day").isNotNull())
-        return d.groupBy("signup_day", "batch_id").agg(
-            F.count(F.when(~F.col("late"), F.lit(1))).alias("on_time"), F.count(F.when(F.col("late"), F.lit(1))).alias("late")
-        )
+        late = F.datediff("landing_day", day) > LATE_AFTER_DAYS
+        # Without the fence, the filter below would parse every line's date before they are counted.
+        d = with_parsed_dates(fence(texts, "signup_date"), ["signup_date"]).select(day.alias("signup_day"), late.alias("late"), "batch_id", "lines")
+        lines = {name: F.sum(F.when(which, F.col("lines")).otherwise(0)) for name, which in (("on_time", ~F.col("late")), ("late", F.col("late")))}
+        return d.where(F.col("signup_day").isNotNull()).groupBy("signup_day", "batch_id").agg(*[n.alias(name) for name, n in lines.items()])
 
 
 def run_ingest(spark: SparkSession, landing_dir: str, root: str, files_per_batch: int = 1) -> IngestSink:

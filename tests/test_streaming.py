@@ -116,6 +116,18 @@ def test_batch_replayed_after_a_crash_is_not_doubled(spark, scratch_dir, monkeyp
     assert sum(a + b for a, b in days.values()) == dated == 3  # rows 3 and 5 have no sign-up date
 
 
+def test_each_signup_text_is_parsed_once_for_a_landing_day(spark, scratch_dir, monkeypatch):
+    # Made-up rows: forty people who sign up on one day, written in two ways, and one whose date is no date.
+    rows = [(i, "Bo", f"b{i}@x.test", None, "2025-01-01" if i % 4 else "2025/1/1", "active") for i in range(40)]
+    raw_rows(spark, [*rows, (40, "Cy", "c@x.test", None, "soon", "active")]).write.parquet(f"{scratch_dir}/landing")
+    parsed = []
+    real = ingest.with_parsed_dates
+    monkeypatch.setattr(ingest, "with_parsed_dates", lambda df, columns: parsed.append(df.count()) or real(df, columns))
+    sink = ingest.run_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", files_per_batch=100)
+    assert parsed == [3]
+    assert [tuple(r) for r in ingest.signup_day_counts(spark, sink).collect()] == [(dt.date(2025, 1, 1), 40, 0)]
+
+
 def _quarantine_of(spark, rows):
     return sorted(tuple(r) for r in layers.quarantine_job(layers.bronze_of(raw_rows(spark, rows)), tempfile.mkdtemp(prefix="run-", dir="/tmp")).collect())
 

@@ -34,7 +34,7 @@ from layercake.plans.layers import (
     raw_to_bronze_job,
     silver_to_gold_job,
 )
-from layercake.sources.storage import data_key, table_if_any, workspace, write_table
+from layercake.sources.storage import checkpoint, data_key, table_if_any, workspace, write_table
 from layercake.sources.tables import read_raw_users, read_user_requests
 
 LAYERS = ("bronze", "silver", "gold")
@@ -93,9 +93,10 @@ def complete_addresses(bronze: DataFrame) -> DataFrame:
 
     Rows without a valid address are counted under null.
     """
-    has = {c: F.max(F.col(c).isNotNull()) for c in ("name", "date_of_birth")}
-    cleaned = clean_columns(bronze.select("email", *has))
-    return cleaned.groupBy("email").agg(F.count(F.lit(1)).alias("rows"), (has["name"] & has["date_of_birth"]).alias("complete"))
+    # Cleaning changes a name but never removes it, so names needn't be cleaned.
+    cleaned = clean_columns(bronze.select("email", F.col("name").isNotNull().alias("named"), "date_of_birth"))
+    complete = F.max("named") & F.max(F.col("date_of_birth").isNotNull())
+    return cleaned.groupBy("email").agg(F.count(F.lit(1)).alias("rows"), complete.alias("complete"))
 
 
 def layer_checks(raw: DataFrame, paths: PublishedLayers, known_day: dt.date = LAST_DAY - dt.timedelta(days=1)) -> DataFrame:
@@ -109,19 +110,19 @@ def layer_checks(raw: DataFrame, paths: PublishedLayers, known_day: dt.date = LA
     spark = raw.sparkSession
     bronze, silver, gold = (spark.read.parquet(p) for p in (paths.bronze, paths.silver, paths.gold))
     # Of each address only one row becomes a user, and only if its rows have a name and a birth date.
-    fates = complete_addresses(bronze)
-    set_aside = fates.agg(F.sum(F.col("rows") - F.when(F.col("email").isNotNull() & F.col("complete"), 1).otherwise(0))).first()[0] or 0
+    becomes_user = F.col("email").isNotNull() & F.col("complete")
+    rows, complete = complete_addresses(bronze).agg(F.coalesce(F.sum("rows"), F.lit(0)), F.count_if(becomes_user)).first()
     # Replayed copies don't change who is complete.
     known = complete_addresses(land_bronze(landed_through(raw, known_day), dedupe=False))
-    known = known.where(F.col("email").isNotNull() & F.col("complete")).select("email", F.lit(1).alias("known"))
+    known = known.where(becomes_user).select("email", F.lit(1).alias("known"))
     kept = known.join(silver.select("email", F.lit(1).alias("there")), "email", "left").agg(F.count("known"), F.count("there")).first()
-    rows, users = bronze.count(), silver.count()
     counted = (F.col("age") >= 0) & (F.col("age") < 110) & F.col("subscription_status").isin("active", "inactive")
+    users, in_gold = silver.agg(F.count(F.lit(1)), F.count_if(counted)).first()
     checks = [
         ("bronze_rows", raw.agg(F.count_distinct("row_id")).first()[0], rows),
-        ("rows_accounted", rows, users + set_aside),
+        ("rows_accounted", rows, users + rows - complete),
         ("silver_kept", kept[0], kept[1]),
-        ("gold_total", silver.where(counted).count(), gold.agg(F.sum("total")).first()[0]),
+        ("gold_total", in_gold, gold.agg(F.sum("total")).first()[0]),
     ]
     return spark.createDataFrame(checks, CHECKS).withColumn("passed", F.col("actual").eqNullSafe(F.col("expected")))
 
@@ -233,25 +234,27 @@ def erase_people_job(requests: DataFrame, root: str) -> DataFrame:
         raise ValueError(f"nothing is published under {root}")
     listed_path = LayerPaths(root).suppressed
     bronze, silver = spark.read.parquet(old.bronze), spark.read.parquet(old.silver)
-    asked = requested_addresses(requests, "erase")
+    asked = checkpoint(requested_addresses(requests, "erase"))
 
     new = asked.where(F.col("digest").isNotNull()).select("digest").distinct()
     listed = table_if_any(spark, listed_path)
     if listed is not None:
         new = new.join(listed, "digest", "left_anti")
+    new = checkpoint(new)
+    everybody = new if listed is None else new.unionByName(listed.select("digest"))
     # Few people ask, so most rows needn't meet the requests.
+    _, users = split_by_list(silver.select("position", address_digest(F.col("email")).alias("digest")), "digest", everybody)
+    users = checkpoint(users.join(everybody, "digest", "left_semi"))
     _, rows = split_by_list(with_clean_email(bronze.select("email")).select(address_digest(F.col("email")).alias("digest")), "digest", new)
     rows = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("erased_rows"))
-    _, users = split_by_list(silver.select(address_digest(F.col("email")).alias("digest")), "digest", new)
-    users = users.withColumn("was_user", F.lit(True))
-    new = new.join(rows, "digest", "left").join(users, "digest", "left").na.fill(0, "erased_rows").na.fill(False, "was_user")
+    was_user = users.select("digest", F.lit(True).alias("was_user"))
+    new = new.join(rows, "digest", "left").join(was_user, "digest", "left").na.fill(0, "erased_rows").na.fill(False, "was_user")
     new.write.mode("append").parquet(listed_path)
 
-    listed = spark.read.parquet(listed_path)
     paths = spare(spark, root)
+    listed = spark.read.parquet(listed_path)
     write_table(without_addresses(bronze, listed), paths.bronze)
-    _, gone = split_by_list(silver.select("position", address_digest(F.col("email")).alias("digest")), "digest", listed)
-    left = write_table(without_positions(silver, gone.join(listed, "digest", "left_semi")), paths.silver)
+    left = write_table(without_positions(silver, users), paths.silver)
     silver_to_gold_job(left, paths.gold)
     publish(spark, root, paths)
     for table in (old.bronze, old.silver, old.gold):

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from layercake.operators import suppression
 from layercake.operators.cleaning import with_clean_email
@@ -117,6 +118,32 @@ def test_a_long_list_of_erased_people_is_kept_out_too(spark, scratch_dir, monkey
     test_erased_people_leave_all_layers_for_good(spark, scratch_dir)
 
 
+def test_an_erasure_cleans_each_request_once(spark, scratch_dir):
+    publishing.guarded_refresh_job(raw_rows(spark, PEOPLE), scratch_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(email):
+        read.add(1)
+        return email
+
+    requests = requests_of(spark, REQUESTS).withColumn("email", counted.asNondeterministic()("email"))
+    assert sorted(map(tuple, publishing.erase_people_job(requests, scratch_dir).collect())) == OUTCOMES
+    assert read.value == len(REQUESTS)
+
+
+def test_an_erasure_that_was_stopped_is_finished_by_the_next(spark, scratch_dir, monkeypatch):
+    publishing.guarded_refresh_job(raw_rows(spark, PEOPLE), scratch_dir)
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(publishing, "publish", lambda *_: (_ for _ in ()).throw(OSError("made up: storage is away")))
+        publishing.erase_people_job(requests_of(spark, REQUESTS), scratch_dir)
+    assert emails(spark, scratch_dir)[1] == ["ana@lake.test", "cy@hill.test"]
+    # This time only somebody else asks.
+    audit = publishing.erase_people_job(requests_of(spark, [(9, "erase", "eve@hill.test")]), scratch_dir)
+    assert list(map(tuple, audit.collect())) == [(9, "not_found", 0, False)]
+    assert emails(spark, scratch_dir) == [["cy@hill.test"], ["cy@hill.test"]]
+
+
 def test_ages_follow_the_calendar(spark, scratch_dir):
     # Made up: birthdays before, on and after the new day, and one user who leaves the last band.
     births = ["1990-04-10", "1990-04-11", "1990-10-10", "1990-10-11", "1915-06-01"]

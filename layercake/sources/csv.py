@@ -26,6 +26,8 @@ from layercake.sources.storage import checkpoint
 
 _SPECIAL = '[,"\\r\\n]'
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Lines of small files that one task hands on together.
+LINES_PER_TASK = 1_000_000
 
 
 def csv_field(c: Column, dtype: T.DataType | None = None) -> Column:
@@ -187,8 +189,12 @@ def read_complete_files(
     lines = _read_groups(spark, path, whole, True, multi_line=True, null_tokens=True)
     # A file with quoted line breaks is read by one task, so its lines are numbered without gaps.
     lines = checkpoint(lines.select(F.col("_arrival.file_path").alias("file"), F.col("_arrival.line").alias("_line"), *required))
-    first = lines.groupBy("file").agg(F.min("_line").alias("_first"))
-    numbered = lines.join(first, "file").select(file_id, (F.col("_line") - F.col("_first") + 1).cast("int").alias("line_no"), *required)
+    files = checkpoint(lines.groupBy("file").agg(F.min("_line").alias("_first"), F.count(F.lit(1)).alias("_lines")))
+    # Spark gives a task few small files; tables written from them would have as many small ones.
+    tasks = -(-(files.agg(F.sum("_lines")).first()[0] or 0) // LINES_PER_TASK)
+    lines = lines.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    # One small row for each file goes to every task, so the lines stay where they are.
+    numbered = lines.join(F.broadcast(files), "file").select(file_id, (F.col("_line") - F.col("_first") + 1).cast("int").alias("line_no"), *required)
     return numbered.select((F.shiftleft("file_id", 32) + F.col("line_no")).alias("row_id"), "*"), rejected
 
 

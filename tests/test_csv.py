@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from layercake.operators.cleaning import MissingColumnsError
 from layercake.plans import layers
-from layercake.sources.csv import csv_lines, read_arrivals, read_csv, write_lines
+from layercake.sources.csv import csv_lines, read_arrivals, read_complete_files, read_csv, write_lines
 
 # Made-up field values covering the quoting rules.
 ODD = [
@@ -94,3 +94,15 @@ def test_files_without_a_required_column_are_set_aside(spark, scratch_dir):
         assert rows[0][5:] == ("1990-02-03", None, "active") and rows[1][5:] == (None, None, None)
         left = spark.read.parquet(f"{scratch_dir}/out/files_left_out").orderBy("file_id").collect()
         assert [tuple(r) for r in left] == [(2, ["email"]), (3, ["date_of_birth", "subscription_status"])]
+
+
+def test_lines_are_numbered_where_they_were_read(spark, scratch_dir):
+    for file_id in range(40):
+        os.makedirs(f"{scratch_dir}/file_id={file_id}")
+        _land(f"{scratch_dir}/file_id={file_id}", "part.csv", "a,b\n" + f"x,{file_id}\n" * (file_id % 3), 1000)
+    lines, left_out = read_complete_files(spark, scratch_dir, ["a", "b"])
+    assert "Exchange hashpartitioning(file" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    got = sorted((r.row_id, r.file_id, r.line_no, r.b) for r in lines.collect())
+    assert got == [((i << 32) + n, i, n, str(i)) for i in range(40) for n in range(1, i % 3 + 1)]
+    assert left_out.isEmpty()

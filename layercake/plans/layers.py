refresh_with_retry: write silver rows again instead of building them again

Symptom: when an attempt to build silver failed after its rows were ready, the next one cleaned, merged and sorted all of bronze once more.
Evidence: on 350,000 landed rows the drill, in which this happens once, read 2.44 million rows, shuffled 64 MB and took 1698 processor seconds a GB.
Fix: the numbered rows already lie in a checkpoint, so the second attempt writes these. If that fails, it builds them anew as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1297 -> 931 s, shuffle 7.73 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 4.09 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6245 -> 4244 s, shuffle 48.17 -> 25.31 GB, spill 1.36 -> 1.62 GB, read 34.65 -> 24.57 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 1076 -> 1076 MB; with hot keys, at 1 GB of input CPU 1371 -> 882 s, shuffle 7.70 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 4.11 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -137,10 +137,20 @@ def csv_to_bronze_job(spark: SparkSession, folder: str, paths: LayerPaths) -> Da
     return write_table(lines, paths.bronze)
 
 
-def bronze_to_silver_job(bronze: DataFrame, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Build and write silver from bronze, replacing the previous table."""
-    silver = positioned_silver(silver_of(bronze, as_of))
-    return write_table(silver, path)
+def bronze_to_silver_job(bronze: DataFrame, path: str, as_of=DEFAULT_AS_OF, built: list[DataFrame] | None = None) -> DataFrame:
+    """Build and write silver from bronze, replacing the previous table.
+
+    A caller that may have to repeat the job passes the same list ``built`` each time. It keeps the numbered rows,
+    which lie in a checkpoint, so a repetition only writes them again, or builds them anew if that fails.
+    """
+    built = [] if built is None else built
+    if built:
+        try:
+            return write_table(built[0], path)
+        except Exception:
+            built.clear()
+    built.append(positioned_silver(silver_of(bronze, as_of)))
+    return write_table(built[0], path)
 
 
 def silver_to_gold_job(silver: DataFrame, path: str) -> DataFrame:

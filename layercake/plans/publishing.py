@@ -161,20 +161,21 @@ def refresh_with_retry_job(
 
     Returns and writes (to ``root/attempts``) one row per attempt: (task_id, try_number, state, rows). An
     attempt writes beside the layer's table in use, which gives way only when the new one is complete.
+    Silver rows that a failed attempt had finished building are written again, not built again.
     After a second failure later stages don't run and StageFailed names the stage. ``drills`` lists
     attempts, as (task_id, try_number), that fail once they have written, to practise this.
     """
     spark = raw.sparkSession
     as_of = day + dt.timedelta(days=1)
     landed = without_suppressed(landed_through(raw, day), LayerPaths(root).suppressed)
-    done = []
+    done, built = [], []
 
     def attempt(task: str, number: int) -> None:
         now, new = published(spark, root) or PublishedLayers(), spare(spark, root)
         if task == "raw_to_bronze":
             table, now = raw_to_bronze_job(landed, new.bronze), replace(now, bronze=new.bronze)
         elif task == "bronze_to_silver":
-            table, now = bronze_to_silver_job(spark.read.parquet(now.bronze), new.silver, as_of), replace(now, silver=new.silver)
+            table, now = bronze_to_silver_job(spark.read.parquet(now.bronze), new.silver, as_of, built), replace(now, silver=new.silver)
         else:
             table, now = silver_to_gold_job(spark.read.parquet(now.silver), new.gold), replace(now, gold=new.gold)
         if (task, number) in drills:

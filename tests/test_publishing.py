@@ -184,6 +184,25 @@ def test_a_stage_that_fails_twice_stops_the_chain_and_changes_nothing(spark, scr
     assert log == {("raw_to_bronze", 1, "success"), ("bronze_to_silver", 1, "failed"), ("bronze_to_silver", 2, "failed")}
 
 
+@pytest.mark.parametrize("kept_rows_are_lost", [False, True])
+def test_a_second_attempt_writes_the_silver_rows_of_the_first(spark, scratch_dir, monkeypatch, kept_rows_are_lost):
+    builds, writes = [], []
+    silver_of, write_table = layers.silver_of, layers.write_table
+
+    def write(df, path):
+        writes.append(path)
+        if kept_rows_are_lost and [p.endswith("silver") for p in writes].count(True) == 2 and path.endswith("silver"):
+            raise OSError("made up: the checkpoint is gone")
+        return write_table(df, path)
+
+    monkeypatch.setattr(layers, "silver_of", lambda *a: builds.append(a) or silver_of(*a))
+    monkeypatch.setattr(layers, "write_table", write)
+    attempts = publishing.refresh_with_retry_job(raw_rows(spark, PEOPLE), dt.date(2025, 1, 1), scratch_dir, 0, [("bronze_to_silver", 1)])
+    assert {(r.try_number, r.state, r.rows) for r in attempts.where("task_id = 'bronze_to_silver'").collect()} == {(1, "failed", None), (2, "success", 2)}
+    assert len(builds) == 1 + kept_rows_are_lost
+    assert emails(spark, scratch_dir)[1] == ["ana@lake.test", "cy@hill.test"]
+
+
 def test_complete_addresses_count_all_rows(spark):
     rows = [
         (1, "Ann", "ann@x.org", None, None, None),
